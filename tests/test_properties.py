@@ -106,7 +106,12 @@ def test_report_is_one_file_and_overwrites(spark, scratch):
     df = spark.createDataFrame([(1.5, 2.0, 3, 4), (0.1 + 0.2, -1.0, 0, 1)], "a double, b double, c long, d long")
     path = f"{scratch}/report"
     reports.write_report(df, path, header=True)
-    reports.write_report(df, path, header=True)
+    try:
+        reports.write_report(df, path, header=True)
+        raise AssertionError("an existing report folder must not be replaced silently")
+    except Exception as e:
+        assert "already exists" in str(e) or "PATH_ALREADY_EXISTS" in str(e)
+    reports.write_report(df, path, header=True, replace=True)
     files = [f for f in glob.glob(f"{path}/part-*")]
     assert len(files) == 1
     first = open(files[0]).read().splitlines()
@@ -158,3 +163,34 @@ def test_pq_compress_saves_codebook_and_codes(spark, scratch):
     x = np.asarray([pix[r[0]] for r in sample], dtype=float)
     assert [list(c) for c in cb.assign(x)[0]] == [list(r[2]) for r in sample]
     assert os.path.isdir(f"{scratch}/codes")
+
+
+def test_sequence_over_several_parquet_files(spark, scratch):
+    d = sf_dir("0.01")
+    rows = [tuple(r) for r in spark.read.parquet(f"{d}/moments.parquet").select("player_id", "event_id").collect()]
+    third = len(rows) // 3
+    for i, part in enumerate((rows[:third], rows[third:2 * third], rows[2 * third:])):
+        spark.createDataFrame(part, "player_id long, event_id long").coalesce(1).write.parquet(f"{scratch}/p{i}")
+    raw = spark.read.parquet(f"{scratch}/p0", f"{scratch}/p1", f"{scratch}/p2")
+    got = [tuple(r) for r in with_sequence(raw).orderBy("seq").select("player_id", "event_id").collect()]
+    assert got == rows
+
+
+def test_sequence_for_csv_splits(spark, scratch):
+    d = sf_dir("0.01")
+    src = spark.read.parquet(f"{d}/moments.parquet").select("player_id", "event_id")
+    rows = [tuple(r) for r in src.collect()]
+    half = len(rows) // 2
+    # two delivered files, written one after the other with names in delivery order
+    for i, part in enumerate((rows[:half], rows[half:])):
+        spark.createDataFrame(part, "player_id long, event_id long").coalesce(1) \
+            .write.option("header", True).csv(f"{scratch}/d{i}")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        raw = spark.read.option("header", True).csv([f"{scratch}/d0", f"{scratch}/d1"])
+        assert raw.rdd.getNumPartitions() > 2
+        got = [(int(r[0]), int(r[1])) for r in with_sequence(raw).orderBy("seq").select("player_id", "event_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == rows

@@ -37,9 +37,10 @@ def feet_to_metres(col: Column | str) -> Column:
     return _c(col) * F.lit(FEET_TO_METRES)
 
 
-def speed(step: Column | str, dt: float = FRAME_SECONDS) -> Column:
-    """Metres per second from a step in feet taken over ``dt`` seconds."""
-    return _c(step) * F.lit(FEET_TO_METRES) / F.lit(dt)
+def speed(step: Column | str, fps: float = 1.0 / FRAME_SECONDS) -> Column:
+    """Metres per second from a step in feet taken over one frame:
+    step x 0.3048 x frames per second."""
+    return _c(step) * F.lit(FEET_TO_METRES) * F.lit(fps)
 
 
 def per_period(total: Column | str, seconds: Column | str, period: float = QUARTER_SECONDS) -> Column:

@@ -61,7 +61,7 @@ def step_distance(df: DataFrame, keys=TRACK_KEYS, order: str = ORDER, out: str =
 
 def with_speed(df: DataFrame, step: str = "step", out: str = "speed", fps: float = FPS) -> DataFrame:
     """Instantaneous speed in m/s: step feet x 0.3048 x frames per second."""
-    return df.withColumn(out, F.col(step) * F.lit(court.FEET_TO_METRES) * F.lit(fps))
+    return df.withColumn(out, court.speed(step, fps))
 
 
 def drop_speed_outliers(df: DataFrame, max_speed: float = 12.0, col: str = "speed") -> DataFrame:

@@ -37,6 +37,15 @@ def _report(spark: SparkSession, df: DataFrame, report_dir: str | None, name: st
     return reports.read_report(spark, path, df.schema, header=header)
 
 
+def _rewritten_report(spark: SparkSession, df: DataFrame, name: str, header: bool) -> DataFrame:
+    """Write a report into a new folder of this run, then write it again in
+    replace mode (the second write replaces the first), and read it back."""
+    path = fresh_dir(spark, name)
+    reports.write_report(df, path, header=header)
+    reports.write_report(df, path, header=header, replace=True)
+    return reports.read_report(spark, path, df.schema, header=header)
+
+
 # --- scans -------------------------------------------------------------------
 
 def read_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,4 +248,6 @@ def shot_distribution_job(spark: SparkSession, data_dir: str, report_dir: str |
 def write_report_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write the sorted shot report as one headed, space-separated file and read
     it back."""
-    return _report(spark, sorted_grid_job(spark, data_dir), report_dir, "shot-report", header=True)
+    if report_dir:
+        return _report(spark, sorted_grid_job(spark, data_dir), report_dir, "shot-report", header=True)
+    return _rewritten_report(spark, sorted_grid_job(spark, data_dir), "shot-report", header=True)

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_report(df: DataFrame, path: str, header: bool = False) -> None:
-    """Replace ``path`` with one space-separated text file holding ``df``.
+def write_report(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
+    """Write ``df`` as one space-separated text file in the folder ``path``.
 
+    With ``replace`` the folder's previous content is replaced; without it an
+    existing folder is an error, so a report never removes data by accident.
     The report is funnelled into a single task (``coalesce(1)``), so this is for
     small, already aggregated results only.  Doubles are written with full
     round-trip precision; a sorted input keeps its order in the file.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("overwrite" if replace else "errorifexists")
      .option("sep", " ").option("header", header)
      .option("quoteAll", False).option("emptyValue", "")
      .csv(path))

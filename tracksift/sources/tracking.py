@@ -86,26 +86,35 @@ def read_minutes_played(spark: SparkSession, path: str | list[str], fmt: str = "
     return conform(_load(spark, path, fmt), MINUTES_COLUMNS, "minutes_played")
 
 
-def with_sequence(df: DataFrame, name: str = "seq", file_bits: int = 40) -> DataFrame:
+def with_sequence(df: DataFrame, name: str = "seq") -> DataFrame:
     """Attach a bigint ``seq`` that sorts rows in delivered order.
 
     Delivered order is file order (files sorted by name), then the row's position
-    inside its file.  ``df`` must be a direct scan of a format that exposes
-    ``_metadata.row_index`` (Parquet does).  The position comes from the file
-    itself, so the order survives any split of the files into tasks.  The file
-    rank occupies the bits above ``file_bits``; the row index the bits below.
+    inside its file.  ``df`` must be a direct scan of files.  Parquet exposes
+    each row's position (``_metadata.row_index``), so the order survives any
+    split of the files into tasks: seq = file rank << 40 | row index.  Formats
+    without a row index (CSV, JSON) are numbered by split instead: the splits
+    (file, block start) are ranked in file order and a row's position within its
+    task is taken in the same scan, before any shuffle: seq = split rank << 33 |
+    position.  Only one small table of files or splits is ranked on one task.
     """
-    n_files = len(df.inputFiles())
-    if n_files >= (1 << (63 - file_bits)):
-        raise ValueError("too many files to number within a bigint sequence")
-    meta = df.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__row"))
-    # One row per input file, numbered in name order; its size is the file count.
-    ranks = (
-        meta.select(F.col("__path").alias("__rank_path")).distinct()
-        .select("__rank_path", (F.row_number().over(Window.orderBy("__rank_path")) - 1).alias("__file_rank"))
-    )
-    joined = meta.join(F.broadcast(ranks), meta["__path"] == ranks["__rank_path"], "inner")
-    seq = F.shiftleft(F.col("__file_rank"), file_bits) + F.col("__row")
+    fields = {f.name for f in df.select("_metadata").schema[0].dataType.fields}
+    if "row_index" in fields:
+        meta = df.select("*", F.col("_metadata.file_path").alias("__path"),
+                         F.lit(0).cast("long").alias("__start"),
+                         F.col("_metadata.row_index").alias("__row"))
+        low_bits = 40
+    else:
+        meta = df.select("*", F.col("_metadata.file_path").alias("__path"),
+                         F.col("_metadata.file_block_start").alias("__start"),
+                         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("__row"))
+        low_bits = 33
+    splits = (meta.select("__path", "__start").distinct()
+              .select(F.col("__path").alias("__rank_path"), F.col("__start").alias("__rank_start"),
+                      (F.row_number().over(Window.orderBy("__path", "__start")) - 1).cast("long").alias("__rank")))
+    cond = (meta["__path"] == splits["__rank_path"]) & (meta["__start"] == splits["__rank_start"])
+    joined = meta.join(F.broadcast(splits), cond, "inner")
+    seq = F.shiftleft(F.col("__rank"), low_bits) + F.col("__row")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], seq.alias(name))
 
 
