@@ -135,6 +135,11 @@ def test_bitslice_negative_values_and_exact_sum(spark):
     assert tuple(bitslice.bitslice_sum(idx).first()) == (4, -1250 + 29 + 725 + 1234)
     between = bitslice.bitslice_between(idx, "0", "12.34", 100)
     assert sorted(r[0] for r in rowset.members(between).collect()) == [1, 2, 5]
+    half_open = bitslice.bitslice_interval(idx, "0.29", "12.34", 100, lo_inclusive=False, hi_inclusive=False)
+    assert sorted(r[0] for r in rowset.members(half_open).collect()) == [2]
+    assert bitslice.index_meta(idx) == (-1250, 12)
+    saved = spark.createDataFrame(idx.collect(), idx.schema)
+    assert bitslice.index_meta(saved) == (-1250, 12)
 
 
 def test_pq_tables_codes_and_vote(spark):

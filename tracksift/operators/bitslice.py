@@ -72,16 +72,31 @@ def bitslice_build(df: DataFrame, row_id: str, col: str, scale: int = 1, n_bits:
     lo, hi = cells.agg(F.min("scaled"), F.max("scaled")).first()
     if lo is None:
         width = n_bits or 1
-        return _to_long(_wide_words(cells, 0, width), width, 0)
+        return _tag(_to_long(_wide_words(cells, 0, width), width, 0), None)
     need = _bit_length(hi - lo)
     if n_bits is not None and n_bits < need:
         raise ValueError(f"n_bits={n_bits} is too small: values need {need} bits")
     width = n_bits or need
-    return _to_long(_wide_words(cells, lo, width), width, lo)
+    return _tag(_to_long(_wide_words(cells, lo, width), width, lo), (lo, width))
+
+
+_META = "_bitslice_meta"
+
+
+def _tag(index: DataFrame, meta: tuple[int, int] | None) -> DataFrame:
+    """Remember the (offset, n_bits) known at build time on the DataFrame, so that
+    queries on an unsaved index do not run the build just to read them."""
+    setattr(index, _META, ("known", meta))
+    return index
 
 
 def index_meta(index: DataFrame) -> tuple[int, int] | None:
-    """(offset, n_bits) of an index, or None for an empty one."""
+    """(offset, n_bits) of an index, or None for an empty one.  Known from the
+    build when the index was built in this session; otherwise one row of the
+    (saved) index table is read."""
+    known = getattr(index, _META, None)
+    if known is not None:
+        return known[1]
     row = index.select("offset", "n_bits").limit(1).collect()
     return (int(row[0][0]), int(row[0][1])) if row else None
 
@@ -178,6 +193,25 @@ def bitslice_compare(index: DataFrame, op: str, c, scale: int = 1, c2=None) -> D
     return _rowset_rows(words, bits)
 
 
+def bitslice_interval(index: DataFrame, lo, hi, scale: int = 1, lo_inclusive: bool = True,
+                      hi_inclusive: bool = False) -> DataFrame:
+    """Row set of present rows between ``lo`` and ``hi`` (either may be None for
+    an open end), computed in one pass over the gathered words."""
+    meta = index_meta(index)
+    if meta is None:
+        return _empty_rowset(index.sparkSession)
+    offset, n_bits = meta
+    words = gather(index, n_bits)
+    bits = F.col("present")
+    if lo is not None:
+        lt, gt = _compare_words(scale_constant(lo, scale) - offset, n_bits)
+        bits = bits.bitwiseAND(F.bitwise_not(lt)) if lo_inclusive else bits.bitwiseAND(gt)
+    if hi is not None:
+        lt, gt = _compare_words(scale_constant(hi, scale) - offset, n_bits)
+        bits = bits.bitwiseAND(F.bitwise_not(gt)) if hi_inclusive else bits.bitwiseAND(lt)
+    return _rowset_rows(words, bits)
+
+
 def bitslice_between(index: DataFrame, lo, hi, scale: int = 1) -> DataFrame:
     """Row set of present rows with lo <= value <= hi."""
     return bitslice_compare(index, "between", lo, scale, hi)

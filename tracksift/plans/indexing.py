@@ -128,7 +128,6 @@ def filtered_sum_from_indexes(spark: SparkSession, root: str) -> DataFrame:
     amount = bitslice.load_index(spark, f"{root}/amount")
     shipped = bitmap.bitmap_rowset(status, "shipped")
     channels = bitmap.bitmap_rowset_any(channel, ["ch-00", "ch-01"])
-    low = bitslice.bitslice_compare(amount, "ge", "100.00", CENTS)
-    high = bitslice.bitslice_compare(amount, "lt", "5000.00", CENTS)
-    mask = rowset.rowset_and(rowset.rowset_and(shipped, channels), rowset.rowset_and(low, high))
+    amounts = bitslice.bitslice_interval(amount, "100.00", "5000.00", CENTS, lo_inclusive=True, hi_inclusive=False)
+    mask = rowset.rowset_and(rowset.rowset_and(shipped, channels), amounts)
     return bitslice.bitslice_sum(bitslice.bitslice_filter(amount, mask))
