@@ -194,3 +194,25 @@ def test_sequence_for_csv_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == rows
+
+
+def test_player_charts_add_up_to_the_shot_chart(spark):
+    d = sf_dir("0.01")
+    moments = read_moments(spark, f"{d}/moments.parquet")
+    events = read_play_events(spark, f"{d}/play_events.parquet")
+    from tracksift.operators import shots as S
+    whole = {(r[0], r[1]): (r[2], r[3]) for r in S.shot_distribution(moments, events).collect()}
+    per_player = (S.shot_distribution_by_player(moments, events)
+                  .groupBy("bin_x", "bin_y").agg(F.sum("shots_missed"), F.sum("shots_made")).collect())
+    assert {(r[0], r[1]): (r[2], r[3]) for r in per_player} == whole
+
+
+def test_range_select_is_the_union_of_value_selects(spark):
+    # Cells made up for the test: two ranges' worth of values plus NULL and a value outside.
+    rows = [(i, v) for i, v in enumerate(["b", "a", None, "c", "b", "z", "bb", "c", None, "a"] * 20)]
+    df = spark.createDataFrame(rows, "row_id long, v string")
+    idx = bitmap.bitmap_build(df, "row_id", "v")
+    got = {r[0] for r in bitmap.bitmap_range_select(idx, "b", "c").collect()}
+    assert got == {i for i, v in rows if v is not None and "b" <= v <= "c"}
+    assert {r[0] for r in bitmap.bitmap_range_select(idx, None, "a").collect()} == {i for i, v in rows if v == "a"}
+    assert bitmap.bitmap_range_select(idx, "d", "y").count() == 0

@@ -62,6 +62,24 @@ def bitmap_rowset_any(index: DataFrame, values: list) -> DataFrame:
     return sel.groupBy("word_id").agg(F.bit_or("bits").alias("bits"))
 
 
+def bitmap_range_rowset(index: DataFrame, low: str | None = None, high: str | None = None) -> DataFrame:
+    """The row set of rows whose value lies in [low, high] in string order (an
+    open end when None): the union of the row sets of every indexed value in the
+    range.  NULL cells are in no range.  The union is one aggregate by word_id,
+    combined map-side, so a value holding a third of the rows adds no hot group."""
+    cond = F.col("value").isNotNull()
+    if low is not None:
+        cond = cond & (F.col("value") >= F.lit(low))
+    if high is not None:
+        cond = cond & (F.col("value") <= F.lit(high))
+    return index.filter(cond).groupBy("word_id").agg(F.bit_or("bits").alias("bits"))
+
+
+def bitmap_range_select(index: DataFrame, low: str | None = None, high: str | None = None) -> DataFrame:
+    """Member row ids of the rows whose value lies in [low, high]."""
+    return rowset.members(bitmap_range_rowset(index, low, high))
+
+
 def bitmap_select(index: DataFrame, values: list) -> DataFrame:
     """Member rows (value, row_id) for each asked value; unknown values give none."""
     return rowset.members(index.filter(_value_match(values)), keep=["value"])

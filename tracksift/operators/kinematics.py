@@ -88,7 +88,12 @@ def smoothed_kinematics(moments: DataFrame, max_speed: float = 12.0, rows: int =
     """Player rows kept after the speed filter, with speed, smooth (forward mean of
     speed), acc and smooth_acc (forward mean of acc).  The time step stays one
     frame across dropped rows.  Repeated rows are not removed."""
-    steps = step_distance(cluster_by_player_game(players_only(moments)))
+    return smooth_steps(frame_steps(moments), max_speed, rows)
+
+
+def smooth_steps(steps: DataFrame, max_speed: float = 12.0, rows: int = 10) -> DataFrame:
+    """The kinematics of ``smoothed_kinematics`` from already stepped tracks (the
+    output of ``frame_steps``), so that other reports can share the stepping."""
     kept = drop_speed_outliers(with_speed(steps), max_speed)
     smooth = forward_mean(kept, "speed", "smooth", rows, order=POS)
     acc = acceleration(smooth, "smooth", "acc", order=POS)
@@ -181,3 +186,23 @@ def frames_by_acceleration(kin: DataFrame, limit: int | None = None) -> DataFram
            .select("game_id", "event_id", "player_id", "frame_ts", "smooth_acc")
            .orderBy(F.desc("smooth_acc"), "game_id", "event_id", "player_id", "frame_ts"))
     return out.limit(limit) if limit is not None else out
+
+
+def player_game_kinematics(moments: DataFrame, max_speed: float = 12.0, rows: int = 10) -> DataFrame:
+    """Per player and game: metres covered (as ``game_distance``) with the peak
+    smoothed speed and peak signed smoothed acceleration of that game (as
+    ``peak_kinematics``, per game), NULL peaks when no frame survives the speed
+    filter.
+
+    Both halves are built from the same stepped-track plan and each needs one
+    (game_id, player_id) exchange; their per-(player_id, game_id) aggregates then
+    reuse that clustering, so the final join adds no exchange of its own (or
+    broadcasts the peak side when it is estimated small)."""
+    steps = frame_steps(moments)
+    metres = game_distance(dedupe_frames(steps))
+    peaks = smooth_steps(steps, max_speed, rows).groupBy("player_id", "game_id").agg(
+        round_half_up(F.max("smooth"), 2).alias("max_speed"),
+        round_half_up(F.max("smooth_acc"), 2).alias("max_acc"),
+    )
+    return metres.join(peaks, ["player_id", "game_id"], "left").select(
+        "player_id", "game_id", "metres", "max_speed", "max_acc")

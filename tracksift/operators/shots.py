@@ -141,22 +141,24 @@ def release_points(pairs: DataFrame, possession: float = 1.0) -> DataFrame:
     held = in_possession(until, possession)
     return held.groupBy(*PLAY_KEYS).agg(
         F.max("msg_type").alias("msg_type"),
+        F.max("shooter_id").alias("shooter_id"),
         F.max(F.struct("frame_ts", "x_loc", "y_loc")).alias("rel"),
         F.max("rim_ts").alias("rim_ts"),
-    ).select("game_id", "event_id", "msg_type", F.col("rel.frame_ts").alias("release_ts"),
+    ).select("game_id", "event_id", "msg_type", "shooter_id", F.col("rel.frame_ts").alias("release_ts"),
              F.col("rel.x_loc").alias("x_loc"), F.col("rel.y_loc").alias("y_loc"), "rim_ts")
 
 
 def release_location(pairs: DataFrame) -> DataFrame:
-    return release_points(pairs).drop("rim_ts")
+    return release_points(pairs).select("game_id", "event_id", "msg_type", "release_ts", "x_loc", "y_loc")
 
 
-def outcome_grid(releases: DataFrame, size: float = 1.0) -> DataFrame:
-    """Missed and made counts per folded, binned release cell; empty cells absent."""
+def outcome_grid(releases: DataFrame, size: float = 1.0, by: tuple[str, ...] = ()) -> DataFrame:
+    """Missed and made counts per folded, binned release cell (per ``by`` group
+    first, if given); empty cells absent."""
     fx, fy = court.fold_half_court("x_loc", "y_loc")
-    binned = releases.select(court.grid_bin(fx, size).alias("bin_x"), court.grid_bin(fy, size).alias("bin_y"),
+    binned = releases.select(*by, court.grid_bin(fx, size).alias("bin_x"), court.grid_bin(fy, size).alias("bin_y"),
                              "msg_type")
-    return binned.groupBy("bin_x", "bin_y").agg(
+    return binned.groupBy(*by, "bin_x", "bin_y").agg(
         F.count_if(F.col("msg_type") == F.lit(MISSED)).alias("shots_missed"),
         F.count_if(F.col("msg_type") == F.lit(MADE)).alias("shots_made"),
     )
@@ -174,3 +176,13 @@ def attempt_pairs(moments: DataFrame, events: DataFrame, player_ids: list[int] |
 def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
     """Made and missed counts per one-foot half-court cell at the release point."""
     return sorted_grid(outcome_grid(release_location(attempt_pairs(moments, events, player_ids))))
+
+
+def shot_distribution_by_player(moments: DataFrame, events: DataFrame,
+                                player_ids: list[int] | None = None) -> DataFrame:
+    """The shot chart of every shooter: made and missed counts per (player_id,
+    cell), sorted by player and cell.  Same attempts, release rule and binning as
+    ``shot_distribution``, so summing over players gives that chart back."""
+    releases = release_points(attempt_pairs(moments, events, player_ids))
+    grid = outcome_grid(releases.withColumnRenamed("shooter_id", "player_id"), by=("player_id",))
+    return grid.orderBy("player_id", "bin_x", "bin_y")

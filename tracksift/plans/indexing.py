@@ -67,6 +67,13 @@ def bitmap_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitmap.bitmap_select(_status_index(spark, data_dir), ["shipped", "Shipped", None, "unknown"])
 
 
+def bitmap_range_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row ids whose channel lies between 'ch-05' and 'ch-12' (string order),
+    from the channel index."""
+    index = bitmap.bitmap_build(_ledger(spark, data_dir), ROW_ID, "channel")
+    return bitmap.bitmap_range_select(index, "ch-05", "ch-12")
+
+
 def bitmap_value_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitmap.bitmap_value_count(_status_index(spark, data_dir), ["shipped", "open", " open", None, "unknown"])
 

@@ -161,6 +161,11 @@ def fastest_players_job(spark: SparkSession, data_dir: str, report_dir: str | No
     return _report(spark, out, report_dir, "fastest-players", header=False)
 
 
+def player_game_kinematics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metres, peak speed and peak acceleration per player and game, in one report."""
+    return K.player_game_kinematics(_moments(spark, data_dir))
+
+
 # --- distance ----------------------------------------------------------------
 
 def dedupe_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,6 +250,11 @@ def shot_distribution_job(spark: SparkSession, data_dir: str, report_dir: str |
     return _report(spark, out, report_dir, "shot-distribution", header=True)
 
 
+def shot_distribution_by_player_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shot chart of every shooter, sorted by player and cell."""
+    return S.shot_distribution_by_player(_moments(spark, data_dir), _events(spark, data_dir))
+
+
 def write_report_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write the sorted shot report as one headed, space-separated file and read
     it back."""
