@@ -216,3 +216,17 @@ def test_range_select_is_the_union_of_value_selects(spark):
     assert got == {i for i, v in rows if v is not None and "b" <= v <= "c"}
     assert {r[0] for r in bitmap.bitmap_range_select(idx, None, "a").collect()} == {i for i, v in rows if v == "a"}
     assert bitmap.bitmap_range_select(idx, "d", "y").count() == 0
+
+
+def test_player_game_kinematics_agrees_with_the_separate_reports(spark):
+    d = sf_dir("0.01")
+    moments = read_moments(spark, f"{d}/moments.parquet")
+    per_game = K.player_game_kinematics(moments).cache()
+    metres = {(r[0], r[1]): r[2] for r in K.game_distance(K.dedupe_frames(K.frame_steps(moments))).collect()}
+    assert {(r[0], r[1]): r[2] for r in per_game.select("player_id", "game_id", "metres").collect()} == metres
+    # Rounding is monotone, so the best rounded game peak is the rounded overall peak.
+    best = {r[0]: (r[1], r[2]) for r in per_game.groupBy("player_id")
+            .agg(F.max("max_speed"), F.max("max_acc")).collect()}
+    peaks = {r[0]: (r[1], r[2]) for r in K.peak_kinematics(K.smoothed_kinematics(moments)).collect()}
+    assert {p: v for p, v in best.items() if v != (None, None)} == peaks
+    per_game.unpersist()

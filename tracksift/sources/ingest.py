@@ -50,12 +50,21 @@ def merge_rows(spark: SparkSession, batch: DataFrame, path: str, key: list[str],
     try:
         n = fresh.count()
         if n:
-            fresh.write.mode("append").partitionBy(PARTITION).parquet(path)
+            write_by_game(fresh, path)
         return n
     finally:
         fresh.unpersist()
 
 
+def write_by_game(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the game-partitioned table at ``path``.
+
+    A rebalance by game lets adaptive execution gather each game's rows into few
+    files (rather than one file per task and game) while splitting a game too
+    large for one task across several writers."""
+    df.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
+
+
 def merge_moments(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Merge delivered tracking frames into the table at ``path`` on
     (game_id, event_id, player_id, frame_ts)."""

@@ -77,7 +77,7 @@ def latest(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
 
 
 def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("game_id").parquet(path)
+    ingest.write_by_game(df, path)
 
 
 def _recompute(spark: SparkSession, state: str, games: DataFrame, epoch: int,
