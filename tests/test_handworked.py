@@ -218,3 +218,14 @@ def test_fold_and_bin_are_inclusive(spark):
     rows = df.select(fx, fy, court.grid_bin("x"), court.grid_bin("y")).collect()
     assert tuple(rows[0])[:2] == (47.0, 40.0)
     assert tuple(rows[1]) == (46.5, -0.5, 47.0, -1.0)
+
+
+def test_many_models_are_scored_in_groups(spark):
+    models = [scoring.LinearModel(i, (float(i), 1.0, -1.0), float(-i)) for i in range(7)]
+    assert [len(g) for g in scoring.model_groups(models, max_terms=6)] == [2, 2, 2, 1]
+    assert [len(g) for g in scoring.model_groups(models, max_terms=2)] == [1] * 7
+    df = spark.createDataFrame([(0, [1.0, 2.0, 3.0]), (1, [1.0, 2.0]), (2, None)], "row_id long, features array<float>")
+    got = {(r[0], r[1]): r[2] for r in scoring.score_all(df, models, max_terms=6).collect()}
+    assert len(got) == 21
+    assert all(got[(0, i)] == float(i) + 2.0 - 3.0 - float(i) for i in range(7))
+    assert all(got[(1, i)] is None and got[(2, i)] is None for i in range(7))

@@ -71,9 +71,16 @@ def _plan(df):
 
 
 def test_shot_plan_scans_moments_once_and_has_no_row_udf(spark):
+    from tracksift.operators import shots as S
     d = sf_dir("0.01")
+    moments = read_moments(spark, f"{d}/moments.parquet")
+    events = read_play_events(spark, f"{d}/play_events.parquet")
+    # The frame pairs are built from one scan of the tracking table ...
+    assert _plan(S.frame_pairs(S.event_moments(moments, S.shot_attempts(events)))).count("moments.parquet") == 1
+    # ... and written once; the report reads them back and never holds a play in a window.
     plan = _plan(trajectory.sorted_grid_job(spark, d))
-    assert plan.count("moments.parquet") == 1
+    assert plan.count("moments.parquet") == 0
+    assert "Window" not in plan
     for job in (trajectory.distance_per_quarter_job, trajectory.frames_by_acceleration_job,
                 trajectory.sorted_grid_job):
         assert "BatchEvalPython" not in _plan(job(spark, d))

@@ -76,19 +76,38 @@ def logistic_score(features: Column | str, model: LinearModel) -> Column:
 
 
 def score_all(df: DataFrame, models: list[LinearModel], key: str = "row_id",
-              features: str = "features", keep: list[str] | None = None) -> DataFrame:
-    """One row per (input row, model) with ``prediction``, computed in a single
-    pass over ``df``: all models' scores are projected side by side and then
-    unpivoted, so the input is scanned once and never joined."""
+              features: str = "features", keep: list[str] | None = None,
+              max_terms: int = MAX_INLINE_TERMS) -> DataFrame:
+    """One row per (input row, model) with ``prediction``.  The models' scores
+    are projected side by side and then unpivoted, so the input is never joined;
+    it is scanned once per group of at most ``max_terms`` inlined coefficients
+    (once for any ordinary model set)."""
     keep = keep or []
     if not models:
         raise ValueError("no models to score")
-    if sum(m.width for m in models) > MAX_INLINE_TERMS:
-        raise ValueError("too many model terms to inline; score the models in groups")
-    preds = [F.struct(F.lit(m.model_id).cast("long").alias("model_id"),
-                      linear_score(features, m).alias("prediction")) for m in models]
-    out = df.select(key, *keep, F.explode(F.array(*preds)).alias("p"))
-    return out.select(key, *keep, F.col("p.model_id").alias("model_id"), F.col("p.prediction").alias("prediction"))
+    out = None
+    for group in model_groups(models, max_terms):
+        preds = [F.struct(F.lit(m.model_id).cast("long").alias("model_id"),
+                          linear_score(features, m).alias("prediction")) for m in group]
+        part = df.select(key, *keep, F.explode(F.array(*preds)).alias("p")).select(
+            key, *keep, F.col("p.model_id").alias("model_id"), F.col("p.prediction").alias("prediction"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def model_groups(models: list[LinearModel], max_terms: int = MAX_INLINE_TERMS) -> list[list[LinearModel]]:
+    """Consecutive groups of models with at most ``max_terms`` coefficients each
+    (a wider model forms a group of its own); each group is one pass over the rows."""
+    groups: list[list[LinearModel]] = []
+    terms = 0
+    for m in models:
+        if groups and terms + m.width <= max_terms:
+            groups[-1].append(m)
+            terms += m.width
+        else:
+            groups.append([m])
+            terms = m.width
+    return groups
 
 
 def score_report(scored: DataFrame, y: str = "y", group: list[str] | None = None) -> DataFrame:

@@ -5,19 +5,23 @@ shooter, finds the first frame where the ball reaches rim height near a hoop and
 the last frame at or before it where the shooter holds the ball (the release),
 and bins the ball's release position on one half court.
 
-Partitioning: the attempt frames are hash-partitioned once by (game_id,
-event_id).  The per-frame pairing (grouped by game_id, event_id, frame_ts), the
-per-attempt rim window and the release aggregate all reuse that exchange.  The
-attempt table is broadcast only after its row count is checked; beyond the limit
-the join shuffles both sides on the same keys instead.
+Partitioning: no step needs a whole play in one task.  The attempt table is
+broadcast only after its row count is checked, so the frames are joined where
+they are read.  Pairing the ball with the shooter is an aggregate per frame,
+combined map-side before its exchange, so repeated copies of a frame collapse
+before they are shuffled.  The rim arrival is a per-play aggregate joined back
+to the pairs; it has at most one row per attempt, so it is broadcast exactly
+when the attempts were, and the release is another partially aggregated
+per-play maximum.  Beyond the broadcast limit the attempt join shuffles both
+sides by (game_id, event_id) and every later step reuses that partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracksift.context import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tracksift.context import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 from tracksift.functions import court
 
 BALL_ID = -1
@@ -44,21 +48,32 @@ def player_and_ball(moments: DataFrame, player_ids: list[int]) -> DataFrame:
         "player_id", "game_id", "event_id", "x_loc", "y_loc", "radius", "game_clock", "shot_clock", "frame_ts")
 
 
-def event_moments(moments: DataFrame, attempts: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, cluster: bool = False) -> DataFrame:
-    """Frames of each attempt's play, keeping only the ball and that shooter.
+# Attribute set on frames (and pairs) derived from a broadcast attempt table:
+# their per-play aggregates have at most that many rows and may be broadcast too.
+_PLAYS_BROADCAST = "_plays_fit_broadcast"
+
+
+def mark_plays(df: DataFrame, plays_broadcast: bool) -> DataFrame:
+    """Record on ``df`` whether its plays come from a broadcast attempt table."""
+    setattr(df, _PLAYS_BROADCAST, plays_broadcast)
+    return df
+
+
+def plays_fit_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` came from an attempt table that was counted and broadcast."""
+    return bool(getattr(df, _PLAYS_BROADCAST, False))
+
 
-    With ``cluster`` the result is hash-partitioned by (game_id, event_id), which
-    the per-frame and per-attempt steps downstream reuse."""
+def event_moments(moments: DataFrame, attempts: DataFrame,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Frames of each attempt's play, keeping only the ball and that shooter."""
     att, small = broadcast_if_small(attempts, max_broadcast_rows)
     frames = moments.select("game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc",
                             "radius", "game_clock", "shot_clock")
     joined = frames.join(att, list(PLAY_KEYS), "inner").filter(
         (F.col("player_id") == F.lit(BALL_ID)) | (F.col("player_id") == F.col("shooter_id")))
-    if cluster and small:
-        joined = joined.repartition(*PLAY_KEYS)
-    return joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
-                         "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
+    return mark_plays(joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
+                               "x_loc", "y_loc", "radius", "game_clock", "shot_clock"), small)
 
 
 def frame_pairs(frames: DataFrame) -> DataFrame:
@@ -76,9 +91,10 @@ def frame_pairs(frames: DataFrame) -> DataFrame:
         F.max(F.when(~is_ball, F.col("x_loc"))).alias("sx"),
         F.max(F.when(~is_ball, F.col("y_loc"))).alias("sy"),
     )
-    return (per_frame.filter(F.col("has_ball"))
-            .withColumn("pair_distance", court.planar_distance("x_loc", "y_loc", "sx", "sy"))
-            .drop("has_ball"))
+    pairs = (per_frame.filter(F.col("has_ball"))
+             .withColumn("pair_distance", court.planar_distance("x_loc", "y_loc", "sx", "sy"))
+             .drop("has_ball"))
+    return mark_plays(pairs, plays_fit_broadcast(frames))
 
 
 def ball_player_distance(pairs: DataFrame) -> DataFrame:
@@ -115,18 +131,28 @@ def last_match(df: DataFrame, condition, keys=PLAY_KEYS, order: str = "frame_ts"
 
 
 def with_anchor(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts",
-                out: str = "anchor_ts") -> DataFrame:
+                out: str = "anchor_ts", broadcast_anchors: bool | None = None) -> DataFrame:
     """Attach, per group, the earliest ``order`` value of rows meeting
-    ``anchor_rows``; a window over the group, so no self-join."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn(out, F.min(F.when(anchor_rows, F.col(order))).over(w))
+    ``anchor_rows``; groups without such a row are dropped.
+
+    The anchors are a partially aggregated ``first_match``, joined back on the
+    keys, so no task ever holds a whole group.  They are broadcast when the
+    group count is known to be bounded (by default: ``df`` came from a counted,
+    broadcast attempt table); otherwise the join shuffles, or reuses a
+    partitioning by the keys."""
+    if broadcast_anchors is None:
+        broadcast_anchors = plays_fit_broadcast(df)
+    anchors = first_match(df, anchor_rows, keys, order, out)
+    if broadcast_anchors:
+        anchors = F.broadcast(anchors)
+    return df.join(anchors, list(keys), "inner").select(*df.columns, out)
 
 
 def rows_until(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts",
-               out: str = "anchor_ts") -> DataFrame:
+               out: str = "anchor_ts", broadcast_anchors: bool | None = None) -> DataFrame:
     """Rows up to and including the group's first anchor row; groups with no
     anchor are dropped."""
-    return with_anchor(df, anchor_rows, keys, order, out).filter(F.col(order) <= F.col(out))
+    return with_anchor(df, anchor_rows, keys, order, out, broadcast_anchors).filter(F.col(order) <= F.col(out))
 
 
 def in_possession(pairs: DataFrame, radius: float = 1.0) -> DataFrame:
@@ -139,13 +165,16 @@ def release_points(pairs: DataFrame, possession: float = 1.0) -> DataFrame:
     frame at or before it.  Attempts lacking either are absent."""
     until = rows_until(pairs, rim_condition(), out="rim_ts")
     held = in_possession(until, possession)
+    # Pairs hold one row per (play, frame_ts), so the latest frame is unique and
+    # max_by keeps the aggregate hash-based (fixed-width buffers).
     return held.groupBy(*PLAY_KEYS).agg(
         F.max("msg_type").alias("msg_type"),
         F.max("shooter_id").alias("shooter_id"),
-        F.max(F.struct("frame_ts", "x_loc", "y_loc")).alias("rel"),
+        F.max("frame_ts").alias("release_ts"),
+        F.max_by("x_loc", "frame_ts").alias("x_loc"),
+        F.max_by("y_loc", "frame_ts").alias("y_loc"),
         F.max("rim_ts").alias("rim_ts"),
-    ).select("game_id", "event_id", "msg_type", "shooter_id", F.col("rel.frame_ts").alias("release_ts"),
-             F.col("rel.x_loc").alias("x_loc"), F.col("rel.y_loc").alias("y_loc"), "rim_ts")
+    ).select("game_id", "event_id", "msg_type", "shooter_id", "release_ts", "x_loc", "y_loc", "rim_ts")
 
 
 def release_location(pairs: DataFrame) -> DataFrame:
@@ -169,8 +198,20 @@ def sorted_grid(grid: DataFrame) -> DataFrame:
 
 
 def attempt_pairs(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
-    """Ball/shooter pairs of every frame of every attempt, clustered by play."""
-    return frame_pairs(event_moments(moments, shot_attempts(events, player_ids), cluster=True))
+    """Ball/shooter pairs of every frame of every attempt.
+
+    The pairs are written once to the shared checkpoint folder: the rim arrival
+    and the release both read them (an aggregate and the join back), and the
+    written table also spares a rerun from the tracking scan after an executor
+    is lost."""
+    return written_pairs(event_moments(moments, shot_attempts(events, player_ids)))
+
+
+def written_pairs(frames: DataFrame) -> DataFrame:
+    """``frame_pairs`` of attempt frames, materialised in the shared checkpoint
+    folder so that the per-play steps can read them twice."""
+    pairs = frame_pairs(frames)
+    return mark_plays(cut_lineage(pairs), plays_fit_broadcast(pairs))
 
 
 def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:

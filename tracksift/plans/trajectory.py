@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.context import fresh_dir
+from tracksift.context import cut_lineage, fresh_dir
 from tracksift.functions import court
 from tracksift.operators import kinematics as K
 from tracksift.operators import shots as S
@@ -220,7 +220,9 @@ def in_possession_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_until_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)), cluster=True)
+    frames = S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)))
+    # Written once: the anchors and the join back both read the frames.
+    frames = S.mark_plays(cut_lineage(frames), S.plays_fit_broadcast(frames))
     anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
     return S.rows_until(frames, anchor).select(
         "game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc", "anchor_ts")

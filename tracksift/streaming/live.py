@@ -7,17 +7,21 @@ The jobs therefore keep state as tables rather than as in-memory window state:
 
 1. every micro-batch is merged into keyed, game-partitioned tables
    (``sources.ingest``), which makes re-delivery and replay harmless;
-2. the per-game results of only the games that the batch touched are recomputed
-   from those tables with the batch operators, and appended under the batch's
-   epoch together with a marker row per recomputed game;
-3. the report is a small aggregate over the newest epoch of every game.
-
-No row is dropped for lateness: a late row re-runs its game as if it had arrived
+2. the results of only the *units* that the batch touched are recomputed from
+   those tables with the batch operators, and appended under the batch's epoch
+   together with a marker row per recomputed unit.  A unit is the smallest group
+   whose result the other rows cannot change: a player's game for the distance
+   report (repeated frames are removed across that player's plays), a track
+   (game, play, player) for the peak speeds, and a play for the shot chart;
+3. the report is a small aggregate over the newest epoch of every unit.
+
+No row is dropped for lateness: a late row re-runs its unit as if it had arrived
 in order.  Structured Streaming's checkpoint records which input files are done;
 a batch replayed after a failure repeats the same merges (which append nothing)
 and the same recomputation under the same epoch, so restarting from the
 checkpoint neither loses nor double-counts frames.  The work per batch grows
-with the games it touches, not with the history.
+with the units it touches (one play, or one player's game), not with the
+history of the stream or of a game.
 """
 
 from __future__ import annotations
@@ -35,9 +39,12 @@ from tracksift.sources.tracking import MOMENT_COLUMNS, PLAY_EVENT_COLUMNS
 
 MOMENTS = "moments"
 PLAYS = "play_events"
-DERIVED = "per_game"
-MARKERS = "recomputed_games"
-MARKER_SCHEMA = T.StructType([T.StructField("game_id", T.LongType()), T.StructField("epoch", T.LongType())])
+DERIVED = "results"
+MARKERS = "recomputed_units"
+# Units of recomputation (see above); every key is a bigint and game_id comes first.
+PLAYER_GAME = ("game_id", "player_id")
+TRACK = ("game_id", "event_id", "player_id")
+PLAY = ("game_id", "event_id")
 # Frames are keyed by where they were delivered (file and row), not by their
 # content: a replayed file merges to nothing, while rows that the data itself
 # repeats are all kept, exactly as the batch reports see them.
@@ -68,30 +75,41 @@ def _path(state: str, name: str) -> str:
     return f"{state.rstrip('/')}/{name}"
 
 
-def latest(spark: SparkSession, state: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest recomputation of every game."""
-    markers = ingest.read_keyed(spark, _path(state, MARKERS), MARKER_SCHEMA)
-    newest = markers.groupBy("game_id").agg(F.max("epoch").alias("epoch"))
+def marker_schema(unit: tuple[str, ...]) -> T.StructType:
+    return T.StructType([T.StructField(k, T.LongType()) for k in unit] + [T.StructField("epoch", T.LongType())])
+
+
+def latest(spark: SparkSession, state: str, schema: T.StructType, unit: tuple[str, ...]) -> DataFrame:
+    """Rows of the newest recomputation of every unit."""
+    markers = ingest.read_keyed(spark, _path(state, MARKERS), marker_schema(unit))
+    newest = markers.groupBy(*unit).agg(F.max("epoch").alias("epoch"))
     derived = ingest.read_keyed(spark, _path(state, DERIVED), schema)
-    return derived.join(newest, ["game_id", "epoch"], "inner").dropDuplicates().drop("epoch")
+    return derived.join(newest, [*unit, "epoch"], "inner").dropDuplicates().drop("epoch")
 
 
 def _append(df: DataFrame, path: str) -> None:
     ingest.write_by_game(df, path)
 
 
-def _recompute(spark: SparkSession, state: str, games: DataFrame, epoch: int,
-               per_game: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    gs = games.persist()
+def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...], epoch: int,
+               per_unit: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Recompute the touched ``units`` from the state tables: the stored rows
+    are narrowed to the touched games (the tables' partition column) and then
+    to the touched units, by semi-joins."""
+    us = units.persist()
     try:
+        games = us.select("game_id").distinct()
         moments = (ingest.read_keyed(spark, _path(state, MOMENTS), STATE_MOMENT_SCHEMA)
-                   .join(gs, "game_id", "left_semi").select(*ingest.MOMENT_SCHEMA.names))
-        plays = ingest.read_keyed(spark, _path(state, PLAYS), ingest.PLAY_SCHEMA).join(gs, "game_id", "left_semi")
-        out = per_game(moments, plays).withColumn("epoch", F.lit(epoch).cast("long"))
+                   .join(games, "game_id", "left_semi").join(us, list(unit), "left_semi")
+                   .select(*ingest.MOMENT_SCHEMA.names))
+        plays = ingest.read_keyed(spark, _path(state, PLAYS), ingest.PLAY_SCHEMA).join(games, "game_id", "left_semi")
+        if "event_id" in unit:
+            plays = plays.join(us.select("game_id", "event_id").distinct(), ["game_id", "event_id"], "left_semi")
+        out = per_unit(moments, plays).withColumn("epoch", F.lit(epoch).cast("long"))
         _append(out, _path(state, DERIVED))
-        _append(gs.select("game_id", F.lit(epoch).cast("long").alias("epoch")), _path(state, MARKERS))
+        _append(us.select(*unit, F.lit(epoch).cast("long").alias("epoch")), _path(state, MARKERS))
     finally:
-        gs.unpersist()
+        us.unpersist()
 
 
 def _tagged(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
@@ -111,8 +129,11 @@ def _tagged(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
 
 
 def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: str,
-          per_game: Callable[[DataFrame, DataFrame], DataFrame], available_now: bool = True):
-    """Start the streaming query that maintains the state tables under ``state``."""
+          per_unit: Callable[[DataFrame, DataFrame], DataFrame], unit: tuple[str, ...],
+          available_now: bool = True):
+    """Start the streaming query that maintains the state tables under ``state``;
+    ``per_unit`` computes the results of the units (keyed by ``unit``) whose
+    frames and plays it is given."""
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -123,8 +144,11 @@ def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: s
             ingest.merge_rows(spark, m, _path(state, MOMENTS), DELIVERY_KEY, STATE_MOMENT_SCHEMA)
             if plays is not None:
                 ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
-            games = m.select("game_id").unionByName(p.select("game_id")).filter(F.col("game_id").isNotNull()).distinct()
-            _recompute(spark, state, games, epoch, per_game)
+            touched = m.select(*unit)
+            if plays is not None and all(k in p.columns for k in unit):
+                touched = touched.unionByName(p.select(*unit))
+            touched = touched.dropna().distinct()
+            _recompute(spark, state, touched, unit, epoch, per_unit)
         finally:
             rows.unpersist()
 
@@ -137,9 +161,9 @@ def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: s
 
 DISTANCE_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("metres", T.DoubleType()),
                                 T.StructField("epoch", T.LongType()), T.StructField("game_id", T.LongType())])
-PEAKS_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("max_speed", T.DoubleType()),
-                             T.StructField("max_acc", T.DoubleType()), T.StructField("epoch", T.LongType()),
-                             T.StructField("game_id", T.LongType())])
+PEAKS_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("event_id", T.LongType()),
+                             T.StructField("max_speed", T.DoubleType()), T.StructField("max_acc", T.DoubleType()),
+                             T.StructField("epoch", T.LongType()), T.StructField("game_id", T.LongType())])
 RELEASE_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("msg_type", T.IntegerType()),
                                T.StructField("release_ts", T.TimestampType()), T.StructField("x_loc", T.DoubleType()),
                                T.StructField("y_loc", T.DoubleType()), T.StructField("epoch", T.LongType()),
@@ -150,43 +174,43 @@ def game_metres(moments: DataFrame, _plays: DataFrame) -> DataFrame:
     return K.game_distance(K.dedupe_frames(K.frame_steps(moments))).select("player_id", "metres", "game_id")
 
 
-def game_peaks(moments: DataFrame, _plays: DataFrame) -> DataFrame:
+def track_peaks(moments: DataFrame, _plays: DataFrame) -> DataFrame:
     kin = K.smoothed_kinematics(moments)
-    return kin.groupBy("player_id", "game_id").agg(F.max("smooth").alias("max_speed"),
-                                                   F.max("smooth_acc").alias("max_acc")) \
-        .select("player_id", "max_speed", "max_acc", "game_id")
+    return kin.groupBy("player_id", "game_id", "event_id").agg(F.max("smooth").alias("max_speed"),
+                                                               F.max("smooth_acc").alias("max_acc")) \
+        .select("player_id", "event_id", "max_speed", "max_acc", "game_id")
 
 
 def game_releases(moments: DataFrame, plays: DataFrame) -> DataFrame:
-    pairs = S.frame_pairs(S.event_moments(moments, S.shot_attempts(plays), cluster=True))
+    pairs = S.written_pairs(S.event_moments(moments, S.shot_attempts(plays)))
     return S.release_location(pairs).select("event_id", "msg_type", "release_ts", "x_loc", "y_loc", "game_id")
 
 
 def start_distance(moments: DataFrame, state: str, checkpoint: str, available_now: bool = True):
-    return start(moments, None, state, checkpoint, game_metres, available_now)
+    return start(moments, None, state, checkpoint, game_metres, PLAYER_GAME, available_now)
 
 
 def start_fastest(moments: DataFrame, state: str, checkpoint: str, available_now: bool = True):
-    return start(moments, None, state, checkpoint, game_peaks, available_now)
+    return start(moments, None, state, checkpoint, track_peaks, TRACK, available_now)
 
 
 def start_shots(moments: DataFrame, plays: DataFrame, state: str, checkpoint: str, available_now: bool = True):
-    return start(moments, plays, state, checkpoint, game_releases, available_now)
+    return start(moments, plays, state, checkpoint, game_releases, PLAY, available_now)
 
 
 def distance_report(spark: SparkSession, state: str, minutes: DataFrame) -> DataFrame:
     """Current metres per quarter per player from the state under ``state``."""
-    totals = latest(spark, state, DISTANCE_SCHEMA)
+    totals = latest(spark, state, DISTANCE_SCHEMA, PLAYER_GAME)
     rates = K.mean_rate_per_player(K.per_quarter(K.with_playing_time(totals, minutes)))
     return rates.select("player_id", F.col("rate").alias("avg_distance_per_quarter"))
 
 
 def fastest_report(spark: SparkSession, state: str) -> DataFrame:
-    peaks = latest(spark, state, PEAKS_SCHEMA)
+    peaks = latest(spark, state, PEAKS_SCHEMA, TRACK)
     return peaks.groupBy("player_id").agg(F.round(F.max("max_speed"), 2).alias("highest_speed"),
                                           F.round(F.max("max_acc"), 2).alias("highest_acc"))
 
 
 def shot_report(spark: SparkSession, state: str) -> DataFrame:
-    return S.sorted_grid(S.outcome_grid(latest(spark, state, RELEASE_SCHEMA)))
+    return S.sorted_grid(S.outcome_grid(latest(spark, state, RELEASE_SCHEMA, PLAY)))
 
