@@ -207,15 +207,21 @@ def event_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ball/shooter pairs, written once for the jobs that read them twice."""
     return S.attempt_pairs(_moments(spark, data_dir), _events(spark, data_dir))
 
 
+def _pairs_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ball/shooter pairs as a plan, for jobs that read them once."""
+    return S.frame_pairs(S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir))))
+
+
 def ball_player_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.ball_player_distance(_pairs(spark, data_dir))
+    return S.ball_player_distance(_pairs_once(spark, data_dir))
 
 
 def in_possession_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.in_possession(_pairs(spark, data_dir)).select(
+    return S.in_possession(_pairs_once(spark, data_dir)).select(
         "game_id", "event_id", "frame_ts", "shooter_id", "x_loc", "y_loc", "pair_distance")
 
 
