@@ -65,6 +65,17 @@ def write_by_game(df: DataFrame, path: str) -> None:
     df.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
+def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Write ``df`` as the rows of one stream epoch (micro-batch) of the table at
+    ``path``, partitioned by game and epoch.  Only this epoch's folders are
+    replaced, so a batch that is run again after a failure rewrites the same
+    rows instead of adding them twice, and nothing stored needs to be read."""
+    out = df if "epoch" in df.columns else df.withColumn("epoch", F.lit(epoch).cast("long"))
+    (out.filter(F.col("epoch") == F.lit(epoch)).hint("rebalance", PARTITION)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION, "epoch").parquet(path))
+
+
 def merge_moments(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Merge delivered tracking frames into the table at ``path`` on
     (game_id, event_id, player_id, frame_ts)."""

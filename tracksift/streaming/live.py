@@ -5,8 +5,11 @@ any order, with repeated and late rows.  The per-track results depend on the
 whole track in frame order, so a late row can change values already reported.
 The jobs therefore keep state as tables rather than as in-memory window state:
 
-1. every micro-batch is merged into keyed, game-partitioned tables
-   (``sources.ingest``), which makes re-delivery and replay harmless;
+1. every micro-batch's frames are written under its epoch into a table
+   partitioned by game and epoch, replacing only that epoch's folders, so a
+   batch run again after a failure rewrites the same rows and the write never
+   reads what is stored; play-by-play, whose entries are re-sent as copies, is
+   merged on its key (``sources.ingest``);
 2. the results of only the *units* that the batch touched are recomputed from
    those tables with the batch operators, and appended under the batch's epoch
    together with a marker row per recomputed unit.  A unit is the smallest group
@@ -17,9 +20,9 @@ The jobs therefore keep state as tables rather than as in-memory window state:
 
 No row is dropped for lateness: a late row re-runs its unit as if it had arrived
 in order.  Structured Streaming's checkpoint records which input files are done;
-a batch replayed after a failure repeats the same merges (which append nothing)
-and the same recomputation under the same epoch, so restarting from the
-checkpoint neither loses nor double-counts frames.  The work per batch grows
+a batch replayed after a failure rewrites the same epoch, repeats the same
+merges (which append nothing) and the same recomputation under the same epoch,
+so restarting from the checkpoint neither loses nor double-counts frames.  The work per batch grows
 with the units it touches (one play, or one player's game), not with the
 history of the stream or of a game.
 """
@@ -45,10 +48,9 @@ MARKERS = "recomputed_units"
 PLAYER_GAME = ("game_id", "player_id")
 TRACK = ("game_id", "event_id", "player_id")
 PLAY = ("game_id", "event_id")
-# Frames are keyed by where they were delivered (file and row), not by their
-# content: a replayed file merges to nothing, while rows that the data itself
-# repeats are all kept, exactly as the batch reports see them.
-DELIVERY_KEY = ["game_id", "src_file", "src_row"]
+# Frames are stored with where they were delivered (file and row) and are not
+# de-duplicated by content: rows that the data itself repeats are all kept,
+# exactly as the batch reports see them.
 STATE_MOMENT_SCHEMA = T.StructType(list(ingest.MOMENT_SCHEMA.fields) + [
     T.StructField("src_file", T.StringType()), T.StructField("src_row", T.LongType())])
 
@@ -87,10 +89,6 @@ def latest(spark: SparkSession, state: str, schema: T.StructType, unit: tuple[st
     return derived.join(newest, [*unit, "epoch"], "inner").dropDuplicates().drop("epoch")
 
 
-def _append(df: DataFrame, path: str) -> None:
-    ingest.write_by_game(df, path)
-
-
 def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...], epoch: int,
                per_unit: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Recompute the touched ``units`` from the state tables: the stored rows
@@ -106,8 +104,8 @@ def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[st
         if "event_id" in unit:
             plays = plays.join(us.select("game_id", "event_id").distinct(), ["game_id", "event_id"], "left_semi")
         out = per_unit(moments, plays).withColumn("epoch", F.lit(epoch).cast("long"))
-        _append(out, _path(state, DERIVED))
-        _append(us.select(*unit, F.lit(epoch).cast("long").alias("epoch")), _path(state, MARKERS))
+        ingest.write_epoch(out, _path(state, DERIVED), epoch)
+        ingest.write_epoch(us.select(*unit), _path(state, MARKERS), epoch)
     finally:
         us.unpersist()
 
@@ -141,7 +139,7 @@ def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: s
         try:
             m = rows.filter(F.col("kind") == "m").select("m.*")
             p = rows.filter(F.col("kind") == "p").select("p.*")
-            ingest.merge_rows(spark, m, _path(state, MOMENTS), DELIVERY_KEY, STATE_MOMENT_SCHEMA)
+            ingest.write_epoch(m, _path(state, MOMENTS), epoch)
             if plays is not None:
                 ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
             touched = m.select(*unit)
