@@ -72,8 +72,9 @@ def event_moments(moments: DataFrame, attempts: DataFrame,
                             "radius", "game_clock", "shot_clock")
     joined = frames.join(att, list(PLAY_KEYS), "inner").filter(
         (F.col("player_id") == F.lit(BALL_ID)) | (F.col("player_id") == F.col("shooter_id")))
-    return mark_plays(joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
-                               "x_loc", "y_loc", "radius", "game_clock", "shot_clock"), small)
+    out = joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
+                        "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
+    return mark_plays(out, small)
 
 
 def frame_pairs(frames: DataFrame) -> DataFrame:
