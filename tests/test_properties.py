@@ -4,6 +4,7 @@ import glob
 import os
 
 import numpy as np
+import pytest
 import pyarrow.parquet as pq_files
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -252,3 +253,30 @@ def test_epoch_writes_replace_a_replayed_batch(spark, scratch):
     got = sorted(tuple(r) for r in stored.collect())
     # Repeated rows of one batch are kept; the replayed epoch 1 holds its rows once.
     assert got == [(1, 10, "a", 0), (1, 10, "a", 0), (1, 10, "a", 1), (1, 10, "a", 1), (2, 11, "b", 0)]
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
+    from support import odd_dir
+
+    from tracksift.operators import shots as S
+    d = odd_dir() if where == "odd" else sf_dir("0.01")
+    moments = read_moments(spark, f"{d}/moments.parquet")
+    events = read_play_events(spark, f"{d}/play_events.parquet")
+    broadcast = [tuple(r) for r in S.shot_distribution(moments, events).collect()]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frames = S.event_moments(moments, S.shot_attempts(events), max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in _plan(frames)
+        shuffled = S.shot_distribution(moments, events, max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        assert [tuple(r) for r in shuffled.collect()] == broadcast
+        anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
+        cols = ["game_id", "event_id", "player_id", "frame_ts", "anchor_ts"]
+        salted = S.rows_until(S.event_moments(moments, S.shot_attempts(events), max_broadcast_rows=0), anchor)
+        plain = S.rows_until(S.event_moments(moments, S.shot_attempts(events)), anchor)
+        assert sorted(tuple(r) for r in salted.select(cols).collect()) == sorted(
+            tuple(r) for r in plain.select(cols).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -12,8 +12,13 @@ combined map-side before its exchange, so repeated copies of a frame collapse
 before they are shuffled.  The rim arrival is a per-play aggregate joined back
 to the pairs; it has at most one row per attempt, so it is broadcast exactly
 when the attempts were, and the release is another partially aggregated
-per-play maximum.  Beyond the broadcast limit the attempt join shuffles both
-sides by (game_id, event_id) and every later step reuses that partitioning.
+per-play maximum.
+
+Beyond the broadcast limit the joins are salted: each frame gets a salt from a
+hash of its ``frame_ts`` and the attempts (and later the rim arrivals) are
+repeated once per salt value, so the frames of one play are spread over
+``SALTS`` partitions.  The pairing groups by (play, salt, frame_ts), which the
+salted join's partitioning already satisfies, so it adds no exchange.
 """
 
 from __future__ import annotations
@@ -27,6 +32,17 @@ from tracksift.functions import court
 BALL_ID = -1
 PLAY_KEYS = ("game_id", "event_id")
 MADE, MISSED = 1, 2
+# Salt column and number of salt values for the shuffled (non-broadcast) joins.
+SALT = "salt"
+SALTS = 16
+
+
+def _salt_of(order: str = "frame_ts"):
+    return F.pmod(F.xxhash64(F.col(order)), F.lit(SALTS)).cast("int")
+
+
+def _repeat_per_salt(df: DataFrame) -> DataFrame:
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
 def shot_attempts(events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
@@ -66,14 +82,22 @@ def plays_fit_broadcast(df: DataFrame) -> bool:
 
 def event_moments(moments: DataFrame, attempts: DataFrame,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Frames of each attempt's play, keeping only the ball and that shooter."""
+    """Frames of each attempt's play, keeping only the ball and that shooter.
+
+    When the attempts are too many to broadcast, the join is salted and the
+    result carries the ``salt`` column, which the later steps use."""
     att, small = broadcast_if_small(attempts, max_broadcast_rows)
     frames = moments.select("game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc",
                             "radius", "game_clock", "shot_clock")
-    joined = frames.join(att, list(PLAY_KEYS), "inner").filter(
+    keys = list(PLAY_KEYS)
+    if not small:
+        frames = frames.withColumn(SALT, _salt_of())
+        att = _repeat_per_salt(attempts)
+        keys.append(SALT)
+    joined = frames.join(att, keys, "inner").filter(
         (F.col("player_id") == F.lit(BALL_ID)) | (F.col("player_id") == F.col("shooter_id")))
     out = joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
-                        "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
+                        "x_loc", "y_loc", "radius", "game_clock", "shot_clock", *([] if small else [SALT]))
     return mark_plays(out, small)
 
 
@@ -82,7 +106,8 @@ def frame_pairs(frames: DataFrame) -> DataFrame:
     height, the shooter's position and their planar distance (NULL without a
     shooter row).  Pairing is by frame_ts, never by clock; repeated rows collapse."""
     is_ball = F.col("player_id") == F.lit(BALL_ID)
-    per_frame = frames.groupBy("game_id", "event_id", "frame_ts").agg(
+    salted = [SALT] if SALT in frames.columns else []
+    per_frame = frames.groupBy("game_id", "event_id", *salted, "frame_ts").agg(
         F.max("msg_type").alias("msg_type"),
         F.max("shooter_id").alias("shooter_id"),
         F.max(is_ball).alias("has_ball"),
@@ -144,9 +169,13 @@ def with_anchor(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_
     if broadcast_anchors is None:
         broadcast_anchors = plays_fit_broadcast(df)
     anchors = first_match(df, anchor_rows, keys, order, out)
+    on = list(keys)
     if broadcast_anchors:
         anchors = F.broadcast(anchors)
-    return df.join(anchors, list(keys), "inner").select(*df.columns, out)
+    elif SALT in df.columns:
+        anchors = _repeat_per_salt(anchors)
+        on.append(SALT)
+    return df.join(anchors, on, "inner").select(*df.columns, out)
 
 
 def rows_until(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts",
@@ -198,14 +227,15 @@ def sorted_grid(grid: DataFrame) -> DataFrame:
     return grid.orderBy("bin_x", "bin_y")
 
 
-def attempt_pairs(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
+def attempt_pairs(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Ball/shooter pairs of every frame of every attempt.
 
     The pairs are written once to the shared checkpoint folder: the rim arrival
     and the release both read them (an aggregate and the join back), and the
     written table also spares a rerun from the tracking scan after an executor
     is lost."""
-    return written_pairs(event_moments(moments, shot_attempts(events, player_ids)))
+    return written_pairs(event_moments(moments, shot_attempts(events, player_ids), max_broadcast_rows))
 
 
 def written_pairs(frames: DataFrame) -> DataFrame:
@@ -215,9 +245,11 @@ def written_pairs(frames: DataFrame) -> DataFrame:
     return mark_plays(cut_lineage(pairs), plays_fit_broadcast(pairs))
 
 
-def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
+def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None,
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Made and missed counts per one-foot half-court cell at the release point."""
-    return sorted_grid(outcome_grid(release_location(attempt_pairs(moments, events, player_ids))))
+    pairs = attempt_pairs(moments, events, player_ids, max_broadcast_rows)
+    return sorted_grid(outcome_grid(release_location(pairs)))
 
 
 def shot_distribution_by_player(moments: DataFrame, events: DataFrame,

@@ -203,7 +203,9 @@ def shot_attempts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)))
+    frames = S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)))
+    return frames.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
+                         "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
