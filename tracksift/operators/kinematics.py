@@ -194,15 +194,33 @@ def player_game_kinematics(moments: DataFrame, max_speed: float = 12.0, rows: in
     ``peak_kinematics``, per game), NULL peaks when no frame survives the speed
     filter.
 
-    Both halves are built from the same stepped-track plan and each needs one
-    (game_id, player_id) exchange; their per-(player_id, game_id) aggregates then
-    reuse that clustering, so the final join adds no exchange of its own (or
-    broadcasts the peak side when it is estimated small)."""
-    steps = frame_steps(moments)
-    metres = game_distance(dedupe_frames(steps))
-    peaks = smooth_steps(steps, max_speed, rows).groupBy("player_id", "game_id").agg(
+    One pass: the speed filter is not applied as a filter but as a flag, and the
+    smoothing windows run over the kept rows' running count ``kpos`` (a RANGE
+    frame of ``rows`` consecutive kept rows, in which dropped rows carry NULL),
+    so every row stays available for the duplicate-frame choice.  A single
+    aggregate per physical frame then picks the surviving copy's step and the
+    largest peaks among the copies, and a second one sums and maximises per
+    (player, game).  Everything reuses the one (game_id, player_id) exchange of
+    ``frame_steps``."""
+    steps = with_speed(frame_steps(moments))
+    track = track_window(order=POS)
+    kept = F.coalesce(F.col("speed") <= F.lit(max_speed), F.lit(False))
+    kin = steps.withColumn("kept", kept).withColumn(
+        "kpos", F.sum(F.col("kept").cast("long")).over(track.rowsBetween(Window.unboundedPreceding, 0)))
+    by_kept = Window.partitionBy(*TRACK_KEYS).orderBy("kpos").rangeBetween(0, rows - 1)
+    kin = kin.withColumn("smooth", F.when(F.col("kept"), F.avg(F.when(F.col("kept"), F.col("speed"))).over(by_kept)))
+    # The previous kept row is the only row of kpos - 1 with a smooth value.
+    before = F.max("smooth").over(Window.partitionBy(*TRACK_KEYS).orderBy("kpos").rangeBetween(-1, -1))
+    kin = kin.withColumn("acc", F.when(F.col("kept"), (F.col("smooth") - before) * F.lit(FPS)))
+    kin = kin.withColumn("smooth_acc", F.when(F.col("kept"), F.avg("acc").over(by_kept)))
+    tiebreak = F.coalesce(-F.col("step"), F.lit(float("inf")))
+    per_frame = kin.groupBy(*FRAME_KEYS).agg(
+        F.min(F.struct(F.col("frame_ts").alias("frame_ts"), F.col("event_id").alias("event_id"),
+                       tiebreak.alias("tb"), F.col("step").alias("step"))).alias("best"),
+        F.max("smooth").alias("smooth"), F.max("smooth_acc").alias("smooth_acc"))
+    total = F.coalesce(F.sum("best.step"), F.lit(0.0)) * F.lit(court.FEET_TO_METRES)
+    return per_frame.groupBy("player_id", "game_id").agg(
+        total.alias("metres"),
         round_half_up(F.max("smooth"), 2).alias("max_speed"),
         round_half_up(F.max("smooth_acc"), 2).alias("max_acc"),
     )
-    return metres.join(peaks, ["player_id", "game_id"], "left").select(
-        "player_id", "game_id", "metres", "max_speed", "max_acc")
