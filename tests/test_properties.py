@@ -240,19 +240,22 @@ def test_player_game_kinematics_agrees_with_the_separate_reports(spark):
     per_game.unpersist()
 
 
-def test_epoch_writes_replace_a_replayed_batch(spark, scratch):
+def test_a_replayed_epoch_is_written_once(spark, scratch):
     from tracksift.sources import ingest
     path = f"{scratch}/frames"
     rows = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, 11, "b")], "game_id long, player_id long, v string")
     ingest.write_epoch(rows, path, 0)
     ingest.write_epoch(rows.filter(F.col("game_id") == 1), path, 1)
-    ingest.write_epoch(rows.filter(F.col("game_id") == 1), path, 1)
+    assert ingest.stored_epoch_games(spark, path, 1) == [1]
+    ingest.write_epoch(rows, path, 1)
     ingest.write_epoch(rows.limit(0), path, 2)
     schema = "game_id long, player_id long, v string, epoch long"
     stored = spark.read.schema(schema).parquet(path).select("game_id", "player_id", "v", "epoch")
     got = sorted(tuple(r) for r in stored.collect())
-    # Repeated rows of one batch are kept; the replayed epoch 1 holds its rows once.
-    assert got == [(1, 10, "a", 0), (1, 10, "a", 0), (1, 10, "a", 1), (1, 10, "a", 1), (2, 11, "b", 0)]
+    # Repeated rows of one batch are kept; the replay of epoch 1 adds only game 2,
+    # which its first attempt had not committed.
+    assert got == [(1, 10, "a", 0), (1, 10, "a", 0), (1, 10, "a", 1), (1, 10, "a", 1),
+                   (2, 11, "b", 0), (2, 11, "b", 1)]
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])

@@ -65,15 +65,27 @@ def write_by_game(df: DataFrame, path: str) -> None:
     df.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
+def stored_epoch_games(spark: SparkSession, path: str, epoch: int) -> list[int]:
+    """Games whose rows of ``epoch`` are already committed under ``path``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{PARTITION}=*/epoch={epoch}")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found)
+
+
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Write ``df`` as the rows of one stream epoch (micro-batch) of the table at
-    ``path``, partitioned by game and epoch.  Only this epoch's folders are
-    replaced, so a batch that is run again after a failure rewrites the same
-    rows instead of adding them twice, and nothing stored needs to be read."""
+    """Append ``df`` as the rows of one stream epoch (micro-batch) to the table at
+    ``path``, partitioned by game and epoch.  Games whose rows of this epoch are
+    already committed are skipped, so a batch that is run again after a failure
+    adds nothing twice; nothing stored is read, rewritten or removed.  (Spark
+    commits a write job's partition folders only when the job succeeds.)"""
     out = df if "epoch" in df.columns else df.withColumn("epoch", F.lit(epoch).cast("long"))
-    (out.filter(F.col("epoch") == F.lit(epoch)).hint("rebalance", PARTITION)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION, "epoch").parquet(path))
+    out = out.filter(F.col("epoch") == F.lit(epoch))
+    done = stored_epoch_games(df.sparkSession, path, epoch)
+    if done:
+        out = out.filter(~F.col(PARTITION).isin(done))
+    out.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION, "epoch").parquet(path)
 
 
 def merge_moments(spark: SparkSession, batch: DataFrame, path: str) -> int:

@@ -5,11 +5,11 @@ any order, with repeated and late rows.  The per-track results depend on the
 whole track in frame order, so a late row can change values already reported.
 The jobs therefore keep state as tables rather than as in-memory window state:
 
-1. every micro-batch's frames are written under its epoch into a table
-   partitioned by game and epoch, replacing only that epoch's folders, so a
-   batch run again after a failure rewrites the same rows and the write never
-   reads what is stored; play-by-play, whose entries are re-sent as copies, is
-   merged on its key (``sources.ingest``);
+1. every micro-batch's frames are appended under its epoch to a table
+   partitioned by game and epoch; a game whose rows of that epoch are already
+   committed is skipped, so a batch run again after a failure adds nothing
+   twice and the write never reads the stored frames; play-by-play, whose
+   entries are re-sent as copies, is merged on its key (``sources.ingest``);
 2. the results of only the *units* that the batch touched are recomputed from
    those tables with the batch operators, and appended under the batch's epoch
    together with a marker row per recomputed unit.  A unit is the smallest group
@@ -20,8 +20,9 @@ The jobs therefore keep state as tables rather than as in-memory window state:
 
 No row is dropped for lateness: a late row re-runs its unit as if it had arrived
 in order.  Structured Streaming's checkpoint records which input files are done;
-a batch replayed after a failure rewrites the same epoch, repeats the same
-merges (which append nothing) and the same recomputation under the same epoch,
+a batch replayed after a failure skips what its first attempt committed,
+repeats the same merges (which append nothing) and the same recomputation under
+the same epoch,
 so restarting from the checkpoint neither loses nor double-counts frames.  The work per batch grows
 with the units it touches (one play, or one player's game), not with the
 history of the stream or of a game.
