@@ -266,19 +266,22 @@ def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
     d = odd_dir() if where == "odd" else sf_dir("0.01")
     moments = read_moments(spark, f"{d}/moments.parquet")
     events = read_play_events(spark, f"{d}/play_events.parquet")
+    attempts = S.shot_attempts(events)
     broadcast = [tuple(r) for r in S.shot_distribution(moments, events).collect()]
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        frames = S.event_moments(moments, S.shot_attempts(events), max_broadcast_rows=0)
-        assert "BroadcastHashJoin" not in _plan(frames)
-        shuffled = S.shot_distribution(moments, events, max_broadcast_rows=0)
-        assert "BroadcastHashJoin" not in _plan(shuffled)
-        assert [tuple(r) for r in shuffled.collect()] == broadcast
+        # A small salt budget splits every play over many salt values.
+        hot = S.hot_plays(moments, rows_per_salt=50)
+        assert hot.count() > 0 and hot.agg(F.max("n_salts")).first()[0] > 1
+        frames = S.event_moments(moments, attempts, max_broadcast_rows=0, rows_per_salt=50)
+        chart = S.sorted_grid(S.outcome_grid(S.release_location(S.written_pairs(frames))))
+        assert [tuple(r) for r in chart.collect()] == broadcast
+        assert [tuple(r) for r in S.shot_distribution(moments, events, max_broadcast_rows=0).collect()] == broadcast
         anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
         cols = ["game_id", "event_id", "player_id", "frame_ts", "anchor_ts"]
-        salted = S.rows_until(S.event_moments(moments, S.shot_attempts(events), max_broadcast_rows=0), anchor)
-        plain = S.rows_until(S.event_moments(moments, S.shot_attempts(events)), anchor)
+        salted = S.rows_until(frames, anchor)
+        plain = S.rows_until(S.event_moments(moments, attempts), anchor)
         assert sorted(tuple(r) for r in salted.select(cols).collect()) == sorted(
             tuple(r) for r in plain.select(cols).collect())
     finally:

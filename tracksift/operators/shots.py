@@ -14,11 +14,16 @@ to the pairs; it has at most one row per attempt, so it is broadcast exactly
 when the attempts were, and the release is another partially aggregated
 per-play maximum.
 
-Beyond the broadcast limit the joins are salted: each frame gets a salt from a
-hash of its ``frame_ts`` and the attempts (and later the rim arrivals) are
-repeated once per salt value, so the frames of one play are spread over
-``SALTS`` partitions.  The pairing groups by (play, salt, frame_ts), which the
-salted join's partitioning already satisfies, so it adds no exchange.
+Beyond the broadcast limit the joins are salted in proportion to play size:
+one pass over the two play-key columns counts the frames of every play (a map-
+side combined aggregate), and a play with more than ``ROWS_PER_SALT`` frames
+gets ceil(frames / ROWS_PER_SALT) salt values.  That table of hot plays has at
+most (all frames / ROWS_PER_SALT) rows, so it is broadcast.  Each frame takes a
+salt from a hash of its ``frame_ts``, and the attempts (and later the rim
+arrivals) are repeated once per salt value of their play, so no task receives
+much more than ``ROWS_PER_SALT`` frames of one play.  The pairing groups by
+(play, salt, frame_ts), which the salted join's partitioning already satisfies,
+so it adds no exchange.
 """
 
 from __future__ import annotations
@@ -32,17 +37,31 @@ from tracksift.functions import court
 BALL_ID = -1
 PLAY_KEYS = ("game_id", "event_id")
 MADE, MISSED = 1, 2
-# Salt column and number of salt values for the shuffled (non-broadcast) joins.
+# Salt column of the shuffled (non-broadcast) joins, and the frames of one play
+# that one salt value may carry before the play is split further.
 SALT = "salt"
-SALTS = 16
+ROWS_PER_SALT = 1_000_000
+
+
+def hot_plays(moments: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """(game_id, event_id, n_salts) of the plays with more than ``rows_per_salt``
+    frames: n_salts = ceil(frames / rows_per_salt).  At most
+    (frames of all plays / rows_per_salt) rows."""
+    counts = moments.groupBy(*PLAY_KEYS).agg(F.count("*").alias("frames"))
+    return counts.filter(F.col("frames") > F.lit(rows_per_salt)).select(
+        *PLAY_KEYS, F.ceil(F.col("frames") / F.lit(rows_per_salt)).cast("int").alias("n_salts"))
+
+
+def _with_salt_counts(df: DataFrame, hot: DataFrame) -> DataFrame:
+    return df.join(hot, list(PLAY_KEYS), "left").withColumn("n_salts", F.coalesce("n_salts", F.lit(1)))
 
 
 def _salt_of(order: str = "frame_ts"):
-    return F.pmod(F.xxhash64(F.col(order)), F.lit(SALTS)).cast("int")
+    return F.pmod(F.xxhash64(F.col(order)), F.col("n_salts")).cast("int")
 
 
 def _repeat_per_salt(df: DataFrame) -> DataFrame:
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1)))).drop("n_salts")
 
 
 def shot_attempts(events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
@@ -81,18 +100,21 @@ def plays_fit_broadcast(df: DataFrame) -> bool:
 
 
 def event_moments(moments: DataFrame, attempts: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """Frames of each attempt's play, keeping only the ball and that shooter.
 
-    When the attempts are too many to broadcast, the join is salted and the
-    result carries the ``salt`` column, which the later steps use."""
+    When the attempts are too many to broadcast, the join is salted by play size
+    and the result carries the ``salt`` column, which the later steps use."""
     att, small = broadcast_if_small(attempts, max_broadcast_rows)
     frames = moments.select("game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc",
                             "radius", "game_clock", "shot_clock")
     keys = list(PLAY_KEYS)
     if not small:
-        frames = frames.withColumn(SALT, _salt_of())
-        att = _repeat_per_salt(attempts)
+        # Hot plays are few by construction (frames / rows_per_salt at most).
+        hot, _ = broadcast_if_small(hot_plays(moments, rows_per_salt), DEFAULT_BROADCAST_ROWS)
+        frames = _with_salt_counts(frames, hot).withColumn(SALT, _salt_of()).drop("n_salts")
+        att = _repeat_per_salt(_with_salt_counts(attempts, hot))
         keys.append(SALT)
     joined = frames.join(att, keys, "inner").filter(
         (F.col("player_id") == F.lit(BALL_ID)) | (F.col("player_id") == F.col("shooter_id")))
@@ -173,7 +195,8 @@ def with_anchor(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_
     if broadcast_anchors:
         anchors = F.broadcast(anchors)
     elif SALT in df.columns:
-        anchors = _repeat_per_salt(anchors)
+        # One anchor row per salt value that the group's rows carry.
+        anchors = anchors.join(df.select(*keys, SALT).distinct(), list(keys))
         on.append(SALT)
     return df.join(anchors, on, "inner").select(*df.columns, out)
 
