@@ -7,7 +7,6 @@ import struct
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tracksift.functions.fixed import fixed_point
 from tracksift.operators import bitmap, bitslice, nearest, pq, rowset, scoring
