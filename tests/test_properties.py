@@ -286,3 +286,20 @@ def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
             tuple(r) for r in plain.select(cols).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_a_retried_stream_batch_leaves_the_report_unchanged(spark, scratch):
+    from tracksift.sources.tracking import read_minutes_played
+    from tracksift.streaming import live as L
+    d = sf_dir("0.001")
+    minutes = read_minutes_played(spark, f"{d}/minutes_played.parquet")
+    rows = L.tagged_rows(spark.read.parquet(f"{d}/moments.parquet"), None)
+    half = F.pmod(F.xxhash64("m.event_id", "m.frame_ts"), F.lit(2))
+    first, second = rows.filter(half == 0), rows.filter(half == 1)
+    state = f"{scratch}/state"
+    L.apply_batch(first, 0, state, False, L.game_metres, L.PLAYER_GAME)
+    L.apply_batch(second, 1, state, False, L.game_metres, L.PLAYER_GAME)
+    L.apply_batch(second, 1, state, False, L.game_metres, L.PLAYER_GAME)
+    got = {tuple(r) for r in L.distance_report(spark, state, minutes).collect()}
+    expected = {tuple(r) for r in K.distance_per_quarter(read_moments(spark, f"{d}/moments.parquet"), minutes).collect()}
+    assert got == expected and len(got) > 0

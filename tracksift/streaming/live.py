@@ -111,7 +111,7 @@ def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[st
         us.unpersist()
 
 
-def _tagged(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
+def tagged_rows(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
     """One stream of both inputs: (kind, m struct, p struct)."""
     m_struct = F.struct(*[F.col(n).cast(t).alias(n) for n, t in MOMENT_COLUMNS],
                         F.col("_metadata.file_path").alias("src_file"),
@@ -127,6 +127,28 @@ def _tagged(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
     return out
 
 
+def apply_batch(batch: DataFrame, epoch: int, state: str, with_plays: bool,
+                per_unit: Callable[[DataFrame, DataFrame], DataFrame], unit: tuple[str, ...]) -> None:
+    """Apply one micro-batch of the tagged stream (see ``tagged_rows``) to the state
+    under ``state``.  Running it again with the same batch and epoch, as happens
+    when a batch is retried after a failure, leaves the reports unchanged."""
+    spark = batch.sparkSession
+    rows = batch.persist()
+    try:
+        m = rows.filter(F.col("kind") == "m").select("m.*")
+        p = rows.filter(F.col("kind") == "p").select("p.*")
+        ingest.write_epoch(m, _path(state, MOMENTS), epoch)
+        if with_plays:
+            ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
+        touched = m.select(*unit)
+        if with_plays and all(k in p.columns for k in unit):
+            touched = touched.unionByName(p.select(*unit))
+        touched = touched.dropna().distinct()
+        _recompute(spark, state, touched, unit, epoch, per_unit)
+    finally:
+        rows.unpersist()
+
+
 def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: str,
           per_unit: Callable[[DataFrame, DataFrame], DataFrame], unit: tuple[str, ...],
           available_now: bool = True):
@@ -135,23 +157,9 @@ def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: s
     frames and plays it is given."""
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.persist()
-        try:
-            m = rows.filter(F.col("kind") == "m").select("m.*")
-            p = rows.filter(F.col("kind") == "p").select("p.*")
-            ingest.write_epoch(m, _path(state, MOMENTS), epoch)
-            if plays is not None:
-                ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
-            touched = m.select(*unit)
-            if plays is not None and all(k in p.columns for k in unit):
-                touched = touched.unionByName(p.select(*unit))
-            touched = touched.dropna().distinct()
-            _recompute(spark, state, touched, unit, epoch, per_unit)
-        finally:
-            rows.unpersist()
-
-    writer = _tagged(moments, plays).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+        apply_batch(batch, epoch, state, plays is not None, per_unit, unit)
+
+    writer = tagged_rows(moments, plays).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
