@@ -8,8 +8,10 @@ stepping, never across plays.
 Partitioning: every operator here needs its rows clustered by a superset of
 (game_id, player_id).  ``cluster_by_player_game`` hash-partitions once on that
 pair, and the track windows, the duplicate-frame aggregate and the per-game sums
-all reuse that one exchange.  A (game, player) pair holds at most one game of one
-player's frames, so no partition is hot even when one player dominates the data.
+all reuse that one exchange.  A (game, player) pair holds one player's frames of
+one game, which the length of a game bounds however much data there is; within
+it the unit of ordered work is one track, whose rows one task processes (the
+window buffers spill to disk rather than fail).
 """
 
 from __future__ import annotations
