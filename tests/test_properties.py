@@ -303,3 +303,15 @@ def test_a_retried_stream_batch_leaves_the_report_unchanged(spark, scratch):
     got = {tuple(r) for r in L.distance_report(spark, state, minutes).collect()}
     expected = {tuple(r) for r in K.distance_per_quarter(read_moments(spark, f"{d}/moments.parquet"), minutes).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_hot_plays_are_few_and_sized_by_frames(spark):
+    from tracksift.operators import shots as S
+    d = sf_dir("0.01")
+    moments = read_moments(spark, f"{d}/moments.parquet")
+    frames = {(r[0], r[1]): r[2] for r in moments.groupBy("game_id", "event_id").count().collect()}
+    total = sum(frames.values())
+    for budget in (50, 1000, 10 ** 9):
+        hot = {(r[0], r[1]): r[2] for r in S.hot_plays(moments, rows_per_salt=budget).collect()}
+        assert len(hot) <= total // budget
+        assert hot == {k: -(-n // budget) for k, n in frames.items() if n > budget}
