@@ -91,6 +91,9 @@ def test_kinematics_share_one_exchange(spark):
     d = sf_dir("0.01")
     plan = _plan(trajectory.acceleration_job(spark, d))
     assert plan.count("Exchange") == 1
+    # Metres and peaks per player-game come from one scan and one exchange.
+    plan = _plan(trajectory.player_game_kinematics_job(spark, d))
+    assert plan.count("Exchange") == 1 and plan.count("moments.parquet") == 1
 
 
 def test_csv_scan_matches_names_and_rejects_missing(spark, scratch):
