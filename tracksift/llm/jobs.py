@@ -8,13 +8,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracksift.llm.columns import with_fields
 from tracksift.llm.decontaminate import FOUND as CONTAMINATION
 from tracksift.llm.decontaminate import contamination
-from tracksift.llm.columns import with_fields
 from tracksift.llm.packing import pack
+from tracksift.llm.quality_rules import fit_rules, quality_report
+from tracksift.llm.repeats import remove_repeats
 from tracksift.llm.secret_scan import secret_spans
 from tracksift.llm.token_counts import FOUND as COUNTS
 from tracksift.llm.token_counts import token_count
+from tracksift.llm.toxicity import toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +63,26 @@ def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' pieces in training sequences of at most 4096 tokens."""
     return pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document.  A quarter of the ids is held out of training."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    score = toxicity(docs, labels, ~held_out)
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", F.expr("int(score >= 0.3)"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    docs = table(spark, data_dir, "documents")
+    report = quality_report(docs, fit_rules(docs, table(spark, data_dir, "labels")))
+    return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes found elsewhere."""
+    cleaned = remove_repeats(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
