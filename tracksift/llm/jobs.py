@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracksift.llm.columns import with_fields
 from tracksift.llm.decontaminate import FOUND as CONTAMINATION
 from tracksift.llm.decontaminate import contamination
+from tracksift.llm.jaccard_join import near_duplicates
 from tracksift.llm.packing import pack
 from tracksift.llm.quality_rules import fit_rules, quality_report
 from tracksift.llm.repeats import remove_repeats
@@ -86,3 +87,8 @@ def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes found elsewhere."""
     cleaned = remove_repeats(table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"))

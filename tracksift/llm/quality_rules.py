@@ -167,15 +167,27 @@ def fit_rules(docs: DataFrame, labels: DataFrame, *, most_labelled: int = 12_000
 
 def verdict(rules: list[Rule]) -> Column:
     """False where the first rule that applies rejects the document, else true."""
-    out = F
-    for rule in rules:
+    if not rules:
+        return F.lit(True)
+    first, *others = rules
+    out = F.when(F.expr(first.sql()), False)
+    for rule in others:
         out = out.when(F.expr(rule.sql()), False)
-    return out.otherwise(True) if rules else F.lit(True)
+    return out.otherwise(True)
+
+
+def judged(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    return with_counts(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
 
 
 def quality_report(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Counts per document, ``base_failed`` (fewer than 50 words, or more than half of
     them in repeated three-word windows) and ``kept``.  One row per input row."""
-    counted = with_counts(docs)
-    failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return judged(docs.select("doc_id", "text"), rules)
+
+
+def drop_low_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``docs`` without the documents that ``quality_report`` doesn't keep."""
+    whole = docs.select(F.struct("*").alias("doc_id"), "text")
+    return judged(whole, rules).where("kept").select("doc_id.*")

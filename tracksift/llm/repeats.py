@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from tracksift.llm.columns import text_column
+from tracksift.llm.rolling import RollingHash
 from tracksift.llm.run_length_index import repeated_windows
 
 SEGMENT = StructType([
@@ -40,34 +41,13 @@ CLEANED = StructType([
 DISTINCT = "gram long, content binary, n long"
 MARKED = "gram long, content binary, spans array<struct<start:int,end:int>>"
 
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
-BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64)
-
 
 class GramHashes:
     """Smallest gram hash inside each string of ``width`` bytes."""
 
     def __init__(self, width: int, gram: int):
         self.width, self.gram = width, gram
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def _powers(self, n: int) -> None:
-        if len(self.up) < n:
-            for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
-                powers = np.full(max(n, 1 << 16), base, np.uint64)
-                powers[0] = 1
-                setattr(self, name, np.multiply.accumulate(powers))
-
-    def grams(self, data: np.ndarray) -> np.ndarray:
-        """Hash of each gram."""
-        n = len(data)
-        self._powers(n)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self.up[:n], out=sums[1:])
-        low = (sums[self.gram:] - sums[:-self.gram]) * self.down[:n - self.gram + 1]
-        low ^= low >> np.uint64(32)
-        low *= np.uint64(0xD6E8FEB86659FD93)
-        return low ^ low >> np.uint64(32)
+        self.hash = RollingHash()
 
     def smallest(self, low: np.ndarray) -> np.ndarray:
         reach, span = self.width - self.gram + 1, 1
@@ -82,7 +62,7 @@ class GramHashes:
         data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
         if len(data) < self.width:
             return []
-        grams = self.grams(data)
+        grams = self.hash.spans(data, slice(0, len(data) - self.gram + 1), slice(self.gram, None))
         low = self.smallest(grams)
         starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         sizes = np.diff(starts, append=len(low)) + self.width - 1
