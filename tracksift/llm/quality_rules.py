@@ -8,6 +8,7 @@ Spark's own functions compute.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,30 @@ MEASURES = {
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_marks", "n_capitals"]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` applied to ``value``, which is computed once however often and deep
+    inside other functions ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def repeated_words(words: Column) -> Column:
+    """Number of words inside three-word windows that occur at least twice."""
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
+        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+
+    def covered(ordered: Column) -> Column:
+        """Equal windows lie side by side in ``ordered``."""
+        beside = F.zip_with(ordered, F.slice(ordered, F.lit(2), F.size(ordered)), lambda a, b: F.when(
+            a["window"] == b["window"], F.array(*[x["at"] + k for x in (a, b) for k in range(3)])))
+        return F.size(F.array_distinct(F.flatten(F.filter(beside, lambda places: places.isNotNull()))))
+
+    def count(windows: Column) -> Column:
+        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("at")))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(F.sort_array(placed), covered))
+
+    return F.when(F.size(words) < 3, 0).otherwise(let(windows, count))
+
+
 def with_counts(docs: DataFrame) -> DataFrame:
     """``doc_id`` with counts over the whole text; NULL counts as empty.
 
@@ -45,32 +70,19 @@ def with_counts(docs: DataFrame) -> DataFrame:
         return F.length(F.translate("text", characters, ""))
 
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
-    split = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id",
-        without(SPACES).cast("long").alias("word_chars"),
-        (F.length("text") - without(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.length("text") - without("!?")).cast("long").alias("n_marks"),
-        (F.length("text") - without(CAPITALS)).cast("long").alias("n_capitals"),
-        lines.alias("lines"),
-        F.filter(F.split("text", SPACE), lambda word: word != "").alias("words"))
-    windows = F.when(F.size("words") >= 3, F.expr(
-        "transform(sequence(0, size(words) - 3), i -> xxhash64(words[i], words[i + 1], words[i + 2]))"))
-    hashed = split.select(
-        "doc_id", "word_chars", "n_symbols", "n_marks", "n_capitals",
-        F.size("words").cast("long").alias("n_words"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        windows.alias("windows"))
-    # Windows sorted by content lie beside their copies; most texts have none.
-    ordered = hashed.withColumn("sorted", F.when(
-        F.size(F.array_distinct("windows")) < F.size("windows"),
-        F.expr("sort_array(transform(windows, (w, i) -> struct(w, i)))")))
-    repeated = F.expr("""
-        size(array_distinct(flatten(transform(
-            filter(zip_with(sorted, slice(sorted, 2, size(sorted)), (a, b) -> struct(a.w = b.w as same, a.i as a, b.i as b)),
-                   pair -> pair.same),
-            pair -> array(pair.a, pair.a + 1, pair.a + 2, pair.b, pair.b + 1, pair.b + 2)))))""")
-    return ordered.withColumn("n_repeat_words", F.when(F.col("sorted").isNull(), 0).otherwise(repeated).cast("long")).select(
-        "doc_id", *COUNTS)
+    words = F.filter(F.split("text", SPACE), lambda word: word != "")
+    counts = {
+        "word_chars": without(SPACES),
+        "n_symbols": F.length("text") - without(SYMBOLS),
+        "n_marks": F.length("text") - without("!?"),
+        "n_capitals": F.length("text") - without(CAPITALS),
+        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "words": let(words, lambda x: F.struct(F.size(x).alias("n"), repeated_words(x).alias("repeated"))),
+    }
+    counted = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "doc_id", *[value.alias(name) for name, value in counts.items()])
+    counted = counted.withColumns({"n_words": F.col("words.n"), "n_repeat_words": F.col("words.repeated")})
+    return counted.select("doc_id", *[F.col(c).cast("long").alias(c) for c in COUNTS])
 
 
 @dataclass(frozen=True)
