@@ -33,7 +33,7 @@ IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Documents, and packed shingles by range of their hash.
 PACKED = "part int, doc_id long, version int, set long, size int, shingles binary, sets binary"
 #: Documents, and shingles that several sets hold.
-SHARED = "doc_id long, version int, set long, size int, shingle long, times long"
+SHARED = "doc_id long, version int, set long, size int, shingle long, times long, first long"
 LINKED = StructType([StructField("linked", BooleanType())])
 
 
@@ -65,21 +65,29 @@ class Bounds:
         self.percent = percent
 
     def prefix(self, size: int) -> int:
-        return size - -(-self.percent * size // 100) + max(size // 16, 1)
+        return size - -(-self.percent * size // 100) + max(size // 8, 1)
 
     # The same as SQL, on the column ``size``.
     def spare(self, size: str = "size") -> str:
-        return f"greatest(({size}) div 16, 1)"
+        return f"greatest(({size}) div 8, 1)"
 
     def dropped(self, size: str = "size") -> str:
         """How many of a document's most frequent shingles may be left out."""
-        return f"(({size}) * {self.percent**2} div 320000)"
+        return f"(({size}) * {self.percent**2} div 160000)"
 
     def needed(self) -> str:
         """Common shingles left with any partner, whose size differs by the threshold at most."""
         smaller, larger = f"(size * {self.percent} + 99) div 100", f"size * 100 div {self.percent}"
         return f"greatest({self.spare(smaller)} - {self.dropped(larger)}, 1)"
 
+    def needed_by_pair(self) -> str:
+        """The same for a partner of ``size_b`` shingles: the whole overlap, less what
+        may lie behind the prefix of one and what was left out."""
+        p = self.percent
+        behind = [f"({size} * {p} + 99) div 100 - {self.spare(size)}" for size in ("size", "size_b")]
+        overlap = f"({p} * (size + size_b) + {99 + p}) div {100 + p}"
+        return f"{overlap} - greatest({', '.join(behind)}) - greatest({self.dropped('size')}, {self.dropped('size_b')})"
+
 
 def pack_shingles(words: int, bounds: Bounds, parts: int):
     """Function from documents to PACKED rows: one per document, and per batch and
@@ -116,7 +124,7 @@ def pack_shingles(words: int, bounds: Bounds, parts: int):
 PACKED_TYPES = {"part": pa.int32(), "doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(),
                 "size": pa.int32(), "shingles": pa.binary(), "sets": pa.binary()}
 SHARED_TYPES = {"doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(), "size": pa.int32(),
-                "shingle": pa.int64(), "times": pa.int64()}
+                "shingle": pa.int64(), "times": pa.int64(), "first": pa.int64()}
 
 
 def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatch:
@@ -127,7 +135,7 @@ def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatc
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From PACKED rows sorted by part to SHARED rows: documents as they are, and each
-    shingle of at least two different sets with the number of these."""
+    shingle of at least two different sets with the number and the smallest of these."""
     def shared(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
         hashes = np.frombuffer(b"".join(h for h, _ in packed), np.int64)
         sets = np.frombuffer(b"".join(s for _, s in packed), np.int64)
@@ -135,15 +143,15 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes, sets = hashes[order], sets[order]
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1]))
         hashes, sets = hashes[new], sets[new]
-        _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        times = times[place]
+        _, start, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        times, first = times[place], sets[start][place]
         more = times > 1
-        return _rows(SHARED_TYPES, [None, None, sets[more], None, hashes[more], times[more]], int(more.sum()))
+        return _rows(SHARED_TYPES, [None, None, sets[more], None, hashes[more], times[more], first[more]], int(more.sum()))
 
     packed, last = [], None
     for batch in batches:
         known = batch.filter(pc.is_null(batch.column(5)))
-        yield _rows(SHARED_TYPES, [*known.columns[1:5], None, None], known.num_rows)
+        yield _rows(SHARED_TYPES, [*known.columns[1:5], None, None, None], known.num_rows)
         for part, hashes, sets in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
             if part != last and packed:
                 yield shared(packed)
@@ -201,38 +209,46 @@ def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     # Documents with enough shared shingles, and those shingles but for the most frequent.
     shared = table.where("shingle IS NOT NULL").groupBy("set").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle")), asc=False).alias("shared")).join(sets, "set")
+        F.sort_array(F.collect_list(F.struct("times", "shingle", "first")), asc=False).alias("shared")).join(sets, "set")
     shared = shared.where(f"size(shared) >= {bounds.spare(f'(size * {percent} + 99) div 100')}")
     kept = F.expr(f"slice(shared, {bounds.dropped()} + 1, size(shared))")
-    rare = cut_lineage(shared.select("set", "size", F.explode(kept).alias("s")).select("set", "size", "s.shingle"))
-
-    open_sets, _ = broadcast_if_small(rare.select("set").distinct().join(sets, "set").select("set", "doc"))
-    texts = texts.select(F.struct("doc_id", "version").alias("doc"), "text").join(open_sets, "doc")
-    texts = cut_lineage(texts.select("set", "text").dropDuplicates(["set"]))
+    rare = cut_lineage(shared.select("set", "size", F.explode(kept).alias("s")).select(
+        "set", "size", "s.shingle", "s.first"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        first = texts.toDF("a", "text_a")
-        second = texts.toDF("b", "text_b")
-        both = pairs.join(first, "a").join(second, "b")
-        return cut_lineage(both.where(similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b"))
-
-    met_first = rare.groupBy("shingle").agg(F.min("set").alias("b"))
-    nearest = rare.join(met_first, "shingle").where("set <> b").groupBy(F.col("set").alias("a"), "b").count()
-    links = linked(nearest.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-
-    grouped = rare.join(components(links).withColumnRenamed("node", "set"), "set", "left").select(
-        "set", "size", "shingle", F.coalesce("component", "set").alias("group"))
-    grouped = cut_lineage(grouped)
-    unions = grouped.select("shingle", F.col("group").alias("other")).distinct()
-    spread = unions.groupBy("shingle").count().where("count > 1").select("shingle")
-    query = grouped.join(spread, "shingle")
-    needed = F.expr(bounds.needed())
-    reached = query.join(unions, "shingle").where("group <> other").groupBy("set", "size", "other").count().where(
-        F.col("count") >= needed).select("set", "other")
-    members = grouped.select("shingle", F.col("group").alias("other"), F.col("set").alias("b"))
-    pairs = query.join(reached, "set").join(members, ["shingle", "other"]).groupBy(
-        F.col("set").alias("a"), "b", "size").count().where(F.col("count") >= needed)
-    links = links.union(linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+        """Those of the pairs (a, b) whose texts are similar."""
+        pairs = cut_lineage(pairs.select("a", "b").distinct())
+        named = pairs.join(sets.select(F.col("set").alias("a"), "doc"), "a")
+        first, _ = broadcast_if_small(named)
+        second, _ = broadcast_if_small(pairs.select("b").distinct().join(sets.select(F.col("set").alias("b"), "doc"), "b"))
+        keyed = texts.select(F.struct("doc_id", "version").alias("doc"), "text")
+        both = keyed.join(first, "doc").select("a", "b", F.col("text").alias("text_a")).join(
+            keyed.join(second, "doc").select("b", F.col("text").alias("text_b")), "b")
+        return cut_lineage(both.where(similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b").distinct())
+
+    def with_groups(rows: DataFrame, links: DataFrame, column: str, name: str) -> DataFrame:
+        """The group of each set in ``column``; a set without links is its own."""
+        groups, _ = broadcast_if_small(components(links).toDF(column, name))
+        return rows.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
+
+    enough = f"count >= {bounds.needed()}"
+    nearest = rare.where("set <> first").groupBy(F.col("set").alias("a"), F.col("first").alias("b"), "size").count()
+    links = linked(nearest.where(enough).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+
+    matrix = with_groups(rare, links, "set", "group")
+    unions = matrix.select("shingle", F.col("group").alias("other")).distinct()
+    reached = matrix.join(unions, "shingle").where("group < other").groupBy("set", "size", "other").count()
+    reached, _ = broadcast_if_small(cut_lineage(reached.where(enough).select("set", "other")))
+    members = matrix.select("shingle", F.col("group").alias("other"), F.col("set").alias("b"),
+                            F.col("size").alias("size_b"))
+    met = matrix.join(reached, "set").join(members, ["shingle", "other"]).groupBy(
+        F.col("set").alias("a"), "b", "size", "size_b", "other").count()
+    met = cut_lineage(met.where(f"count >= {bounds.needed_by_pair()}"))
+    # One member of each reached group first; the others only where that didn't join them.
+    best = met.groupBy("a", "other").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    links = links.union(linked(best))
+    apart = with_groups(with_groups(met, links, "a", "group_a"), links, "b", "group_b").where("group_a <> group_b")
+    links = links.union(linked(apart.join(best, ["a", "b"], "left_anti")))
 
     group = components(links).withColumnRenamed("node", "set")
     by_set = sets.join(group, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("component"))
