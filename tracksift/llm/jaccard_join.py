@@ -4,7 +4,7 @@ word shingles, found with a token-group matrix.
 1.  Two linked documents must share several of their smallest shingle hashes.  Every
     document sends these hashes, packed by hash range, to where they are counted;
     documents that share too few of them with any other are done.
-2.  Each remaining document is compared with the one it most often meets first.
+2.  Each remaining document is compared with the few that lead most of its shingles.
     That joins near-copies into groups without comparing them with each other.
 3.  A matrix of shingles by groups (each group's union) bounds how much a document
     can share with another group.  Only groups that reach the bound are opened, and
@@ -33,7 +33,8 @@ IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Documents, and packed shingles by range of their hash.
 PACKED = "part int, doc_id long, version int, set long, size int, shingles binary, sets binary"
 #: Documents, and shingles that several sets hold.
-SHARED = "doc_id long, version int, set long, size int, shingle long, times long, first long"
+SHARED = "doc_id long, version int, set long, size int, shingle long, times long, leaders array<long>"
+LEADERS = 6
 LINKED = StructType([StructField("linked", BooleanType())])
 
 
@@ -58,35 +59,40 @@ class Shingles:
 
 class Bounds:
     """What documents of a given number of shingles must share, for the threshold
-    ``percent``.  A linked pair has at least ``spare(smaller size)`` common shingles
-    among the first ``prefix(size)`` of each."""
+    ``percent``.  Only each document's first shingles are looked at, in the order of
+    their hashes: a linked pair has at least ``spare(smaller size)`` in common there.
+    All but ``prefix`` is SQL on numbers of shingles."""
 
     def __init__(self, percent: int):
         self.percent = percent
 
     def prefix(self, size: int) -> int:
-        return size - -(-self.percent * size // 100) + max(size // 8, 1)
+        return size - -(-self.percent * size // 100) + max(size // 4, 1)
 
-    # The same as SQL, on the column ``size``.
-    def spare(self, size: str = "size") -> str:
-        return f"greatest(({size}) div 8, 1)"
+    def smallest_partner(self, size: str) -> str:
+        return f"(({size}) * {self.percent} + 99) div 100"
 
-    def dropped(self, size: str = "size") -> str:
-        """How many of a document's most frequent shingles may be left out."""
-        return f"(({size}) * {self.percent**2} div 160000)"
+    def spare(self, size: str) -> str:
+        return f"greatest(({size}) div 4, 1)"
 
-    def needed(self) -> str:
-        """Common shingles left with any partner, whose size differs by the threshold at most."""
-        smaller, larger = f"(size * {self.percent} + 99) div 100", f"size * 100 div {self.percent}"
-        return f"greatest({self.spare(smaller)} - {self.dropped(larger)}, 1)"
+    def dropped(self, size: str) -> str:
+        """How many of a document's most frequent shingles may be left out, with one
+        common shingle left for any partner."""
+        return f"({self.spare(self.smallest_partner(size))} - 1)"
 
-    def needed_by_pair(self) -> str:
-        """The same for a partner of ``size_b`` shingles: the whole overlap, less what
-        may lie behind the prefix of one and what was left out."""
+    def needed(self, size: str, partner: str) -> str:
+        """Common shingles that a linked pair has left: its whole overlap, less what may
+        lie behind the first shingles of one and what was left out."""
         p = self.percent
-        behind = [f"({size} * {p} + 99) div 100 - {self.spare(size)}" for size in ("size", "size_b")]
-        overlap = f"({p} * (size + size_b) + {99 + p}) div {100 + p}"
-        return f"{overlap} - greatest({', '.join(behind)}) - greatest({self.dropped('size')}, {self.dropped('size_b')})"
+        behind = ", ".join(f"{self.smallest_partner(n)} - {self.spare(n)}" for n in (size, partner))
+        overlap = f"({p} * ({size} + {partner}) + {99 + p}) div {100 + p}"
+        return f"{overlap} - greatest({behind}) - greatest({self.dropped(size)}, {self.dropped(partner)})"
+
+    def needed_by_any(self) -> str:
+        """The same with a partner of any size, which is lowest at either end of the
+        possible sizes but for rounding."""
+        ends = self.smallest_partner("size"), f"(size * 100 div {self.percent})"
+        return f"greatest(least({', '.join(self.needed('size', end) for end in ends)}) - 3, 1)"
 
 
 def pack_shingles(words: int, bounds: Bounds, parts: int):
@@ -124,7 +130,7 @@ def pack_shingles(words: int, bounds: Bounds, parts: int):
 PACKED_TYPES = {"part": pa.int32(), "doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(),
                 "size": pa.int32(), "shingles": pa.binary(), "sets": pa.binary()}
 SHARED_TYPES = {"doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(), "size": pa.int32(),
-                "shingle": pa.int64(), "times": pa.int64(), "first": pa.int64()}
+                "shingle": pa.int64(), "times": pa.int64(), "leaders": pa.list_(pa.int64())}
 
 
 def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatch:
@@ -135,7 +141,8 @@ def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatc
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From PACKED rows sorted by part to SHARED rows: documents as they are, and each
-    shingle of at least two different sets with the number and the smallest of these."""
+    shingle of at least two different sets with the number of these and its leaders: the smallest of them in several random orders,
+    so that near-copies mostly have the same ones."""
     def shared(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
         hashes = np.frombuffer(b"".join(h for h, _ in packed), np.int64)
         sets = np.frombuffer(b"".join(s for _, s in packed), np.int64)
@@ -143,10 +150,16 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         hashes, sets = hashes[order], sets[order]
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1]))
         hashes, sets = hashes[new], sets[new]
-        _, start, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        times, first = times[place], sets[start][place]
-        more = times > 1
-        return _rows(SHARED_TYPES, [None, None, sets[more], None, hashes[more], times[more], first[more]], int(more.sum()))
+        _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        times = times[place]
+        hashes, sets, times = (x[times > 1] for x in (hashes, sets, times))
+        leaders = np.zeros((len(hashes), LEADERS), np.int64)
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        for k in range(LEADERS):
+            order = np.lexsort((mixed(sets.view(np.uint64) + np.uint64(k)), hashes))
+            leaders[:, k] = np.repeat(sets[order][starts], times[starts])
+        leaders = pa.ListArray.from_arrays(np.arange(0, leaders.size + 1, LEADERS, dtype=np.int32), leaders.ravel())
+        return _rows(SHARED_TYPES, [None, None, sets, None, hashes, times, leaders], len(hashes))
 
     packed, last = [], None
     for batch in batches:
@@ -209,11 +222,11 @@ def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     # Documents with enough shared shingles, and those shingles but for the most frequent.
     shared = table.where("shingle IS NOT NULL").groupBy("set").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle", "first")), asc=False).alias("shared")).join(sets, "set")
-    shared = shared.where(f"size(shared) >= {bounds.spare(f'(size * {percent} + 99) div 100')}")
-    kept = F.expr(f"slice(shared, {bounds.dropped()} + 1, size(shared))")
+        F.sort_array(F.collect_list(F.struct("times", "shingle", "leaders")), asc=False).alias("shared")).join(sets, "set")
+    shared = shared.where(f"size(shared) >= {bounds.spare(bounds.smallest_partner('size'))}")
+    kept = F.expr(f"slice(shared, {bounds.dropped('size')} + 1, size(shared))")
     rare = cut_lineage(shared.select("set", "size", F.explode(kept).alias("s")).select(
-        "set", "size", "s.shingle", "s.first"))
+        "set", "size", "s.shingle", "s.leaders"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose texts are similar."""
@@ -231,9 +244,10 @@ def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         groups, _ = broadcast_if_small(components(links).toDF(column, name))
         return rows.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
 
-    enough = f"count >= {bounds.needed()}"
-    nearest = rare.where("set <> first").groupBy(F.col("set").alias("a"), F.col("first").alias("b"), "size").count()
-    links = linked(nearest.where(enough).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+    enough = f"count >= {bounds.needed_by_any()}"
+    nearest = rare.select(F.col("set").alias("a"), "size", F.posexplode("leaders").alias("k", "b")).where("a <> b")
+    nearest = nearest.groupBy("a", "b", "size", "k").count().where(enough)
+    links = linked(nearest.groupBy("a", "k").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
 
     matrix = with_groups(rare, links, "set", "group")
     unions = matrix.select("shingle", F.col("group").alias("other")).distinct()
@@ -243,7 +257,7 @@ def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
                             F.col("size").alias("size_b"))
     met = matrix.join(reached, "set").join(members, ["shingle", "other"]).groupBy(
         F.col("set").alias("a"), "b", "size", "size_b", "other").count()
-    met = cut_lineage(met.where(f"count >= {bounds.needed_by_pair()}"))
+    met = cut_lineage(met.where(f"count >= {bounds.needed('size', 'size_b')}"))
     # One member of each reached group first; the others only where that didn't join them.
     best = met.groupBy("a", "other").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = links.union(linked(best))
