@@ -219,12 +219,35 @@ def test_fold_and_bin_are_inclusive(spark):
     assert tuple(rows[1]) == (46.5, -0.5, 47.0, -1.0)
 
 
-def test_many_models_are_scored_in_groups(spark):
+def test_many_models_are_scored_in_one_pass(spark):
     models = [scoring.LinearModel(i, (float(i), 1.0, -1.0), float(-i)) for i in range(7)]
-    assert [len(g) for g in scoring.model_groups(models, max_terms=6)] == [2, 2, 2, 1]
-    assert [len(g) for g in scoring.model_groups(models, max_terms=2)] == [1] * 7
     df = spark.createDataFrame([(0, [1.0, 2.0, 3.0]), (1, [1.0, 2.0]), (2, None)], "row_id long, features array<float>")
-    got = {(r[0], r[1]): r[2] for r in scoring.score_all(df, models, max_terms=6).collect()}
+    got = {(r[0], r[1]): r[2] for r in scoring.score_all(df, models).collect()}
     assert len(got) == 21
     assert all(got[(0, i)] == float(i) + 2.0 - 3.0 - float(i) for i in range(7))
     assert all(got[(1, i)] is None and got[(2, i)] is None for i in range(7))
+
+
+def test_fixed_point_keeps_every_digit(spark):
+    from pyspark.errors import PySparkException
+
+    from tracksift.functions.fixed import fixed_point
+
+    cells = {"0.1299999999": 12, "12.999999999": 1299, "-0.1299999999": -12, "n/a": None, " 7.5 ": 750,
+             "90000000000000000.99": 9000000000000000099}
+    rows = spark.createDataFrame([(k,) for k in cells], "cell string").select("cell", fixed_point("cell", 100).alias("v"))
+    assert {r.cell: r.v for r in rows.collect()} == cells
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("100000000000000000.00",)], "cell string").select(fixed_point("cell", 100)).collect()
+
+
+@pytest.mark.parametrize("width", [0, 8, 130, 784, 3000])
+def test_linear_score_of_any_width(spark, width):
+    from tracksift.operators.scoring import LinearModel, linear_score
+
+    coef, features = [0.1 * (i % 7) - 0.2 for i in range(width)], [float(i % 5) for i in range(width)]
+    total = 0.0
+    for c, x in zip(coef, features):
+        total += x * c
+    row = spark.createDataFrame([(features,)], "f array<float>").select(linear_score("f", LinearModel(1, tuple(coef), 0.5)))
+    assert row.first()[0] == total + 0.5

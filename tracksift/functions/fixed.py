@@ -14,12 +14,15 @@ PARSE_TYPE = "decimal(38,18)"
 def fixed_point(col: Column | str, scale: int) -> Column:
     """Trim, parse as a decimal and multiply by ``scale`` in exact decimal
     arithmetic, truncating toward zero to a bigint ('0.29' x 100 gives 29, where
-    binary floating point would give 28).  NULL, unparsable text or a value out
-    of bigint range gives NULL."""
+    binary floating point would give 28).  NULL or unparsable text gives NULL; a
+    number that doesn't fit a bigint is an error."""
     c = F.col(col) if isinstance(col, str) else col
     parsed = F.trim(c.cast("string")).try_cast(PARSE_TYPE)
-    scaled = parsed * F.lit(int(scale)).cast("decimal(19,0)")
-    return scaled.try_cast("bigint")
+    factor = F.lit(int(scale)).cast(f"decimal({len(str(int(scale)))},0)")
+    # Apart, both products keep all their digits.
+    fraction = parsed % F.lit(1).cast("decimal(1,0)")
+    whole = (parsed - fraction).cast("decimal(20,0)")
+    return (whole * factor).cast("bigint") + (fraction * factor).cast("bigint")
 
 
 def scale_constant(value, scale: int) -> int:

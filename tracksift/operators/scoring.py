@@ -16,10 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of (model x coefficient) terms inlined into one projection;
-# larger model sets are scored in groups to keep plans small.
-MAX_INLINE_TERMS = 20_000
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -42,16 +38,8 @@ def load_models(models: DataFrame, model_ids: list[int] | None = None) -> list[L
 
 def linear_score(features: Column | str, model: LinearModel) -> Column:
     """intercept + sum_j features[j] * coef[j] in double; NULL for invalid rows."""
-    f = F.col(features) if isinstance(features, str) else features
-    total: Column | None = None
-    for j, c in enumerate(model.coef):
-        term = F.get(f, j).cast("double") * F.lit(float(c))
-        total = term if total is None else total + term
-    if total is None:
-        total = F.lit(0.0)
-    score = total + F.lit(float(model.intercept))
-    valid = f.isNotNull() & (F.size(f) == F.lit(model.width))
-    return F.when(valid, score)
+    coef = F.lit(list(model.coef)) if model.coef else F.array().cast("array<double>")
+    return folded_score(features, coef, F.lit(float(model.intercept)))
 
 
 def folded_score(features: Column | str, coef: Column | str, intercept: Column | str) -> Column:
@@ -76,38 +64,15 @@ def logistic_score(features: Column | str, model: LinearModel) -> Column:
 
 
 def score_all(df: DataFrame, models: list[LinearModel], key: str = "row_id",
-              features: str = "features", keep: list[str] | None = None,
-              max_terms: int = MAX_INLINE_TERMS) -> DataFrame:
-    """One row per (input row, model) with ``prediction``.  The models' scores
-    are projected side by side and then unpivoted, so the input is never joined;
-    it is scanned once per group of at most ``max_terms`` inlined coefficients
-    (once for any ordinary model set)."""
+              features: str = "features", keep: list[str] | None = None) -> DataFrame:
+    """One row per (input row, model) with ``prediction``, in one scan: every row is
+    scored by all models side by side and then unpivoted."""
     keep = keep or []
     if not models:
         raise ValueError("no models to score")
-    out = None
-    for group in model_groups(models, max_terms):
-        preds = [F.struct(F.lit(m.model_id).cast("long").alias("model_id"),
-                          linear_score(features, m).alias("prediction")) for m in group]
-        part = df.select(key, *keep, F.explode(F.array(*preds)).alias("p")).select(
-            key, *keep, F.col("p.model_id").alias("model_id"), F.col("p.prediction").alias("prediction"))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def model_groups(models: list[LinearModel], max_terms: int = MAX_INLINE_TERMS) -> list[list[LinearModel]]:
-    """Consecutive groups of models with at most ``max_terms`` coefficients each
-    (a wider model forms a group of its own); each group is one pass over the rows."""
-    groups: list[list[LinearModel]] = []
-    terms = 0
-    for m in models:
-        if groups and terms + m.width <= max_terms:
-            groups[-1].append(m)
-            terms += m.width
-        else:
-            groups.append([m])
-            terms = m.width
-    return groups
+    preds = [F.struct(F.lit(m.model_id).cast("long").alias("model_id"), linear_score(features, m).alias("prediction"))
+             for m in models]
+    return df.select(key, *keep, F.explode(F.array(*preds)).alias("p")).select(key, *keep, "p.model_id", "p.prediction")
 
 
 def score_report(scored: DataFrame, y: str = "y", group: list[str] | None = None) -> DataFrame:
