@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,14 +32,15 @@ PIECES = ArrayType(StructType([
     StructField("ids_crc32", LongType()),
 ]))
 FOUND = StructType([StructField("pieces", PIECES), StructField("doc_tokens", LongType())])
-BREAK = re.compile(r"[ \n\t\r]+")
+# White space, and the place between a letter and a full stop or comma.
+BREAK = re.compile(r"[ \n\t\r]+|(?<=[A-Za-z])(?=[.,])")
 
 
 class WordIds(dict):
     """Token ids of words as little-endian bytes, encoded on first use.  Beyond
     ``limit`` words the older half is forgotten."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
@@ -51,6 +53,12 @@ class WordIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """One table per Python worker, which later tasks go on using."""
+    return WordIds(Tokenizer.from_str(definition))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> Column:
     """Struct column of ``docs.text``: the document's token ids, ended by ``end_id``,
     as pieces of at most ``capacity`` ids (all but the last are full), with
@@ -59,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     last = np.array([end_id], "<u4").tobytes()
 
     def start():
-        ids_of = WordIds(Tokenizer.from_str(definition.value)).__getitem__
+        ids_of = word_ids(definition.value).__getitem__
 
         def one(text: str | None) -> tuple:
             ids = b"".join(map(ids_of, BREAK.split(text or ""))) + last
