@@ -32,8 +32,8 @@ PIECES = ArrayType(StructType([
     StructField("ids_crc32", LongType()),
 ]))
 FOUND = StructType([StructField("pieces", PIECES), StructField("doc_tokens", LongType())])
-# White space, and the place between a letter and a full stop or comma.
-BREAK = re.compile(r"[ \n\t\r]+|(?<=[A-Za-z])(?=[.,])")
+# White space, and the place between a letter or digit and a full stop or comma.
+BREAK = re.compile(r"[ \n\t\r]+|(?<=[^\W_])(?=[.,])")
 
 
 class WordIds(dict):
@@ -62,7 +62,8 @@ def word_ids(definition: str) -> WordIds:
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> Column:
     """Struct column of ``docs.text``: the document's token ids, ended by ``end_id``,
     as pieces of at most ``capacity`` ids (all but the last are full), with
-    ``doc_tokens``.  The tokenizer must drop white space and split words at it."""
+    ``doc_tokens``.  The tokenizer must lower case, drop white space and
+    split words at it."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
     last = np.array([end_id], "<u4").tobytes()
 
@@ -70,7 +71,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         ids_of = word_ids(definition.value).__getitem__
 
         def one(text: str | None) -> tuple:
-            ids = b"".join(map(ids_of, BREAK.split(text or ""))) + last
+            text = text or ""
+            if "<|" not in text and "\u03a3" not in text:  # special tokens; a last sigma has a form of its own
+                text = text.lower()
+            ids = b"".join(map(ids_of, BREAK.split(text))) + last
             step = 4 * capacity
             cut = [(i // 4, len(p) // 4, zlib.crc32(p)) for i in range(0, len(ids), step) for p in [ids[i:i + step]]]
             return cut, len(ids) // 4
