@@ -4,13 +4,16 @@ word shingles, found with a token-group matrix.
 1.  Two linked documents must share several of their smallest shingle hashes.  Every
     document sends these hashes, packed by hash range, to where they are counted;
     documents that share too few of them with any other are done.
-2.  Each remaining document is compared with the few that lead most of its shingles.
-    That joins near-copies into groups without comparing them with each other.
-3.  A matrix of shingles by groups (each group's union) bounds how much a document
+2.  For the rest, all shingles are counted.  What a document shares at all bounds the
+    size of its partners, which rules out most edited copies of a common text.
+3.  Each document is compared with the one that leads most of its shingles: the
+    holder with the most common shingles.  That joins near-copies into groups without
+    comparing them with each other.
+4.  A matrix of shingles by groups (each group's union) bounds how much a document
     can share with another group.  Only groups that reach the bound are opened, and
-    only members that reach it are compared.
+    only members that hold one of the document's rarest shingles there are compared.
 
-Everything but comparing texts works on hashes of 64 bits.
+All of this works on hashes of 64 bits.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tracksift.context import broadcast_if_small, cut_lineage, fresh_dir
 from tracksift.llm.columns import text_column
@@ -32,10 +35,9 @@ from tracksift.llm.rolling import RollingHash, mixed
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Documents, and packed shingles by range of their hash.
 PACKED = "part int, doc_id long, version int, set long, size int, shingles binary, sets binary"
-#: Documents, and shingles that several sets hold.
-SHARED = "doc_id long, version int, set long, size int, shingle long, times long, leaders array<long>"
-LEADERS = 6
-LINKED = StructType([StructField("linked", BooleanType())])
+#: Documents, and how many shingles of a hash range a set shares with others.
+COUNTED = "doc_id long, version int, set long, size int, shared long"
+SHINGLES = StructType([StructField("shingles", ArrayType(LongType()))])
 
 
 class Shingles:
@@ -58,41 +60,31 @@ class Shingles:
 
 
 class Bounds:
-    """What documents of a given number of shingles must share, for the threshold
-    ``percent``.  Only each document's first shingles are looked at, in the order of
-    their hashes: a linked pair has at least ``spare(smaller size)`` in common there.
-    All but ``prefix`` is SQL on numbers of shingles."""
+    """What linked documents must have in common for the threshold ``percent``.  All
+    but ``prefix`` is SQL on numbers of shingles."""
 
     def __init__(self, percent: int):
         self.percent = percent
 
     def prefix(self, size: int) -> int:
+        """How many of a document's first shingles are looked at, in the order of their
+        hashes: a linked pair has at least ``spare(smaller size)`` in common there."""
         return size - -(-self.percent * size // 100) + max(size // 4, 1)
 
-    def smallest_partner(self, size: str) -> str:
-        return f"(({size}) * {self.percent} + 99) div 100"
-
     def spare(self, size: str) -> str:
         return f"greatest(({size}) div 4, 1)"
 
-    def dropped(self, size: str) -> str:
-        """How many of a document's most frequent shingles may be left out, with one
-        common shingle left for any partner."""
-        return f"({self.spare(self.smallest_partner(size))} - 1)"
+    def smallest_partner(self, size: str) -> str:
+        """Also the least number of shingles shared with any partner."""
+        return f"(({size}) * {self.percent} + 99) div 100"
 
-    def needed(self, size: str, partner: str) -> str:
-        """Common shingles that a linked pair has left: its whole overlap, less what may
-        lie behind the first shingles of one and what was left out."""
-        p = self.percent
-        behind = ", ".join(f"{self.smallest_partner(n)} - {self.spare(n)}" for n in (size, partner))
-        overlap = f"({p} * ({size} + {partner}) + {99 + p}) div {100 + p}"
-        return f"{overlap} - greatest({behind}) - greatest({self.dropped(size)}, {self.dropped(partner)})"
+    def largest_partner(self, size: str, shared: str) -> str:
+        """For a document that shares no more than ``shared`` shingles."""
+        return f"({shared} * {100 + self.percent} div {self.percent} - {size})"
 
-    def needed_by_any(self) -> str:
-        """The same with a partner of any size, which is lowest at either end of the
-        possible sizes but for rounding."""
-        ends = self.smallest_partner("size"), f"(size * 100 div {self.percent})"
-        return f"greatest(least({', '.join(self.needed('size', end) for end in ends)}) - 3, 1)"
+    def overlap(self, size: str, partner: str) -> str:
+        """Shingles that a linked pair has in common."""
+        return f"({self.percent} * ({size} + {partner}) + {99 + self.percent}) div {100 + self.percent}"
 
 
 def pack_shingles(words: int, bounds: Bounds, parts: int):
@@ -129,8 +121,7 @@ def pack_shingles(words: int, bounds: Bounds, parts: int):
 
 PACKED_TYPES = {"part": pa.int32(), "doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(),
                 "size": pa.int32(), "shingles": pa.binary(), "sets": pa.binary()}
-SHARED_TYPES = {"doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(), "size": pa.int32(),
-                "shingle": pa.int64(), "times": pa.int64(), "leaders": pa.list_(pa.int64())}
+COUNTED_TYPES = {"doc_id": pa.int64(), "version": pa.int32(), "set": pa.int64(), "size": pa.int32(), "shared": pa.int64()}
 
 
 def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatch:
@@ -140,9 +131,8 @@ def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatc
 
 
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From PACKED rows sorted by part to SHARED rows: documents as they are, and each
-    shingle of at least two different sets with the number of these and its leaders: the smallest of them in several random orders,
-    so that near-copies mostly have the same ones."""
+    """From PACKED rows sorted by part to COUNTED rows: documents as they are, and for
+    each set the number of its shingles in the part that another set has too."""
     def shared(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
         hashes = np.frombuffer(b"".join(h for h, _ in packed), np.int64)
         sets = np.frombuffer(b"".join(s for _, s in packed), np.int64)
@@ -151,20 +141,13 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1]))
         hashes, sets = hashes[new], sets[new]
         _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        times = times[place]
-        hashes, sets, times = (x[times > 1] for x in (hashes, sets, times))
-        leaders = np.zeros((len(hashes), LEADERS), np.int64)
-        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
-        for k in range(LEADERS):
-            order = np.lexsort((mixed(sets.view(np.uint64) + np.uint64(k)), hashes))
-            leaders[:, k] = np.repeat(sets[order][starts], times[starts])
-        leaders = pa.ListArray.from_arrays(np.arange(0, leaders.size + 1, LEADERS, dtype=np.int32), leaders.ravel())
-        return _rows(SHARED_TYPES, [None, None, sets, None, hashes, times, leaders], len(hashes))
+        holders, counts = np.unique(sets[times[place] > 1], return_counts=True)
+        return _rows(COUNTED_TYPES, [None, None, holders, None, counts], len(holders))
 
     packed, last = [], None
     for batch in batches:
         known = batch.filter(pc.is_null(batch.column(5)))
-        yield _rows(SHARED_TYPES, [*known.columns[1:5], None, None, None], known.num_rows)
+        yield _rows(COUNTED_TYPES, [*known.columns[1:5], None], known.num_rows)
         for part, hashes, sets in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
             if part != last and packed:
                 yield shared(packed)
@@ -176,21 +159,20 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield shared(packed)
 
 
-def similar(a: Column, b: Column, words: int, percent: int) -> Column:
-    """Whether two texts are linked."""
+def all_shingles(text: Column, words: int) -> Column:
+    """The hashes of a text's shingles as an array."""
     def start():
         shingles = Shingles(words)
-        known: list = [None, None]  # pairs come sorted by the second text
+        return lambda text: (shingles.of(text).view(np.int64),)
 
-        def one(row: dict) -> tuple[bool]:
-            if row["b"] != known[0]:
-                known[:] = row["b"], shingles.of(row["b"])
-            x, y = shingles.of(row["a"]), known[1]
-            common = len(x) + len(y) - len(np.union1d(x, y))
-            return (common > 0 and 100 * common >= percent * (len(x) + len(y) - common),)
-        return one
+    return text_column(text, SHINGLES, start)["shingles"]
 
-    return text_column(F.struct(a.alias("a"), b.alias("b")), LINKED, start)["linked"]
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read again."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75) -> DataFrame:
@@ -206,6 +188,71 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75) -> Da
     return linked_groups(docs, words, percent).drop("version")
 
 
+def shingle_table(texts: DataFrame, likely: DataFrame, words: int, bounds: Bounds) -> DataFrame:
+    """The shingles that sets of ``likely`` share, without sets that share too few to
+    have a partner.  Next to ``set``, ``size`` and ``shingle`` are the number of the
+    shingle's holders (``times``), the number of the set's rows (``shared``), its
+    largest possible partner (``most``) and the row's place from the rarest (``place``)."""
+    wanted, _ = broadcast_if_small(likely)
+    found = texts.select(F.struct("doc_id", "version").alias("doc"), "text").join(wanted, "doc")
+    found = found.select("set", "size", all_shingles(F.col("text"), words).alias("shingles"))
+    rows = stored(found.groupBy("set", "size").agg(F.first("shingles").alias("shingles")), "shingles").select(
+        "set", "size", F.explode("shingles").alias("shingle"))
+    holders = rows.groupBy("shingle").agg(F.count("*").alias("times"), F.min("size").alias("least")).where("times > 1")
+    rows = stored(rows.join(holders, "shingle"), "shared")
+    most = bounds.largest_partner("size", "shared")
+    limits = rows.groupBy("set", "size").agg(F.count("*").alias("shared")).selectExpr("set", f"{most} AS most")
+    rows = rows.join(limits, "set").where("least <= most").drop("least", "most")
+    in_set = Window.partitionBy("set")
+    rows = rows.withColumn("shared", F.count("*").over(in_set)).where(f"shared >= {bounds.smallest_partner('size')}")
+    rows = rows.withColumn("place", F.row_number().over(in_set.orderBy("times", "shingle")))
+    return stored(rows.withColumn("most", F.expr(most)), "matrix")
+
+
+def linked(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) of sets that are similar."""
+    first = matrix.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "shingle")
+    second = matrix.select(F.col("set").alias("b"), F.col("size").alias("size_b"), "shingle")
+    common = pairs.join(first, "a").join(second, ["b", "shingle"]).groupBy("a", "b", "size_a", "size_b").count()
+    return cut_lineage(common.where(f"100 * count >= {percent} * (size_a + size_b - count)").select("a", "b"))
+
+
+def leading_links(matrix: DataFrame, percent: int) -> DataFrame:
+    """Links of sets with the set that leads most of their shingles."""
+    central = matrix.groupBy("set").agg(F.sum("times").alias("weight"))
+    leaders = matrix.join(central, "set").groupBy("shingle").agg(F.max(F.struct("weight", "set")).alias("leader"))
+    led = matrix.join(leaders, "shingle").select(F.col("set").alias("a"), F.col("leader.set").alias("b")).where("a <> b")
+    pairs = led.groupBy("a", "b").count().groupBy("a").agg(F.max(F.struct("count", "b")).alias("best"))
+    return linked(pairs.select("a", "best.b"), matrix, percent)
+
+
+def links_between_groups(matrix: DataFrame, links: DataFrame, bounds: Bounds) -> DataFrame:
+    """All other links between different groups of ``links``.  Members of the smaller
+    group are held against the larger one."""
+    groups, _ = broadcast_if_small(components(links).toDF("set", "group"))
+    members = matrix.select("set").distinct().join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    counted = members.join(members.groupBy("group").agg(F.count("*").alias("members")), "group")
+    matrix = stored(matrix.join(counted, "set"), "groups")
+    unions = stored(matrix.groupBy("shingle", F.col("group").alias("other"), F.col("members").alias("other_members")).agg(
+        F.min("size").alias("least"), F.max("most").alias("reach"), F.count("*").alias("held")), "unions")
+
+    fits = "least <= most AND reach >= size"
+    needed = bounds.smallest_partner("size")
+    # Of the shingles that a set shares, all but needed - 1 can't miss a partner.
+    rare = matrix.where(f"place <= shared - {needed} + 1").join(unions, "shingle")
+    asked = rare.where(f"(members, group) < (other_members, other) AND {fits}").select("set", "other").distinct()
+    met = asked.join(matrix.select("set", "size", "most", "shingle"), "set").join(unions, ["shingle", "other"]).where(fits)
+    pair = Window.partitionBy("set", "other")
+    met = met.withColumn("common", F.count("*").over(pair)).withColumn("lowest", F.min("least").over(pair))
+    needed = f"greatest({needed}, {bounds.overlap('size', 'lowest')})"
+    met = met.where(f"common >= {needed}").withColumn("place", F.row_number().over(pair.orderBy("held", "shingle")))
+    opened = met.where(f"place <= common - {needed} + 1").select(F.col("set").alias("a"), "size", "most", "shingle", "other")
+    held = matrix.select(F.col("group").alias("other"), "shingle", F.col("set").alias("b"),
+                         F.col("size").alias("least"), F.col("most").alias("reach"))
+    pairs = opened.join(held, ["other", "shingle"]).where(fits).select("a", "b").distinct()
+    return linked(pairs, matrix, bounds.percent)
+
+
 def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """As ``near_duplicates``, with the hash of the text as ``version``."""
     bounds = Bounds(percent)
@@ -213,56 +260,15 @@ def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     # The text's hash tells documents apart that share an id.
     texts = docs.select("doc_id", "text", F.hash("text").alias("version"))
     packed = texts.mapInArrow(pack_shingles(words, bounds, parts), PACKED)
-    path = fresh_dir(docs.sparkSession, "shingles")
-    packed.repartition("part").sortWithinPartitions("part").mapInArrow(count_shingles, SHARED).write.parquet(path)
-    table = docs.sparkSession.read.parquet(path)
-    known = table.where("shingle IS NULL").select("doc_id", "version", "set", "size")
+    table = stored(packed.repartition("part").sortWithinPartitions("part").mapInArrow(count_shingles, COUNTED), "counted")
+    known = table.where("shared IS NULL").select("doc_id", "version", "set", "size")
     sets = known.where("size > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.max(F.struct("doc_id", "version")).alias("doc"))
-
-    # Documents with enough shared shingles, and those shingles but for the most frequent.
-    shared = table.where("shingle IS NOT NULL").groupBy("set").agg(
-        F.sort_array(F.collect_list(F.struct("times", "shingle", "leaders")), asc=False).alias("shared")).join(sets, "set")
-    shared = shared.where(f"size(shared) >= {bounds.spare(bounds.smallest_partner('size'))}")
-    kept = F.expr(f"slice(shared, {bounds.dropped('size')} + 1, size(shared))")
-    rare = cut_lineage(shared.select("set", "size", F.explode(kept).alias("s")).select(
-        "set", "size", "s.shingle", "s.leaders"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) whose texts are similar."""
-        pairs = cut_lineage(pairs.select("a", "b").distinct())
-        named = pairs.join(sets.select(F.col("set").alias("a"), "doc"), "a")
-        first, _ = broadcast_if_small(named)
-        second, _ = broadcast_if_small(pairs.select("b").distinct().join(sets.select(F.col("set").alias("b"), "doc"), "b"))
-        keyed = texts.select(F.struct("doc_id", "version").alias("doc"), "text")
-        both = keyed.join(first, "doc").select("a", "b", F.col("text").alias("text_a")).join(
-            keyed.join(second, "doc").select("b", F.col("text").alias("text_b")), "b")
-        return cut_lineage(both.where(similar(F.col("text_a"), F.col("text_b"), words, percent)).select("a", "b").distinct())
-
-    def with_groups(rows: DataFrame, links: DataFrame, column: str, name: str) -> DataFrame:
-        """The group of each set in ``column``; a set without links is its own."""
-        groups, _ = broadcast_if_small(components(links).toDF(column, name))
-        return rows.join(groups, column, "left").withColumn(name, F.coalesce(name, column))
-
-    enough = f"count >= {bounds.needed_by_any()}"
-    nearest = rare.select(F.col("set").alias("a"), "size", F.posexplode("leaders").alias("k", "b")).where("a <> b")
-    nearest = nearest.groupBy("a", "b", "size", "k").count().where(enough)
-    links = linked(nearest.groupBy("a", "k").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-
-    matrix = with_groups(rare, links, "set", "group")
-    unions = matrix.select("shingle", F.col("group").alias("other")).distinct()
-    reached = matrix.join(unions, "shingle").where("group < other").groupBy("set", "size", "other").count()
-    reached, _ = broadcast_if_small(cut_lineage(reached.where(enough).select("set", "other")))
-    members = matrix.select("shingle", F.col("group").alias("other"), F.col("set").alias("b"),
-                            F.col("size").alias("size_b"))
-    met = matrix.join(reached, "set").join(members, ["shingle", "other"]).groupBy(
-        F.col("set").alias("a"), "b", "size", "size_b", "other").count()
-    met = cut_lineage(met.where(f"count >= {bounds.needed('size', 'size_b')}"))
-    # One member of each reached group first; the others only where that didn't join them.
-    best = met.groupBy("a", "other").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = links.union(linked(best))
-    apart = with_groups(with_groups(met, links, "a", "group_a"), links, "b", "group_b").where("group_a <> group_b")
-    links = links.union(linked(apart.join(best, ["a", "b"], "left_anti")))
+    likely = table.where("shared IS NOT NULL").groupBy("set").agg(F.sum("shared").alias("shared")).join(sets, "set")
+    likely = likely.where(f"shared >= {bounds.spare(bounds.smallest_partner('size'))}").select("set", "size", "doc")
+    matrix = shingle_table(texts, likely, words, bounds)
+    links = leading_links(matrix, percent)
+    links = links.union(links_between_groups(matrix, links, bounds))
 
     group = components(links).withColumnRenamed("node", "set")
     by_set = sets.join(group, "set", "left").select("set", "doc_id", F.coalesce("component", "set").alias("component"))
