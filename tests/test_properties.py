@@ -131,6 +131,16 @@ def test_report_is_one_file_and_overwrites(spark, scratch):
     assert back == [tuple(r) for r in df.collect()]
 
 
+def test_update_after_an_interrupted_write(spark, scratch):
+    path = f"{scratch}/interrupted"
+    tables.write_new_version(spark.range(3), path)
+    os.makedirs(f"{path}/v=000002")  # a write that died before its commit
+    assert tables.read_latest(spark, path).count() == 3
+    tables.write_new_version(spark.range(5), path)
+    assert tables.versions(spark, path) == [1, 3]
+    assert tables.read_latest(spark, path).count() == 5
+
+
 def test_versioned_tables_never_remove_old_versions(spark, scratch):
     df = spark.createDataFrame([(1,)], "x int")
     tables.write_new_version(df, f"{scratch}/t")

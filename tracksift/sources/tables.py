@@ -21,8 +21,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers of the table at ``path``, ascending."""
+def versions(spark: SparkSession, path: str, *, committed: bool = True) -> list[int]:
+    """Version numbers of the table at ``path``, ascending; with ``committed=False``
+    also those of interrupted writes."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -31,7 +32,7 @@ def versions(spark: SparkSession, path: str) -> list[int]:
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(VERSION_PREFIX):
             marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 
@@ -52,9 +53,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_new_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``path``; returns its folder."""
+    """Write ``df`` as the next version of the table at ``path``; returns its folder.
+    The number of an interrupted write is not used again."""
     spark = df.sparkSession
-    vs = versions(spark, path)
+    vs = versions(spark, path, committed=False)
     target = version_path(path, (vs[-1] + 1) if vs else 1)
     writer = df.write.mode("errorifexists")
     if partition_by:
