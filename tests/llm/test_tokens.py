@@ -44,7 +44,8 @@ def check_packing(rows, packed, capacity, file):
         ids = np.array([*e.ids, 2], "<u4")
         for start in range(0, len(ids), capacity):
             piece = ids[start:start + capacity]
-            expected.append((r.doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+            content = piece.tolist() if "ids" in packed[0] else zlib.crc32(piece.tobytes())
+            expected.append((r.doc_id, start, len(piece), content, len(ids)))
     assert sorted((tuple(p)[:5] for p in packed), key=str) == sorted(expected, key=str)
     sequences = {}
     for p in packed:
@@ -69,7 +70,9 @@ def test_packing(spark, folder):
 def test_packing_odd_texts(spark):
     file = tokenizer_file("word_bpe_49k.json")
     docs = odd_docs(spark)
-    check_packing(docs.collect(), pack(docs, file, capacity=64, classes=16, lanes=4).collect(), 64, file)
+    packed = pack(docs, file, capacity=64, classes=16, lanes=4)
+    assert "ids" in packed.columns
+    check_packing(docs.collect(), packed.collect(), 64, file)
     assert pack(docs.limit(0), file).count() == 0
 
 

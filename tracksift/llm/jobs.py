@@ -4,9 +4,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tracksift.llm.columns import with_fields
 from tracksift.llm.decontaminate import FOUND as CONTAMINATION
@@ -61,9 +64,18 @@ def token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each array of ids as little-endian 32-bit integers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents' pieces in training sequences of at most 4096 tokens."""
-    return pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """The documents' pieces in training sequences of at most 4096 tokens, with a
+    checksum in place of their ids."""
+    packed = pack(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

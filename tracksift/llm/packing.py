@@ -11,7 +11,6 @@ The program's size depends on the number of classes, never on that of documents.
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -20,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tracksift.context import fresh_dir
@@ -29,7 +28,7 @@ from tracksift.llm.columns import text_column
 PIECES = ArrayType(StructType([
     StructField("start", LongType()),
     StructField("length", LongType()),
-    StructField("ids_crc32", LongType()),
+    StructField("ids", ArrayType(IntegerType())),
 ]))
 FOUND = StructType([StructField("pieces", PIECES), StructField("doc_tokens", LongType())])
 # White space, and the place between a letter or digit and a full stop or comma.
@@ -76,8 +75,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 text = text.lower()
             ids = b"".join(map(ids_of, BREAK.split(text))) + last
             step = 4 * capacity
-            cut = [(i // 4, len(p) // 4, zlib.crc32(p)) for i in range(0, len(ids), step) for p in [ids[i:i + step]]]
-            return cut, len(ids) // 4
+            cut = [np.frombuffer(ids[i:i + step], "<i4") for i in range(0, len(ids), step)]
+            return [(i * capacity, len(piece), piece) for i, piece in enumerate(cut)], len(ids) // 4
         return one
 
     return text_column(F.col("text"), FOUND, start)
@@ -192,24 +191,26 @@ class Deal:
 
 def pack(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096, end_id: int = 2, classes: int = 256,
          lanes: int = 256) -> DataFrame:
-    """One row per piece: which sequence of at most ``capacity`` tokens it goes to.
+    """One row per piece: its token ids and the sequence of at most ``capacity`` tokens
+    that they go to.
 
     Columns: ``doc_id``, ``start`` and ``length`` (in the document's ids, which end
-    with ``end_id``), ``ids_crc32`` (of the piece's ids as little-endian unsigned
-    32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset`` (gapless from 0).
+    with ``end_id``), ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` (gapless
+    from 0).  A sequence is the ``ids`` of its pieces, joined by ``offset``.
     Documents are cut only where they exceed a sequence.  A NULL or empty text is a
     piece with the end id alone; repeated rows are packed once each.
 
     Lengths are rounded up to ``capacity / classes`` tokens for the linear program,
     and pieces are ranked in ``lanes`` independent groups per class, so no class is
-    ever sorted by one task.
+    ever sorted by one task.  Only lengths are sorted; the ids join their places last.
     """
     spark = docs.sparkSession
     found = docs.select("doc_id", token_pieces(docs, tokenizer_file, capacity, end_id).alias("found"))
     pieces = found.select("doc_id", "found.doc_tokens", F.explode("found.pieces").alias("piece")).select(
         "doc_id", "piece.*", "doc_tokens")
     pieces = pieces.withColumn("class", F.expr(f"int(ceil(length * {classes} / {capacity})) - 1"))
-    pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(lanes)).cast("int"))
+    pieces = pieces.withColumn("ids_hash", F.xxhash64("ids")).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start", "ids_hash"), F.lit(lanes)).cast("int"))
     path = fresh_dir(spark, "pieces")
     pieces.write.parquet(path)
     pieces = spark.read.parquet(path)
@@ -226,10 +227,11 @@ def pack(docs: DataFrame, tokenizer_file: str, *, capacity: int = 4096, end_id:
         c = size_class.to_numpy()
         return pd.Series(dealt.sequence(c, before[c, lane.to_numpy()] + rank.to_numpy()))
 
-    in_lane = Window.partitionBy("class", "lane").orderBy("doc_id", "start", "ids_crc32")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_crc32")
-    ranked = pieces.withColumn("rank", F.row_number().over(in_lane) - 1)
+    in_lane = Window.partitionBy("class", "lane").orderBy("doc_id", "start", "ids_hash")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "ids_hash")
+    ranked = pieces.drop("ids", "doc_tokens").withColumn("rank", F.row_number().over(in_lane) - 1)
     placed = ranked.withColumn("sequence_id", sequence("class", "lane", "rank"))
     upto = F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         (upto - F.col("length")).alias("offset"))
+    placed = placed.select("piece_id", "sequence_id", (upto - F.col("length")).alias("offset"))
+    return pieces.join(placed, "piece_id").select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
