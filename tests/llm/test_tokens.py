@@ -13,7 +13,8 @@ from tracksift.llm.token_counts import token_count
 
 # Texts made up to hold unusual white space, marks and special strings.
 ODD = ["", None, " ", "  a  b ", "a\n\n b\t\tc", "it's  we'll x", "x <|endoftext|>  y", "  <|endoftext|>", "\x1c a\x1d\x85b",
-       "é ́a", "ΑΣ ΑΣ. İI", "日本語 text", "'s 's'ts", "a" * 5000 + " b" * 9000, "<|startoftext|>a"]
+       "é ́a", "ΑΣ ΑΣ. İI", "日本語 text", "'s 's'ts", "a" * 5000 + " b" * 9000, "<|startoftext|>a",
+       *[letter + mark + "a b" for letter, mark in zip("HJTWY", "\u0331\u030c\u0308\u030a\u030a")]]
 
 
 def odd_docs(spark):

@@ -11,6 +11,7 @@ The program's size depends on the number of classes, never on that of documents.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -72,7 +73,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         def one(text: str | None) -> tuple:
             text = text or ""
             if "<|" not in text and "\u03a3" not in text:  # special tokens; a last sigma has a form of its own
-                text = text.lower()
+                lower = text.lower()
+                if unicodedata.is_normalized("NFC", lower):  # else marks could join small letters that have no such capital
+                    text = lower
             ids = b"".join(map(ids_of, BREAK.split(text))) + last
             step = 4 * capacity
             cut = [np.frombuffer(ids[i:i + step], "<i4") for i in range(0, len(ids), step)]
