@@ -26,12 +26,22 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-# name = literal, name: literal, name := literal, "name" => literal; the right side
-# is a quoted string, a name or a bare word.
+# name = literal, name: literal, name := literal, "name" => literal, name: type = literal;
+# the right side is a quoted string, a name or a bare word.
+KEY = r"""[A-Za-z_][A-Za-z0-9_.-]*+"""
+SIGN = r"""(?::=|=>|=(?!=)|:(?![:/]))"""
+TYPE = r"""(?:&(?:'\w+\x20)?)?[A-Za-z_][\w.]*+(?:\[[^=\n"']{0,200}\]|<[^=\n"']{0,200}>)?\??"""
+TYPED = (rf""":[\x20\t]*{TYPE}(?:[\x20\t]*\|[\x20\t]*{TYPE})*"""
+         r"""(?:[\x20\t]+=(?=[\x20\t]*["'A-Za-z_])|=(?=[\x20\t]*["']))""")
+# A bare word ends at white space, quotes and brackets, and at a separator that ends
+# the statement or that another pair follows.
+BARE = (r"""(?:[A-Za-z0-9_+/.=!$%*@^~\xa1-ԯ-]|\\(?![\s"']|\Z)|"""
+        rf"""(?![,;](?:[\s"'`()\[\]{{}}<>]|\Z))[&,:;?#|](?!{KEY}["']?[\x20\t]*{SIGN}))++""")
 PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_.-])([A-Za-z_][A-Za-z0-9_.-]*+)["']?\]?[\x20\t]*(?::=|=>|=(?!=)|:(?![:/]))[\x20\t]*"""
-    r"""(?:"([^"\\\n]*)"|'([^'\\\n]*)'|([A-Za-z0-9_+/.=-]+))""", re.ASCII)
-NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*", re.ASCII)
+    rf"""(?<![A-Za-z0-9_.-])({KEY})["']?\]?\??[\x20\t]*(?:{TYPED}|{SIGN})[\x20\t]*"""
+    rf"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|({BARE}))""", re.ASCII)
+#: ``$name`` stands for what the name holds.
+REFERENCE = re.compile(r"\$?([A-Za-z_][A-Za-z0-9_.-]*)", re.ASCII)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
 
 #: How sensitive a name is that has one of these parts.
@@ -77,8 +87,10 @@ def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     for m in PAIR.finditer(text):
         group = m.lastindex
         value = m[group]
-        if group == 4 and NAME.fullmatch(value):
-            flows.setdefault(value, []).append(m[1])
+        if group == 4 and (name := REFERENCE.fullmatch(value)):
+            flows.setdefault(name[1], []).append(m[1])
+            if value[0] == "$":
+                continue
         literals.append((m[1], m.start(group), m.end(group)))
     if not literals:
         return
