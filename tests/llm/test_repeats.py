@@ -51,14 +51,15 @@ def test_job_matches_counting(spark, folder):
     assert any(0 < r[2] < r[1] for r in got)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("most_bytes", [4_000_000, 100, 0])
+def test_odd_rows(spark, most_bytes):
     rnd = random.Random(2)
     # Texts made up of few letters, with copies, overlaps and one long run.
     texts = ["", None, "é" * 40, "ab" * 30, "x" * 9, "x" * 10, *["".join(rnd.choices("abc", k=60)) for _ in range(20)]]
     texts += [texts[7][10:50] + "!" + texts[8][:30], texts[9], texts[9]]
     rows = [(i % 20 or None, t, 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, version int")
-    got = remove_repeats(docs, width=10, gram=4).select(
+    got = remove_repeats(docs, width=10, gram=4, most_bytes=most_bytes).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans"), "kept_sha256").collect()
     expected = [(r[0], *x) for r, x in zip(rows, by_counting(texts, 10))]
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)

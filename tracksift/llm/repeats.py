@@ -5,7 +5,8 @@ grams inside it, so equal strings always share that hash, whatever surrounds the
 Neighbouring strings with the same smallest hash form one segment.  Only segments
 whose hash occurs more than once are looked at: equal segments are counted once,
 and those that share a hash are joined in a run-length index, whose matching
-statistics tell exactly which of their strings repeat.
+statistics tell exactly which of their strings repeat.  Where too many bytes share a
+hash for one task, each of their strings is counted under a key of its own instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
+from tracksift.context import fresh_dir
 from tracksift.llm.columns import text_column
 from tracksift.llm.rolling import RollingHash
 from tracksift.llm.run_length_index import repeated_windows
@@ -40,6 +42,8 @@ CLEANED = StructType([
 ])
 DISTINCT = "gram long, content binary, n long"
 MARKED = "gram long, content binary, spans array<struct<start:int,end:int>>"
+MARKS = StructType([StructField("marks", ArrayType(SPAN))])
+STRINGS = "gram long, content_hash long, n long, at int, first_half long, second_half long"
 
 
 class GramHashes:
@@ -132,6 +136,57 @@ def mark_repeats(width: int, most_bytes: int = 1_000_000):
     return run
 
 
+def hash_strings(width: int, most_rows: int = 100_000):
+    """Function from rows (gram, content_hash, content, n) to one row for each string of
+    ``width`` bytes in them, with the hashes of its halves."""
+    half = width // 2
+
+    def joined(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in columns], ["gram", "content_hash", "n", "at", "first_half", "second_half"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, parts, held = RollingHash(), [], 0
+        for batch in batches:
+            for gram, content_hash, content, n in zip(*(c.to_pylist() for c in batch.columns)):
+                data = np.frombuffer(content, np.uint8)
+                count = len(data) - width + 1
+                middle = slice(half, half + count)
+                parts.append([*(np.full(count, x, np.int64) for x in (gram, content_hash, n)), np.arange(count, dtype=np.int32),
+                              hashes.spans(data, slice(0, count), middle).view(np.int64),
+                              hashes.spans(data, middle, slice(width, width + count)).view(np.int64)])
+                held += count
+                if held > most_rows:
+                    yield joined(parts)
+                    parts, held = [], 0
+        if parts:
+            yield joined(parts)
+
+    return run
+
+
+def runs(places: list[int]) -> list[dict[str, int]]:
+    """Neighbouring places as spans, end exclusive."""
+    at = np.sort(np.array(places))
+    return [{"start": int(x[0]), "end": int(x[-1]) + 1} for x in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)]
+
+
+def mark_crowded(counted: DataFrame, width: int, shares: int = 16) -> DataFrame:
+    """What ``mark_repeats`` finds, as (gram, content_hash, marks), with no limit to the
+    contents of one gram: strings are told apart by 128 bits of hashes.  The places of
+    one string are dealt to ``shares`` keys."""
+    strings = counted.select("gram", F.xxhash64("content").alias("content_hash"), "content", "n").mapInArrow(
+        hash_strings(width), STRINGS)
+    string = ["gram", "first_half", "second_half"]
+    repeated = strings.groupBy(string).agg(F.sum("n").alias("n")).where("n > 1").select(
+        *string, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
+    places = strings.withColumn("share", F.pmod("content_hash", F.lit(shares)).cast("int"))
+    places = places.join(repeated, [*string, "share"]).groupBy("gram", "content_hash").agg(F.collect_set("at").alias("at"))
+    marks = text_column(F.col("at"), MARKS, lambda: lambda at: (runs(at),))
+    return places.select("gram", "content_hash", marks["marks"].alias("marks"))
+
+
 def cut(text: str | None, repeats: list | None, width: int) -> tuple:
     """What is left of a text without the strings that begin in ``repeats``."""
     data = (text or "").encode("utf-8", "replace")
@@ -150,7 +205,7 @@ def cut(text: str | None, repeats: list | None, width: int) -> tuple:
             hashlib.sha256(rest).hexdigest())
 
 
-def remove_repeats(docs: DataFrame, *, width: int = 200, gram: int = 32) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, width: int = 200, gram: int = 32, most_bytes: int = 4_000_000) -> DataFrame:
     """Each document without the bytes that lie in a string of ``width`` bytes which
     begins anywhere else too, in the same document or another.
 
@@ -158,23 +213,33 @@ def remove_repeats(docs: DataFrame, *, width: int = 200, gram: int = 32) -> Data
     (removed bytes, end exclusive), ``kept`` (the remaining bytes, which may cut a
     character) and its ``kept_sha256``.  Strings are judged on the input, never across
     documents.  NULL counts as empty; repeated rows are documents of their own.
+
+    A task indexes at most ``most_bytes`` that share a gram (it takes about 90 times
+    that memory); beyond them strings are compared by hash.
     """
     # The text's hash tells documents apart that share an id.
     texts = docs.select(F.struct("doc_id", F.hash("text").alias("version")).alias("doc"), "text")
     found = text_column(F.col("text"), SEGMENTS, lambda: lambda text, g=GramHashes(width, gram): (g.segments(text),))
     segments = texts.select("doc", F.explode(found["segments"]).alias("s")).select("doc", "s.*")
-    shared = segments.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1").select("gram")
-    shared = segments.join(shared, "gram").groupBy("doc").agg(F.collect_set(F.struct("gram", "start", "size")).alias("segments"))
+    path = fresh_dir(docs.sparkSession, "grams")
+    segments.groupBy("gram").agg(F.sum("times").alias("times"), F.sum("size").alias("bytes")).where("times > 1").select(
+        "gram", (F.col("bytes") > most_bytes).alias("crowded")).write.parquet(path)
+    grams = docs.sparkSession.read.parquet(path)
+    shared = segments.join(grams, "gram").groupBy("doc").agg(
+        F.collect_set(F.struct("gram", "start", "size", "crowded")).alias("segments"))
 
     # Both joins with the texts use one shuffle of them.
     data = F.col("text").cast("binary")
     contents = F.transform("segments", lambda s: F.struct(
-        s["gram"].alias("gram"), s["start"].alias("start"), F.substring(data, s["start"] + 1, s["size"]).alias("content")))
+        s["gram"].alias("gram"), s["start"].alias("start"), s["crowded"].alias("crowded"), F.substring(data, s["start"] + 1, s["size"]).alias("content")))
     pieces = texts.join(shared, "doc", "left").where("segments IS NOT NULL").select(
         "doc", F.explode(contents).alias("s")).select("doc", "s.*")
-    counted = pieces.select("gram", "content").mapInArrow(count_contents, DISTINCT)
+    counted = pieces.where("NOT crowded").select("gram", "content").mapInArrow(count_contents, DISTINCT)
     marked = counted.repartition("gram").sortWithinPartitions("gram").mapInArrow(mark_repeats(width), MARKED)
     marked = marked.select("gram", F.xxhash64("content").alias("content_hash"), F.col("spans").alias("marks"))
+    if grams.where("crowded").head(1):
+        counted = pieces.where("crowded").select("gram", "content").mapInArrow(count_contents, DISTINCT)
+        marked = marked.union(mark_crowded(counted, width))
     placed = pieces.select("doc", "gram", "start", F.xxhash64("content").alias("content_hash"))
     repeats = placed.join(marked, ["gram", "content_hash"]).select("doc", F.explode(F.transform("marks", lambda m: F.struct(
         (m["start"] + F.col("start")).alias("start"), (m["end"] + F.col("start")).alias("end")))).alias("repeat"))
