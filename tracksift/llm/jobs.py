@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType
 from tracksift.llm.columns import with_fields
 from tracksift.llm.decontaminate import FOUND as CONTAMINATION
 from tracksift.llm.decontaminate import contamination
+from tracksift.llm.exact_copies import exact_copies
 from tracksift.llm.jaccard_join import near_duplicates
 from tracksift.llm.packing import pack
 from tracksift.llm.quality_rules import fit_rules, quality_report
@@ -104,3 +105,8 @@ def repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text; the latest document of each stays."""
+    return exact_copies(table(spark, data_dir, "documents"), keep_largest=True)
