@@ -16,6 +16,7 @@ from tracksift.llm.decontaminate import FOUND as CONTAMINATION
 from tracksift.llm.decontaminate import contamination
 from tracksift.llm.exact_copies import exact_copies
 from tracksift.llm.jaccard_join import near_duplicates
+from tracksift.llm.lexical_search import build_index, search
 from tracksift.llm.packing import pack
 from tracksift.llm.quality_rules import fit_rules, quality_report
 from tracksift.llm.repeats import remove_repeats
@@ -110,3 +111,8 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text; the latest document of each stays."""
     return exact_copies(table(spark, data_dir, "documents"), keep_largest=True)
+
+
+def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    return search(build_index(table(spark, data_dir, "documents")), table(spark, data_dir, "benchmark"))
