@@ -81,15 +81,20 @@ def build_index(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     are not read.  A task holds one shard: ``shard_words`` words, or one longer text.
     """
     spark = docs.sparkSession
-    length = F.regexp_count("text", F.lit(TERM)).cast("long")
-    totals = docs.select(length.alias("n")).where("n > 0").agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    totals = int(totals[0]), int(totals[1])
+    texts = docs.select(F.col("text").cast("binary"), F.col("doc_id").cast("long"))
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.array([len((text.as_py() or b"").translate(FOLD).split()) for text in batch.column(0)], np.int64)
+            yield pa.RecordBatch.from_pydict({"n_docs": [np.count_nonzero(n)], "total": [n.sum()]})
+
+    totals = texts.select("text").mapInArrow(lengths, "n_docs long, total long").agg(F.sum("n_docs"), F.sum("total")).first()
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 24
         ids, words, size, vocabulary = [], [], 0, Numbers()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for text, doc_id in zip(batch.column(0), batch.column(1).to_pylist()):
                 found = (text.as_py() or b"").translate(FOLD).split()
                 if not found:
                     continue
@@ -103,7 +108,6 @@ def build_index(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
             yield shard_postings(shard, ids, words, vocabulary, totals)
 
     path = fresh_dir(spark, "term-index")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     texts.mapInArrow(index, POSTINGS).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
@@ -154,6 +158,13 @@ class Shard:
         return places, scores[places]
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a saved table, whose size Spark knows when it plans a join."""
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def search(index: DataFrame, queries: DataFrame, k: int = 10, block_terms: int = BLOCK_TERMS) -> DataFrame:
     """The ``k`` best documents for each item of ``queries`` (``item_id``, ``text``):
     ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``; equal scores by rising
@@ -170,13 +181,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, block_terms: int =
     spark = index.sparkSession
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     asked = queries.select(F.col("item_id").cast("long"), F.explode(F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))).alias("term"))
-    path = fresh_dir(spark, "query-terms")
-    asked.groupBy("item_id", "term").agg(F.count("*").alias("times")).write.parquet(path)
-    asked = spark.read.parquet(path)
+    asked = written(asked.groupBy("item_id", "term").agg(F.count("*").alias("times")), "query-terms")
     shards = index.where("term is null")
     n_docs = shards.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
-    held = index.join(asked.select("term").distinct(), "term").groupBy("term").agg(F.sum("n_docs").alias("df"))
-    weights = held.select("term", F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.col("df") + 1))).alias("weight"))
+    held = index.join(asked, "term", "left_semi").groupBy("term").agg(F.sum("n_docs").alias("df"))
+    weight = F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.col("df") + 1)))
+    weights = written(held.select("term", weight.alias("weight")), "term-weights")
     rows = index.join(weights, "term").select("shard", "term", "weight", "docs", "tfs").union(
         shards.select("shard", "term", F.lit(None).cast("long"), "docs", "tfs"))
 
