@@ -78,10 +78,11 @@ def test_shot_plan_scans_moments_once_and_has_no_row_udf(spark):
     events = read_play_events(spark, f"{d}/play_events.parquet")
     # The frame pairs are built from one scan of the tracking table ...
     assert _plan(S.frame_pairs(S.event_moments(moments, S.shot_attempts(events)))).count("moments.parquet") == 1
-    # ... and written once; the report reads them back and never holds a play in a window.
+    # ... and so are those of the shot chart, next to the written table of rim arrivals.
+    # No play is held in a window.
     plan = _plan(trajectory.sorted_grid_job(spark, d))
-    assert plan.count("moments.parquet") == 0
-    assert "Window" not in plan
+    assert plan.count("moments.parquet") == 1
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
     for job in (trajectory.distance_per_quarter_job, trajectory.frames_by_acceleration_job,
                 trajectory.sorted_grid_job):
         assert "BatchEvalPython" not in _plan(job(spark, d))
@@ -94,6 +95,8 @@ def test_kinematics_share_one_exchange(spark):
     # Metres and peaks per player-game come from one scan and one exchange.
     plan = _plan(trajectory.player_game_kinematics_job(spark, d))
     assert plan.count("Exchange") == 1 and plan.count("moments.parquet") == 1
+    assert "SortAggregate" not in plan
+    assert "SortAggregate" not in _plan(trajectory.game_distance_job(spark, d))
 
 
 def test_csv_scan_matches_names_and_rejects_missing(spark, scratch):
@@ -244,7 +247,7 @@ def test_player_game_kinematics_agrees_with_the_separate_reports(spark):
     moments = read_moments(spark, f"{d}/moments.parquet")
     per_game = K.player_game_kinematics(moments).cache()
     metres = {(r[0], r[1]): r[2] for r in K.game_distance(K.dedupe_frames(K.frame_steps(moments))).collect()}
-    assert {(r[0], r[1]): r[2] for r in per_game.select("player_id", "game_id", "metres").collect()} == metres
+    assert {(r[0], r[1]): r[2] for r in per_game.select("player_id", "game_id", "metres").collect()} == pytest.approx(metres, rel=1e-12)
     # Rounding is monotone, so the best rounded game peak is the rounded overall peak.
     best = {r[0]: (r[1], r[2]) for r in per_game.groupBy("player_id")
             .agg(F.max("max_speed"), F.max("max_acc")).collect()}
@@ -281,22 +284,18 @@ def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
     events = read_play_events(spark, f"{d}/play_events.parquet")
     attempts = S.shot_attempts(events)
     broadcast = [tuple(r) for r in S.shot_distribution(moments, events).collect()]
+    columns = S.event_moments(moments, attempts).columns
+    anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
+    cols = ["game_id", "event_id", "player_id", "frame_ts", "anchor_ts"]
+    until = sorted(tuple(r) for r in S.rows_until(S.event_moments(moments, attempts), anchor).select(cols).collect())
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        # A small salt budget splits every play over many salt values.
-        hot = S.hot_plays(moments, rows_per_salt=50)
-        assert hot.count() > 0 and hot.agg(F.max("n_salts")).first()[0] > 1
-        frames = S.event_moments(moments, attempts, max_broadcast_rows=0, rows_per_salt=50)
-        chart = S.sorted_grid(S.outcome_grid(S.release_location(S.written_pairs(frames))))
-        assert [tuple(r) for r in chart.collect()] == broadcast
-        assert [tuple(r) for r in S.shot_distribution(moments, events, max_broadcast_rows=0).collect()] == broadcast
-        anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
-        cols = ["game_id", "event_id", "player_id", "frame_ts", "anchor_ts"]
-        salted = S.rows_until(frames, anchor)
-        plain = S.rows_until(S.event_moments(moments, attempts), anchor)
-        assert sorted(tuple(r) for r in salted.select(cols).collect()) == sorted(
-            tuple(r) for r in plain.select(cols).collect())
+        frames = S.event_moments(moments, attempts)
+        assert "BroadcastHashJoin" not in _plan(frames)
+        assert frames.columns == columns
+        assert [tuple(r) for r in S.shot_distribution(moments, events).collect()] == broadcast
+        assert sorted(tuple(r) for r in S.rows_until(frames, anchor).select(cols).collect()) == until
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
@@ -318,13 +317,43 @@ def test_a_retried_stream_batch_leaves_the_report_unchanged(spark, scratch):
     assert got == expected and len(got) > 0
 
 
-def test_hot_plays_are_few_and_sized_by_frames(spark):
-    from tracksift.operators import shots as S
-    d = sf_dir("0.01")
-    moments = read_moments(spark, f"{d}/moments.parquet")
-    frames = {(r[0], r[1]): r[2] for r in moments.groupBy("game_id", "event_id").count().collect()}
-    total = sum(frames.values())
-    for budget in (50, 1000, 10 ** 9):
-        hot = {(r[0], r[1]): r[2] for r in S.hot_plays(moments, rows_per_salt=budget).collect()}
-        assert len(hot) <= total // budget
-        assert hot == {k: -(-n // budget) for k, n in frames.items() if n > budget}
+def test_a_report_job_replaces_its_last_report(spark, scratch):
+    for job in (trajectory.distance_per_quarter_job, trajectory.fastest_players_job, trajectory.shot_distribution_job):
+        path = f"{scratch}/{job.__name__}"
+        first = job(spark, sf_dir("0.001"), path).collect()
+        second = job(spark, sf_dir("0.01"), path)
+        assert second.collect() != first
+        assert len(glob.glob(f"{tables.version_path(path, 2)}/part-*")) == 1
+        assert {os.path.dirname(f) for f in second.inputFiles()} == {f"file://{tables.version_path(path, 2)}"}
+
+
+def test_gaps_and_charted_shots_make_up_all_attempts(spark):
+    d = sf_dir("0.1")
+    events = read_play_events(spark, f"{d}/play_events.parquet").filter("msg_type in (1, 2)")
+    left_out = trajectory.report_gaps_job(spark, d).filter("report = 'shots'").count()
+    charted = trajectory.shot_distribution_job(spark, d).agg(F.sum(F.col("shots_made") + F.col("shots_missed"))).first()[0]
+    assert events.select("game_id", "event_id").distinct().count() == left_out + charted
+
+
+def test_player_report_does_not_depend_on_how_files_are_cut(spark, scratch):
+    from tracksift.plans.player_report import player_report_from_files
+    d = sf_dir("0.001")
+    moments = spark.read.parquet(f"{d}/moments.parquet").orderBy("game_id", "frame_ts", "event_id", "player_id").drop("frame_ts")
+    moments.coalesce(1).write.option("header", True).csv(f"{scratch}/one")
+    upper = moments.select(*[F.col(c).alias(c.upper()) for c in reversed(moments.columns)])
+    upper.coalesce(1).write.option("header", True).option("maxRecordsPerFile", 700).csv(f"{scratch}/many")
+    events = spark.read.parquet(f"{d}/play_events.parquet")
+    events.selectExpr("EVENT_NUM AS EVENTNUM", "msg_type AS EVENTMSGTYPE", "game_id", "player1_id").write.csv(
+        f"{scratch}/events", header=True)
+    spark.read.parquet(f"{d}/minutes_played.parquet").write.csv(f"{scratch}/minutes", header=True)
+    rest = [f"{scratch}/events", f"{scratch}/minutes", f"{scratch}/report"]
+    one = player_report_from_files(spark, f"{scratch}/one", *rest).collect()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert player_report_from_files(spark, f"{scratch}/one", *rest).collect() == one
+        assert player_report_from_files(spark, f"{scratch}/many", *rest).collect() == one
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    peaks = {(r.player_id, r.highest_speed, r.highest_acc) for r in trajectory.fastest_players_job(spark, d).collect()}
+    assert {tuple(r)[:1] + tuple(r)[2:4] for r in one} == peaks

@@ -64,6 +64,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table written under the shared root, so that later jobs need not
+    compute it again and Spark knows its size when it plans a join."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Hint ``df`` for broadcast only after counting it; otherwise leave the join to
     a shuffle (and AQE).  Returns the frame and whether it was hinted."""

@@ -102,25 +102,21 @@ def smooth_steps(steps: DataFrame, max_speed: float = 12.0, rows: int = 10) -> D
     return forward_mean(acc, "acc", "smooth_acc", rows, order=POS)
 
 
+def ranked_copies(steps: DataFrame) -> DataFrame:
+    """Number the frames of each (game, player) as ``turn``, in the order that decides
+    which copy of a frame stays: (frame_ts, event_id), then place in the track.  A
+    number instead of a struct lets the aggregate over copies hash its rows."""
+    order = Window.partitionBy("game_id", "player_id").orderBy(ORDER, "event_id", POS)
+    return steps.withColumn("turn", F.row_number().over(order))
+
+
 def dedupe_frames(steps: DataFrame) -> DataFrame:
     """One row per repeated physical frame: the copy with the lowest
-    (frame_ts, event_id), even if its step is NULL.  NULL clocks compare equal.
-
-    Exact copies of a row tie on (frame_ts, event_id); the earlier copy in track
-    order carries the real step and the later one a step of 0, so the tie goes
-    to the larger step.
-    """
-    tiebreak = F.coalesce(-F.col("step"), F.lit(float("inf")))
-    best = F.min(F.struct(
-        F.col("frame_ts").alias("frame_ts"), F.col("event_id").alias("event_id"),
-        tiebreak.alias("tb"), F.col("step").alias("step"),
-    )).alias("best")
-    out = steps.groupBy(*FRAME_KEYS).agg(best)
-    return out.select(
-        "player_id", "game_id", F.col("best.event_id").alias("event_id"),
-        F.col("best.frame_ts").alias("frame_ts"), "quarter", "game_clock", "shot_clock",
-        "x_loc", "y_loc", F.col("best.step").alias("step"),
-    )
+    (frame_ts, event_id) and, of exact copies, the first in its track, even if its
+    step is NULL.  NULL clocks compare equal."""
+    first = [F.min_by(c, "turn").alias(c) for c in ("event_id", ORDER, "step")]
+    out = ranked_copies(steps).groupBy(*FRAME_KEYS).agg(*first)
+    return out.select("player_id", "game_id", "event_id", ORDER, "quarter", "game_clock", "shot_clock", "x_loc", "y_loc", "step")
 
 
 def frame_steps(moments: DataFrame) -> DataFrame:
@@ -215,12 +211,9 @@ def player_game_kinematics(moments: DataFrame, max_speed: float = 12.0, rows: in
     before = F.max("smooth").over(Window.partitionBy(*TRACK_KEYS).orderBy("kpos").rangeBetween(-1, -1))
     kin = kin.withColumn("acc", F.when(F.col("kept"), (F.col("smooth") - before) * F.lit(FPS)))
     kin = kin.withColumn("smooth_acc", F.when(F.col("kept"), F.avg("acc").over(by_kept)))
-    tiebreak = F.coalesce(-F.col("step"), F.lit(float("inf")))
-    per_frame = kin.groupBy(*FRAME_KEYS).agg(
-        F.min(F.struct(F.col("frame_ts").alias("frame_ts"), F.col("event_id").alias("event_id"),
-                       tiebreak.alias("tb"), F.col("step").alias("step"))).alias("best"),
-        F.max("smooth").alias("smooth"), F.max("smooth_acc").alias("smooth_acc"))
-    total = F.coalesce(F.sum("best.step"), F.lit(0.0)) * F.lit(court.FEET_TO_METRES)
+    per_frame = ranked_copies(kin).groupBy(*FRAME_KEYS).agg(
+        F.min_by("step", "turn").alias("step"), F.max("smooth").alias("smooth"), F.max("smooth_acc").alias("smooth_acc"))
+    total = F.coalesce(F.sum("step"), F.lit(0.0)) * F.lit(court.FEET_TO_METRES)
     return per_frame.groupBy("player_id", "game_id").agg(
         total.alias("metres"),
         round_half_up(F.max("smooth"), 2).alias("max_speed"),

@@ -5,63 +5,25 @@ shooter, finds the first frame where the ball reaches rim height near a hoop and
 the last frame at or before it where the shooter holds the ball (the release),
 and bins the ball's release position on one half court.
 
-Partitioning: no step needs a whole play in one task.  The attempt table is
-broadcast only after its row count is checked, so the frames are joined where
-they are read.  Pairing the ball with the shooter is an aggregate per frame,
-combined map-side before its exchange, so repeated copies of a frame collapse
-before they are shuffled.  The rim arrival is a per-play aggregate joined back
-to the pairs; it has at most one row per attempt, so it is broadcast exactly
-when the attempts were, and the release is another partially aggregated
-per-play maximum.
-
-Beyond the broadcast limit the joins are salted in proportion to play size:
-one pass over the two play-key columns counts the frames of every play (a map-
-side combined aggregate), and a play with more than ``ROWS_PER_SALT`` frames
-gets ceil(frames / ROWS_PER_SALT) salt values.  That table of hot plays has at
-most (all frames / ROWS_PER_SALT) rows, so it is broadcast.  Each frame takes a
-salt from a hash of its ``frame_ts``, and the attempts (and later the rim
-arrivals) are repeated once per salt value of their play, so no task receives
-much more than ``ROWS_PER_SALT`` frames of one play.  The pairing groups by
-(play, salt, frame_ts), which the salted join's partitioning already satisfies,
-so it adds no exchange.
+Partitioning: no step needs a whole play in one task.  The rim arrivals come from
+the few high ball frames alone; there is at most one per attempt, and they are
+written, so Spark knows their size and sends them to the frames where it can.
+Only frames up to the arrival are paired, by an aggregate per frame that is
+combined before its exchange.  Where the attempts are too many to broadcast, the
+joins shuffle by play, and adaptive execution splits plays with very many frames.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracksift.context import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
+from tracksift.context import saved
 from tracksift.functions import court
 
 BALL_ID = -1
 PLAY_KEYS = ("game_id", "event_id")
 MADE, MISSED = 1, 2
-# Salt column of the shuffled (non-broadcast) joins, and the frames of one play
-# that one salt value may carry before the play is split further.
-SALT = "salt"
-ROWS_PER_SALT = 1_000_000
-
-
-def hot_plays(moments: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """(game_id, event_id, n_salts) of the plays with more than ``rows_per_salt``
-    frames: n_salts = ceil(frames / rows_per_salt).  At most
-    (frames of all plays / rows_per_salt) rows."""
-    counts = moments.groupBy(*PLAY_KEYS).agg(F.count("*").alias("frames"))
-    return counts.filter(F.col("frames") > F.lit(rows_per_salt)).select(
-        *PLAY_KEYS, F.ceil(F.col("frames") / F.lit(rows_per_salt)).cast("int").alias("n_salts"))
-
-
-def _with_salt_counts(df: DataFrame, hot: DataFrame) -> DataFrame:
-    return df.join(hot, list(PLAY_KEYS), "left").withColumn("n_salts", F.coalesce("n_salts", F.lit(1)))
-
-
-def _salt_of(order: str = "frame_ts"):
-    return F.pmod(F.xxhash64(F.col(order)), F.col("n_salts")).cast("int")
-
-
-def _repeat_per_salt(df: DataFrame) -> DataFrame:
-    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("n_salts") - F.lit(1)))).drop("n_salts")
 
 
 def shot_attempts(events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
@@ -83,55 +45,30 @@ def player_and_ball(moments: DataFrame, player_ids: list[int]) -> DataFrame:
         "player_id", "game_id", "event_id", "x_loc", "y_loc", "radius", "game_clock", "shot_clock", "frame_ts")
 
 
-# Attribute set on frames (and pairs) derived from a broadcast attempt table:
-# their per-play aggregates have at most that many rows and may be broadcast too.
-_PLAYS_BROADCAST = "_plays_fit_broadcast"
-
-
-def mark_plays(df: DataFrame, plays_broadcast: bool) -> DataFrame:
-    """Record on ``df`` whether its plays come from a broadcast attempt table."""
-    setattr(df, _PLAYS_BROADCAST, plays_broadcast)
-    return df
-
-
-def plays_fit_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` came from an attempt table that was counted and broadcast."""
-    return bool(getattr(df, _PLAYS_BROADCAST, False))
-
-
-def event_moments(moments: DataFrame, attempts: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                  rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Frames of each attempt's play, keeping only the ball and that shooter.
-
-    When the attempts are too many to broadcast, the join is salted by play size
-    and the result carries the ``salt`` column, which the later steps use."""
-    att, small = broadcast_if_small(attempts, max_broadcast_rows)
+def attempt_frames(moments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Frames of each attempt's play with all columns of the attempt, keeping only
+    the ball and that shooter."""
     frames = moments.select("game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc",
                             "radius", "game_clock", "shot_clock")
-    keys = list(PLAY_KEYS)
-    if not small:
-        # Hot plays are few by construction (frames / rows_per_salt at most).
-        hot, _ = broadcast_if_small(hot_plays(moments, rows_per_salt), DEFAULT_BROADCAST_ROWS)
-        frames = _with_salt_counts(frames, hot).withColumn(SALT, _salt_of()).drop("n_salts")
-        att = _repeat_per_salt(_with_salt_counts(attempts, hot))
-        keys.append(SALT)
-    joined = frames.join(att, keys, "inner").filter(
+    return frames.join(attempts, list(PLAY_KEYS)).filter(
         (F.col("player_id") == F.lit(BALL_ID)) | (F.col("player_id") == F.col("shooter_id")))
-    out = joined.select("game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
-                        "x_loc", "y_loc", "radius", "game_clock", "shot_clock", *([] if small else [SALT]))
-    return mark_plays(out, small)
 
 
-def frame_pairs(frames: DataFrame) -> DataFrame:
+def event_moments(moments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Frames of each attempt's play, keeping only the ball and that shooter."""
+    return attempt_frames(moments, attempts).select(
+        "game_id", "event_id", "msg_type", "shooter_id", "player_id", "frame_ts",
+        "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
+
+
+def frame_pairs(frames: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per attempt frame that has a ball row: the ball's position and
     height, the shooter's position and their planar distance (NULL without a
-    shooter row).  Pairing is by frame_ts, never by clock; repeated rows collapse."""
+    shooter row).  Pairing is by frame_ts, never by clock; repeated rows collapse.
+    ``carry`` names further columns that are the same on all frames of a play."""
     is_ball = F.col("player_id") == F.lit(BALL_ID)
-    salted = [SALT] if SALT in frames.columns else []
-    per_frame = frames.groupBy("game_id", "event_id", *salted, "frame_ts").agg(
-        F.max("msg_type").alias("msg_type"),
-        F.max("shooter_id").alias("shooter_id"),
+    per_frame = frames.groupBy("game_id", "event_id", "frame_ts").agg(
+        *[F.max(c).alias(c) for c in ("msg_type", "shooter_id", *carry)],
         F.max(is_ball).alias("has_ball"),
         F.max(F.when(is_ball, F.col("x_loc"))).alias("x_loc"),
         F.max(F.when(is_ball, F.col("y_loc"))).alias("y_loc"),
@@ -139,10 +76,9 @@ def frame_pairs(frames: DataFrame) -> DataFrame:
         F.max(F.when(~is_ball, F.col("x_loc"))).alias("sx"),
         F.max(F.when(~is_ball, F.col("y_loc"))).alias("sy"),
     )
-    pairs = (per_frame.filter(F.col("has_ball"))
-             .withColumn("pair_distance", court.planar_distance("x_loc", "y_loc", "sx", "sy"))
-             .drop("has_ball"))
-    return mark_plays(pairs, plays_fit_broadcast(frames))
+    return (per_frame.filter(F.col("has_ball"))
+            .withColumn("pair_distance", court.planar_distance("x_loc", "y_loc", "sx", "sy"))
+            .drop("has_ball"))
 
 
 def ball_player_distance(pairs: DataFrame) -> DataFrame:
@@ -178,34 +114,11 @@ def last_match(df: DataFrame, condition, keys=PLAY_KEYS, order: str = "frame_ts"
     return df.filter(condition).groupBy(*keys).agg(F.max(order).alias(out))
 
 
-def with_anchor(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts",
-                out: str = "anchor_ts", broadcast_anchors: bool | None = None) -> DataFrame:
-    """Attach, per group, the earliest ``order`` value of rows meeting
-    ``anchor_rows``; groups without such a row are dropped.
-
-    The anchors are a partially aggregated ``first_match``, joined back on the
-    keys, so no task ever holds a whole group.  They are broadcast when the
-    group count is known to be bounded (by default: ``df`` came from a counted,
-    broadcast attempt table); otherwise the join shuffles, or reuses a
-    partitioning by the keys."""
-    if broadcast_anchors is None:
-        broadcast_anchors = plays_fit_broadcast(df)
+def rows_until(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts", out: str = "anchor_ts") -> DataFrame:
+    """Rows up to and including the group's first row that meets ``anchor_rows``;
+    groups without one are dropped."""
     anchors = first_match(df, anchor_rows, keys, order, out)
-    on = list(keys)
-    if broadcast_anchors:
-        anchors = F.broadcast(anchors)
-    elif SALT in df.columns:
-        # One anchor row per salt value that the group's rows carry.
-        anchors = anchors.join(df.select(*keys, SALT).distinct(), list(keys))
-        on.append(SALT)
-    return df.join(anchors, on, "inner").select(*df.columns, out)
-
-
-def rows_until(df: DataFrame, anchor_rows, keys=PLAY_KEYS, order: str = "frame_ts",
-               out: str = "anchor_ts", broadcast_anchors: bool | None = None) -> DataFrame:
-    """Rows up to and including the group's first anchor row; groups with no
-    anchor are dropped."""
-    return with_anchor(df, anchor_rows, keys, order, out, broadcast_anchors).filter(F.col(order) <= F.col(out))
+    return df.join(anchors, list(keys)).filter(F.col(order) <= F.col(out)).select(*df.columns, out)
 
 
 def in_possession(pairs: DataFrame, radius: float = 1.0) -> DataFrame:
@@ -213,11 +126,18 @@ def in_possession(pairs: DataFrame, radius: float = 1.0) -> DataFrame:
     return pairs.filter(F.col("pair_distance") <= F.lit(radius))
 
 
-def release_points(pairs: DataFrame, possession: float = 1.0) -> DataFrame:
+def rim_arrivals(moments: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The attempts whose ball reaches a rim, with the first such frame as ``rim_ts``."""
+    arrivals = first_match(ball_rows(moments), rim_condition(), out="rim_ts")
+    return attempts.join(arrivals, list(PLAY_KEYS))
+
+
+def release_points(moments: DataFrame, attempts: DataFrame, possession: float = 1.0) -> DataFrame:
     """Per attempt: rim arrival, and the ball's position at the last possession
     frame at or before it.  Attempts lacking either are absent."""
-    until = rows_until(pairs, rim_condition(), out="rim_ts")
-    held = in_possession(until, possession)
+    arrivals = saved(rim_arrivals(moments, attempts), "rim-arrivals")
+    until = attempt_frames(moments, arrivals).filter(F.col("frame_ts") <= F.col("rim_ts"))
+    held = in_possession(frame_pairs(until, ("rim_ts",)), possession)
     # Pairs hold one row per (play, frame_ts), so the latest frame is unique and
     # max_by keeps the aggregate hash-based (fixed-width buffers).
     return held.groupBy(*PLAY_KEYS).agg(
@@ -230,8 +150,8 @@ def release_points(pairs: DataFrame, possession: float = 1.0) -> DataFrame:
     ).select("game_id", "event_id", "msg_type", "shooter_id", "release_ts", "x_loc", "y_loc", "rim_ts")
 
 
-def release_location(pairs: DataFrame) -> DataFrame:
-    return release_points(pairs).select("game_id", "event_id", "msg_type", "release_ts", "x_loc", "y_loc")
+def release_location(moments: DataFrame, attempts: DataFrame) -> DataFrame:
+    return release_points(moments, attempts).select("game_id", "event_id", "msg_type", "release_ts", "x_loc", "y_loc")
 
 
 def outcome_grid(releases: DataFrame, size: float = 1.0, by: tuple[str, ...] = ()) -> DataFrame:
@@ -250,29 +170,9 @@ def sorted_grid(grid: DataFrame) -> DataFrame:
     return grid.orderBy("bin_x", "bin_y")
 
 
-def attempt_pairs(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Ball/shooter pairs of every frame of every attempt.
-
-    The pairs are written once to the shared checkpoint folder: the rim arrival
-    and the release both read them (an aggregate and the join back), and the
-    written table also spares a rerun from the tracking scan after an executor
-    is lost."""
-    return written_pairs(event_moments(moments, shot_attempts(events, player_ids), max_broadcast_rows))
-
-
-def written_pairs(frames: DataFrame) -> DataFrame:
-    """``frame_pairs`` of attempt frames, materialised in the shared checkpoint
-    folder so that the per-play steps can read them twice."""
-    pairs = frame_pairs(frames)
-    return mark_plays(cut_lineage(pairs), plays_fit_broadcast(pairs))
-
-
-def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def shot_distribution(moments: DataFrame, events: DataFrame, player_ids: list[int] | None = None) -> DataFrame:
     """Made and missed counts per one-foot half-court cell at the release point."""
-    pairs = attempt_pairs(moments, events, player_ids, max_broadcast_rows)
-    return sorted_grid(outcome_grid(release_location(pairs)))
+    return sorted_grid(outcome_grid(release_location(moments, shot_attempts(events, player_ids))))
 
 
 def shot_distribution_by_player(moments: DataFrame, events: DataFrame,
@@ -280,6 +180,52 @@ def shot_distribution_by_player(moments: DataFrame, events: DataFrame,
     """The shot chart of every shooter: made and missed counts per (player_id,
     cell), sorted by player and cell.  Same attempts, release rule and binning as
     ``shot_distribution``, so summing over players gives that chart back."""
-    releases = release_points(attempt_pairs(moments, events, player_ids))
+    releases = release_points(moments, shot_attempts(events, player_ids))
     grid = outcome_grid(releases.withColumnRenamed("shooter_id", "player_id"), by=("player_id",))
     return grid.orderBy("player_id", "bin_x", "bin_y")
+
+
+def shot_defenders(moments: DataFrame, releases: DataFrame) -> DataFrame:
+    """Who guarded each shot of ``release_points``: the opponent nearest to the
+    shooter in the release frame (ties: the lower id) and the distance in feet, both
+    NULL without an opponent."""
+    shots = saved(releases, "releases").select(
+        "game_id", "event_id", "shooter_id", (F.col("msg_type") == MADE).alias("made"), F.col("release_ts").alias("frame_ts"))
+    players = moments.filter(F.col("player_id") != BALL_ID).select(
+        "game_id", "event_id", "frame_ts", "player_id", "team_id", "x_loc", "y_loc")
+    on_court = players.join(shots, ["game_id", "event_id", "frame_ts"]).groupBy("game_id", "event_id").agg(
+        F.max("shooter_id").alias("shooter_id"), F.max("made").alias("made"),
+        F.collect_set(F.struct("player_id", "team_id", "x_loc", "y_loc")).alias("players"))
+    shooter = F.filter("players", lambda p: p["player_id"] == F.col("shooter_id"))[0]
+    opponents = F.filter("players", lambda p: p["team_id"] != F.col("shooter.team_id"))
+    nearest = F.array_min(F.transform(opponents, lambda p: F.struct(
+        court.planar_distance(p["x_loc"], p["y_loc"], F.col("shooter.x_loc"), F.col("shooter.y_loc")).alias("distance"),
+        p["player_id"].alias("player_id"))))
+    return on_court.withColumn("shooter", shooter).withColumn("nearest", nearest).select(
+        "game_id", "event_id", "shooter_id", "made", F.col("nearest.player_id").alias("defender_id"),
+        F.col("nearest.distance").alias("defender_distance"))
+
+
+def pass_network(moments: DataFrame, reach: float = 1.0) -> DataFrame:
+    """How often each player passes to each team mate: (team_id, passer_id,
+    receiver_id, passes).
+
+    The player nearest to the ball holds it, if within ``reach`` feet (ties: the lower
+    id).  A pass is a change of holder within one team and play; frames without a
+    holder do not interrupt it.  A frame that several plays share counts for the first
+    of them only, and repeated rows count once."""
+    rows = F.collect_set(F.struct("event_id", "player_id", "team_id", "x_loc", "y_loc"))
+    frames = moments.groupBy("game_id", "frame_ts").agg(F.min("event_id").alias("event_id"), rows.alias("rows"))
+    frames = frames.withColumn("rows", F.filter("rows", lambda r: r["event_id"] == F.col("event_id")))
+    ball = F.filter("rows", lambda r: r["player_id"] == BALL_ID)
+    frames = frames.withColumn("ball", F.get(ball, F.lit(0)))
+    near = F.transform(F.filter("rows", lambda r: r["player_id"] != BALL_ID), lambda r: F.struct(
+        court.planar_distance(r["x_loc"], r["y_loc"], F.col("ball.x_loc"), F.col("ball.y_loc")).alias("distance"),
+        r["player_id"].alias("player_id"), r["team_id"].alias("team_id")))
+    held = frames.withColumn("holder", F.array_min(F.filter(near, lambda p: p["distance"] <= reach))).filter(
+        F.col("holder").isNotNull()).select("game_id", "event_id", "frame_ts", "holder.player_id", "holder.team_id")
+    play = Window.partitionBy(*PLAY_KEYS).orderBy("frame_ts")
+    turns = held.select("team_id", F.col("player_id").alias("receiver_id"), F.lag("player_id").over(play).alias("passer_id"),
+                        F.lag("team_id").over(play).alias("passer_team"))
+    passes = turns.filter((F.col("passer_id") != F.col("receiver_id")) & (F.col("passer_team") == F.col("team_id")))
+    return passes.groupBy("team_id", "passer_id", "receiver_id").agg(F.count("*").alias("passes"))

@@ -5,5 +5,5 @@ d AS (SELECT *, row_number() OVER w AS pos, x_loc - lag(x_loc) OVER w AS dx, y_l
 s AS (SELECT *, sqrt(dx * dx + dy * dy) AS step FROM d),
 k AS (SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY player_id, x_loc, y_loc, quarter, game_clock, shot_clock, game_id
-                                     ORDER BY frame_ts, event_id, step DESC NULLS LAST) AS rn FROM s) WHERE rn = 1)
+                                     ORDER BY frame_ts, event_id, pos) AS rn FROM s) WHERE rn = 1)
 SELECT player_id, game_id, event_id, frame_ts, quarter, game_clock, shot_clock, x_loc, y_loc, step FROM k

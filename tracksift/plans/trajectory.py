@@ -2,8 +2,8 @@
 
 Each ``*_job(spark, data_dir)`` reads ``moments``, ``play_events``,
 ``minutes_played`` and ``players`` Parquet tables from ``data_dir`` and returns
-a DataFrame.  The three report jobs also write their report (one
-space-separated file) when given ``report_dir``.
+a DataFrame.  The report jobs also write their report (one space-separated file)
+as the current version under ``report_dir``; each run replaces the last.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.context import cut_lineage, fresh_dir
+from tracksift.context import fresh_dir
 from tracksift.functions import court
+from tracksift.operators import gaps
 from tracksift.operators import kinematics as K
 from tracksift.operators import shots as S
 from tracksift.sources import reports
@@ -32,8 +33,7 @@ def _minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, df: DataFrame, report_dir: str | None, name: str, header: bool) -> DataFrame:
-    path = report_dir or fresh_dir(spark, name)
-    reports.write_report(df, path, header=header)
+    path = reports.refresh_report(df, report_dir or fresh_dir(spark, name), header=header)
     return reports.read_report(spark, path, df.schema, header=header)
 
 
@@ -208,45 +208,40 @@ def event_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          "x_loc", "y_loc", "radius", "game_clock", "shot_clock")
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ball/shooter pairs, written once for the jobs that read them twice."""
-    return S.attempt_pairs(_moments(spark, data_dir), _events(spark, data_dir))
+def _releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.release_points(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)))
 
 
-def _pairs_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ball/shooter pairs as a plan, for jobs that read them once."""
+def _frame_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.frame_pairs(S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir))))
 
 
 def ball_player_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.ball_player_distance(_pairs_once(spark, data_dir))
+    return S.ball_player_distance(_frame_pairs(spark, data_dir))
 
 
 def in_possession_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.in_possession(_pairs_once(spark, data_dir)).select(
+    return S.in_possession(_frame_pairs(spark, data_dir)).select(
         "game_id", "event_id", "frame_ts", "shooter_id", "x_loc", "y_loc", "pair_distance")
 
 
 def rows_until_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = S.event_moments(_moments(spark, data_dir), S.shot_attempts(_events(spark, data_dir)))
-    # Written once: the anchors and the join back both read the frames.
-    frames = S.mark_plays(cut_lineage(frames), S.plays_fit_broadcast(frames))
     anchor = (F.col("player_id") == F.lit(S.BALL_ID)) & S.rim_condition()
     return S.rows_until(frames, anchor).select(
         "game_id", "event_id", "player_id", "frame_ts", "x_loc", "y_loc", "anchor_ts")
 
 
 def last_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rel = S.release_points(_pairs(spark, data_dir))
-    return rel.select("game_id", "event_id", F.col("release_ts").alias("last_ts"), "rim_ts")
+    return _releases(spark, data_dir).select("game_id", "event_id", F.col("release_ts").alias("last_ts"), "rim_ts")
 
 
 def release_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.release_location(_pairs(spark, data_dir))
+    return _releases(spark, data_dir).select("game_id", "event_id", "msg_type", "release_ts", "x_loc", "y_loc")
 
 
 def outcome_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.outcome_grid(S.release_location(_pairs(spark, data_dir)))
+    return S.outcome_grid(_releases(spark, data_dir))
 
 
 def sorted_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +260,21 @@ def shot_distribution_by_player_job(spark: SparkSession, data_dir: str) -> DataF
     return S.shot_distribution_by_player(_moments(spark, data_dir), _events(spark, data_dir))
 
 
+def shot_defenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest opponent of every shooter when the ball was released."""
+    return S.shot_defenders(_moments(spark, data_dir), _releases(spark, data_dir))
+
+
+def pass_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passes the ball to whom, and how often."""
+    return S.pass_network(_moments(spark, data_dir))
+
+
+def report_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-games and attempts that the reports leave out, each with its reason."""
+    return gaps.report_gaps(_moments(spark, data_dir), _events(spark, data_dir), _minutes(spark, data_dir))
+
+
 def write_report_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Write the sorted shot report as one headed, space-separated file and read
     it back."""

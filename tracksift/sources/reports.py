@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tracksift.sources.tables import next_version
+
 
 def write_report(df: DataFrame, path: str, header: bool = False, replace: bool = False) -> None:
     """Write ``df`` as one space-separated text file in the folder ``path``.
@@ -24,3 +26,12 @@ def write_report(df: DataFrame, path: str, header: bool = False, replace: bool =
 def read_report(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read a report written by :func:`write_report` back with its schema."""
     return spark.read.schema(schema).option("sep", " ").option("header", header).csv(path)
+
+
+def refresh_report(df: DataFrame, path: str, header: bool = False) -> str:
+    """Write ``df`` as the current report under ``path`` and return its folder, which
+    holds one file.  Earlier reports there stay in their own version folders, so a
+    reader never finds half a report and nothing is deleted."""
+    target = next_version(df.sparkSession, path)
+    write_report(df, target, header)
+    return target

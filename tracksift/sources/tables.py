@@ -52,12 +52,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(versions(spark, path))
 
 
-def write_new_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``path``; returns its folder.
-    The number of an interrupted write is not used again."""
-    spark = df.sparkSession
+def next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version of the table at ``path``.  The number of an
+    interrupted write is not used again."""
     vs = versions(spark, path, committed=False)
-    target = version_path(path, (vs[-1] + 1) if vs else 1)
+    return version_path(path, (vs[-1] + 1) if vs else 1)
+
+
+def write_new_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns its folder."""
+    target = next_version(df.sparkSession, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -46,13 +46,17 @@ def _load(spark: SparkSession, path: str | list[str], fmt: str) -> DataFrame:
     reader = spark.read
     if fmt == "csv":
         # Header names, every cell read as text; the declared casts give the types.
-        return reader.option("header", True).option("inferSchema", False).csv(path)
+        # A file whose header differs from the first one's is an error.
+        return reader.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     return reader.format(fmt).load(path)
 
 
-def conform(df: DataFrame, columns: list[tuple[str, str, T.DataType]], what: str) -> DataFrame:
+def conform(df: DataFrame, columns: list[tuple[str, str, T.DataType]], what: str,
+            names: dict[str, str] | None = None) -> DataFrame:
     """Select and cast ``columns`` (source name, output name, type) from ``df``,
-    matching source names case-insensitively after trimming white space."""
+    matching source names case-insensitively after trimming white space.  ``names``
+    maps source names to those that a delivery uses instead."""
+    columns = [((names or {}).get(src, src).strip().lower(), dst, typ) for src, dst, typ in columns]
     by_norm: dict[str, str] = {}
     for name in df.columns:
         by_norm.setdefault(name.strip().lower(), name)
@@ -76,14 +80,25 @@ def read_moments(spark: SparkSession, path: str | list[str], fmt: str = "parquet
     return moments_from(_load(spark, path, fmt))
 
 
-def read_play_events(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+def read_moments_in_order(spark: SparkSession, path: str | list[str], fmt: str = "csv",
+                          names: dict[str, str] | None = None) -> DataFrame:
+    """Scan tracking frames that carry no time but were delivered in order: a bigint
+    ``frame_ts`` numbers the rows as they stand in the files."""
+    columns = [(n, n, t) for n, t in MOMENT_COLUMNS if n != "frame_ts"]
+    ordered = with_sequence(_load(spark, path, fmt), "delivered_order")
+    return conform(ordered, [*columns, ("delivered_order", "frame_ts", T.LongType())], "moments", names)
+
+
+def read_play_events(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
+                     names: dict[str, str] | None = None) -> DataFrame:
     """Scan play-by-play as (game_id, event_id, msg_type, player_id)."""
-    return conform(_load(spark, path, fmt), PLAY_EVENT_COLUMNS, "play_events")
+    return conform(_load(spark, path, fmt), PLAY_EVENT_COLUMNS, "play_events", names)
 
 
-def read_minutes_played(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+def read_minutes_played(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
+                        names: dict[str, str] | None = None) -> DataFrame:
     """Scan box-score playing time as (game_id, player_id, sec)."""
-    return conform(_load(spark, path, fmt), MINUTES_COLUMNS, "minutes_played")
+    return conform(_load(spark, path, fmt), MINUTES_COLUMNS, "minutes_played", names)
 
 
 def with_sequence(df: DataFrame, name: str = "seq") -> DataFrame:

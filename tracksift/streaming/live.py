@@ -189,8 +189,7 @@ def track_peaks(moments: DataFrame, _plays: DataFrame) -> DataFrame:
 
 
 def game_releases(moments: DataFrame, plays: DataFrame) -> DataFrame:
-    pairs = S.written_pairs(S.event_moments(moments, S.shot_attempts(plays)))
-    return S.release_location(pairs).select("event_id", "msg_type", "release_ts", "x_loc", "y_loc", "game_id")
+    return S.release_location(moments, S.shot_attempts(plays)).select("event_id", "msg_type", "release_ts", "x_loc", "y_loc", "game_id")
 
 
 def start_distance(moments: DataFrame, state: str, checkpoint: str, available_now: bool = True):
