@@ -357,3 +357,28 @@ def test_player_report_does_not_depend_on_how_files_are_cut(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     peaks = {(r.player_id, r.highest_speed, r.highest_acc) for r in trajectory.fastest_players_job(spark, d).collect()}
     assert {tuple(r)[:1] + tuple(r)[2:4] for r in one} == peaks
+
+
+def test_saved_words_answer_ranges_without_a_shuffle(spark, scratch):
+    df = spark.createDataFrame([(i, str((i * 37) % 900 - 300)) for i in range(500)] + [(500, None)], "row_id long, v string")
+    bitslice.save_index(bitslice.bitslice_words(df, "row_id", "v"), scratch + "/words")
+    words, slices = bitslice.load_index(spark, scratch + "/words"), bitslice.bitslice_build(df, "row_id", "v")
+    found = bitslice.bitslice_range(words, 100)
+    assert "Exchange" not in _plan(found) and "Exchange" not in _plan(bitslice.bitslice_interval(words, 3, 90))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, bitslice.bitslice_range(slices, 100).collect()))
+    rows = bitslice.bitslice_between(words, -20, 400)
+    sums = [bitslice.bitslice_sum(bitslice.bitslice_filter(index, rows)).first() for index in (words, slices)]
+    assert sums[0] == sums[1] and sums[0].n == sum(-20 <= (i * 37) % 900 - 300 <= 400 for i in range(500))
+
+
+def test_group_summary_of_odd_groups(spark):
+    from tracksift.operators.group_summary import group_summary
+    rows = [("a", v) for v in (5, -7, 5, 5, 2**40)] + [("b", None), (None, 3), (None, 4), ("c", 0), ("", None), ("", -1)]
+    df = spark.createDataFrame([(7 * i, g, None if v is None else str(v)) for i, (g, v) in enumerate(rows)],
+                               "row_id long, g string, v string")
+    got = group_summary(bitmap.bitmap_build(df, "row_id", "g"), bitslice.bitslice_words(df, "row_id", "v"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", 5, 4 + 1, 2**40 + 8, -7, 5, 2**40), ("b", 1, 0, 0, None, None, None), (None, 2, 2, 7, 3, 3, 4),
+        ("c", 1, 1, 0, 0, 0, 0), ("", 2, 1, -1, -1, -1, -1)}
+    empty = df.limit(0)
+    assert group_summary(bitmap.bitmap_build(empty, "row_id", "g"), bitslice.bitslice_words(empty, "row_id", "v")).count() == 0

@@ -8,9 +8,9 @@ rows (NULL or unparsable cells are absent), slice i the present rows whose store
 value has digit i set.
 
 Queries work on whole 64-row words: a comparison with a constant walks the
-digits from low to high with two bitwise recurrences, so its plan is one
-aggregate that gathers the slices of each word and a projection; no row is
-decoded.  Sums weight each slice's popcount by 2^i in ``decimal(38,0)``, exact
+digits from low to high with two bitwise recurrences, so its plan is a projection,
+after an aggregate that gathers the slices of each word if they come apart; no row
+is decoded.  Sums weight each slice's popcount by 2^i in ``decimal(38,0)``, exact
 far beyond 64-bit totals.
 """
 
@@ -62,22 +62,32 @@ def _to_long(wide: DataFrame, n_bits: int, offset: int) -> DataFrame:
             .filter(F.col("bits").isNotNull() & (F.col("bits") != F.lit(0))))
 
 
+def _build(df: DataFrame, row_id: str, col: str, scale: int, n_bits: int | None) -> tuple[DataFrame, int | None, int]:
+    """Wide words of ``df[col]`` with their offset (None if no cell is present) and width."""
+    cells = scaled_cells(df, row_id, col, scale)
+    lo, hi = cells.agg(F.min("scaled"), F.max("scaled")).first()
+    need = _bit_length(hi - lo) if lo is not None else 1
+    if n_bits is not None and n_bits < need:
+        raise ValueError(f"n_bits={n_bits} is too small: values need {need} bits")
+    width = n_bits or need
+    return _wide_words(cells, lo or 0, width), lo, width
+
+
 def bitslice_build(df: DataFrame, row_id: str, col: str, scale: int = 1, n_bits: int | None = None) -> DataFrame:
     """Build the bit-sliced index of ``df[col]`` scaled by ``scale``.
 
     One small aggregate finds the minimum and maximum (index metadata); the
     slices are then built in a single grouped pass keyed by word.
     """
-    cells = scaled_cells(df, row_id, col, scale)
-    lo, hi = cells.agg(F.min("scaled"), F.max("scaled")).first()
-    if lo is None:
-        width = n_bits or 1
-        return _tag(_to_long(_wide_words(cells, 0, width), width, 0), None)
-    need = _bit_length(hi - lo)
-    if n_bits is not None and n_bits < need:
-        raise ValueError(f"n_bits={n_bits} is too small: values need {need} bits")
-    width = n_bits or need
-    return _tag(_to_long(_wide_words(cells, lo, width), width, lo), (lo, width))
+    words, lo, width = _build(df, row_id, col, scale, n_bits)
+    return _tag(_to_long(words, width, lo or 0), None if lo is None else (lo, width))
+
+
+def bitslice_words(df: DataFrame, row_id: str, col: str, scale: int = 1, n_bits: int | None = None) -> DataFrame:
+    """The same index with one row per word, the layout to save for queries."""
+    words, lo, width = _build(df, row_id, col, scale, n_bits)
+    words = words.select("*", F.lit(lo or 0).cast("long").alias("offset"), F.lit(width).alias("n_bits"))
+    return _tag(words, None if lo is None else (lo, width))
 
 
 _META = "_bitslice_meta"
@@ -102,7 +112,9 @@ def index_meta(index: DataFrame) -> tuple[int, int] | None:
 
 
 def gather(index: DataFrame, n_bits: int) -> DataFrame:
-    """Pivot an index back to one row per word (present, s0..)."""
+    """The index with one row per word (present, s0..), as it is if it has that layout."""
+    if "present" in index.columns:
+        return index
     cols = [F.coalesce(F.bit_or(F.when(F.col("slice") == F.lit(PRESENT), F.col("bits"))), _zero()).alias("present")]
     cols += [F.coalesce(F.bit_or(F.when(F.col("slice") == F.lit(i), F.col("bits"))), _zero()).alias(f"s{i}")
              for i in range(n_bits)]
@@ -221,12 +233,28 @@ def bitslice_filter(index: DataFrame, rows: DataFrame) -> DataFrame:
     """Restrict every slice (and the present set) to the row set ``rows``."""
     mask = rows.select("word_id", F.col("bits").alias("mask"))
     j = index.join(mask, "word_id", "inner")
+    if "present" in index.columns:
+        kept = [F.col(c).bitwiseAND(F.col("mask")).alias(c) if c == "present" or c[0] == "s" else F.col(c) for c in index.columns]
+        return j.select(*kept).filter(F.col("present") != F.lit(0))
     return (j.select("slice", "word_id", F.col("bits").bitwiseAND(F.col("mask")).alias("bits"), "offset", "n_bits")
             .filter(F.col("bits") != F.lit(0)))
 
 
+def word_totals(slices: list[str]) -> list[Column]:
+    """Aggregates over words, n present rows and their exact total, from ``present``,
+    ``offset`` and the digit columns ``slices`` (s0, s1, ...)."""
+    n = F.coalesce(F.sum(F.bit_count("present")), _zero()).cast("long")
+    total = F.coalesce(F.max("offset"), _zero()).cast("decimal(38,0)") * n.cast("decimal(38,0)")
+    for name in slices:
+        ones = F.coalesce(F.sum(F.bit_count(name)), _zero()).cast("decimal(38,0)")
+        total = total + F.lit(1 << int(name[1:])).cast("decimal(38,0)") * ones
+    return [n.alias("n"), total.cast("decimal(38,0)").alias("total")]
+
+
 def bitslice_sum(index: DataFrame) -> DataFrame:
     """One row: n present rows and their exact total, in scaled units."""
+    if "present" in index.columns:
+        return index.agg(*word_totals([c for c in index.columns if c[0] == "s"]))
     per_slice = index.groupBy("slice").agg(F.sum(F.bit_count("bits")).cast("long").alias("cnt"),
                                            F.max("offset").alias("offset"))
     weight = rowset.shl(F.lit(1).cast("long"), F.col("slice")).cast("decimal(38,0)")

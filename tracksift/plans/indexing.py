@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracksift.context import fresh_dir
 from tracksift.functions.fixed import fixed_point
 from tracksift.operators import bitmap, bitslice, rowset
+from tracksift.operators.group_summary import group_summary
 from tracksift.sources.tracking import read_table
 
 TABLE = "ledger_rows"
@@ -93,6 +94,10 @@ def _amount_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitslice.bitslice_build(_ledger(spark, data_dir), ROW_ID, "amount", CENTS)
 
 
+def _amount_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bitslice.bitslice_words(_ledger(spark, data_dir), ROW_ID, "amount", CENTS)
+
+
 def bitslice_build_job(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Build the amount index, save it with its offset and width, return it reloaded."""
     path = index_dir or fresh_dir(spark, "amount-bitslice")
@@ -101,11 +106,11 @@ def bitslice_build_job(spark: SparkSession, data_dir: str, index_dir: str | None
 
 
 def bitslice_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bitslice.bitslice_range(_amount_index(spark, data_dir), "1000.00", CENTS)
+    return bitslice.bitslice_range(_amount_words(spark, data_dir), "1000.00", CENTS)
 
 
 def bitslice_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bitslice.bitslice_between(_amount_index(spark, data_dir), "100.00", "1000.00", CENTS)
+    return bitslice.bitslice_between(_amount_words(spark, data_dir), "100.00", "1000.00", CENTS)
 
 
 def bitslice_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,7 @@ def bitslice_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bitslice_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bitslice.bitslice_sum(_amount_index(spark, data_dir))
+    return bitslice.bitslice_sum(_amount_words(spark, data_dir))
 
 
 def indexed_filtered_sum_job(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -124,7 +129,7 @@ def indexed_filtered_sum_job(spark: SparkSession, data_dir: str, index_dir: str
     ledger = _ledger(spark, data_dir)
     bitmap.save_index(bitmap.bitmap_build(ledger, ROW_ID, "status"), f"{root}/status")
     bitmap.save_index(bitmap.bitmap_build(ledger, ROW_ID, "channel"), f"{root}/channel")
-    bitslice.save_index(bitslice.bitslice_build(ledger, ROW_ID, "amount", CENTS), f"{root}/amount")
+    bitslice.save_index(bitslice.bitslice_words(ledger, ROW_ID, "amount", CENTS), f"{root}/amount")
     return filtered_sum_from_indexes(spark, root)
 
 
@@ -138,3 +143,15 @@ def filtered_sum_from_indexes(spark: SparkSession, root: str) -> DataFrame:
     amounts = bitslice.bitslice_interval(amount, "100.00", "5000.00", CENTS, lo_inclusive=True, hi_inclusive=False)
     mask = rowset.rowset_and(rowset.rowset_and(shipped, channels), amounts)
     return bitslice.bitslice_sum(bitslice.bitslice_filter(amount, mask))
+
+
+def indexed_group_report_job(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Count, total, smallest, median and largest amount of every channel, answered
+    from saved index tables only."""
+    root = index_dir or fresh_dir(spark, "ledger-indexes")
+    ledger = _ledger(spark, data_dir)
+    bitmap.save_index(bitmap.bitmap_build(ledger, ROW_ID, "channel"), f"{root}/channel")
+    bitslice.save_index(bitslice.bitslice_words(ledger, ROW_ID, "amount", CENTS), f"{root}/amount")
+    report = group_summary(bitmap.load_index(spark, f"{root}/channel"), bitslice.load_index(spark, f"{root}/amount"))
+    return report.select(F.col("value").alias("channel"), "n_rows", "n", "total", F.col("smallest").alias("min_cents"),
+                         F.col("median").alias("median_cents"), F.col("largest").alias("max_cents"))
