@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracksift.context import fresh_dir
-from tracksift.operators import scoring
-from tracksift.sources import reports
+from tracksift.context import fresh_dir, saved
+from tracksift.operators import scoring, training
+from tracksift.sources import reports, tables
 from tracksift.sources.bundle import read_model_bundle
 from tracksift.sources.tracking import read_table
 
@@ -60,6 +60,19 @@ def bundle_error_report(spark: SparkSession, bundle_path: str, report_dir: str |
     err = F.col("y") - F.col("p")
     report = scored.agg(F.count("*").alias("n"), F.sum("y").alias("sum_y"), F.sum("p").alias("sum_pred"),
                         F.sum(err * err).alias("sse"))
-    path = report_dir or fresh_dir(spark, "scoring-report")
-    reports.write_report(report, path, header=True)
+    path = reports.refresh_report(report, report_dir or fresh_dir(spark, "scoring-report"), header=True)
     return reports.read_report(spark, path, report.schema, header=True)
+
+
+def one_vs_rest_probability(spark: SparkSession, train: DataFrame, rows: DataFrame, key: str, label: int, penalty: float,
+                            model_dir: str | None = None) -> DataFrame:
+    """Probability that each of ``rows`` (key, features) bears ``label``, by a logistic
+    model trained on ``train`` (features, label).  The model is saved as a table under
+    ``model_dir`` and scored as read back from it."""
+    target = F.when(F.col("label") == label, 1.0).otherwise(0.0)
+    examples = saved(train.select("features", target.alias("target")), "examples")
+    model = training.train_logistic(examples, "features", "target", penalty)
+    path = model_dir or fresh_dir(spark, "model")
+    tables.write_new_version(training.model_table(train, [(f"{label} or not", model)]), path)
+    stored = scoring.load_models(tables.read_latest(spark, path))[0]
+    return rows.select(key, scoring.logistic_score("features", stored).alias("probability"))
