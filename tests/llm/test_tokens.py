@@ -8,12 +8,13 @@ from support import odd_dir, sf_dir
 from tokenizers import Tokenizer
 
 from tracksift.llm.jobs import packing_job, token_count_job, tokenizer_file
-from tracksift.llm.packing import fill_patterns, pack
+from tracksift.llm.packing import fill_patterns, knapsack, pack
 from tracksift.llm.token_counts import token_count
 
 # Texts made up to hold unusual white space, marks and special strings.
 ODD = ["", None, " ", "  a  b ", "a\n\n b\t\tc", "it's  we'll x", "x <|endoftext|>  y", "  <|endoftext|>", "\x1c a\x1d\x85b",
        "é ́a", "ΑΣ ΑΣ. İI", "日本語 text", "'s 's'ts", "a" * 5000 + " b" * 9000, "<|startoftext|>a",
+       "word!! a_b_ x..., (y;) don't! dogs'. 5%) ñ…! №7- ½/ ⅷ) \U0001f600! e\u0301. $$$ a$'s ^a^ ~~b~~", "\xa0a.\u2003b,\r\nc\x0b d\x0c",
        *[letter + mark + "a b" for letter, mark in zip("HJTWY", "\u0331\u030c\u0308\u030a\u030a")]]
 
 
@@ -85,6 +86,6 @@ def test_patterns_hold_the_demand_with_few_sequences():
             p = fill_patterns(demand)
             assert (p.uses @ p.counts == demand).all()
             assert (p.counts @ np.arange(1, units + 1) <= units).all()
-            # No packing beats the total length, nor one sequence per piece above half a sequence.
-            bound = max(demand @ np.arange(1, units + 1) / units, demand[units // 2:].sum())
-            assert units < 64 or p.uses.sum() <= bound * 1.02 + 5
+            # No sequence holds more than a worth of 1, so none of the packings has fewer than the demand's.
+            assert knapsack(p.prices, units) @ p.prices <= 1 + 1e-6
+            assert units < 64 or p.uses.sum() <= demand @ p.prices * 1.02 + 5

@@ -10,21 +10,21 @@ The program's size depends on the number of classes, never on that of documents.
 
 from __future__ import annotations
 
-import re
 import unicodedata
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tracksift.context import fresh_dir
-from tracksift.llm.columns import text_column
 
 PIECES = ArrayType(StructType([
     StructField("start", LongType()),
@@ -32,24 +32,42 @@ PIECES = ArrayType(StructType([
     StructField("ids", ArrayType(IntegerType())),
 ]))
 FOUND = StructType([StructField("pieces", PIECES), StructField("doc_tokens", LongType())])
-# White space, and the place between a letter or digit and a full stop or comma.
-BREAK = re.compile(r"[ \n\t\r]+|(?<=[^\W_])(?=[.,])")
+# Marks that the tokenizer separates from a letter or digit before them.  Not the
+# apostrophe, which may belong to the next letters.
+MARKS = '.,;:!?"#$%&()*+-/=@[]^_`{}~\\'
+# How byte-level tokenizers write bytes: visible Latin-1 characters as they are, the
+# other bytes, in order, as the characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+# Documents whose ids are held as Python objects at a time.
+TEXTS_AT_ONCE = 500
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian bytes, encoded on first use.  Beyond
-    ``limit`` words the older half is forgotten."""
+    """Token ids of words as little-endian bytes, encoded on first use.  Marks at a
+    word's end are looked up apart from it.  Beyond ``limit`` words the older half is
+    forgotten."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
+        self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
+
+    def encode(self, word: str) -> list[int]:
+        """The tokenizer's ids.  A word of small letters is a unit that it would only
+        pass on to its model."""
+        if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            return [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(LETTERS))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
+        bare = word.rstrip(MARKS)
+        if len(bare) < len(word) and bare and bare[-1].isalnum():
+            return self[bare] + self[word[len(bare):]]
         if len(self) >= self.limit:
             newer = list(self.items())[len(self) // 2:]
             self.clear()
             self.update(newer)
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids = np.array(self.encode(word), "<u4").tobytes()
         return ids
 
 
@@ -62,35 +80,52 @@ def word_ids(definition: str) -> WordIds:
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> Column:
     """Struct column of ``docs.text``: the document's token ids, ended by ``end_id``,
     as pieces of at most ``capacity`` ids (all but the last are full), with
-    ``doc_tokens``.  The tokenizer must lower case, drop white space and
-    split words at it."""
+    ``doc_tokens``.  The tokenizer must be a byte-level one that lower cases,
+    drops white space and keeps letters together, apart from digits and marks."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
     last = np.array([end_id], "<u4").tobytes()
 
-    def start():
+    def encode(text: str | None, ids_of: Callable[[str], bytes]) -> bytes:
+        text = text or ""
+        if "<|" not in text and "\u03a3" not in text:  # special tokens; a last sigma has a form of its own
+            lower = text.lower()
+            if unicodedata.is_normalized("NFC", lower):  # else marks could join small letters that have no such capital
+                text = lower
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return b"".join(map(ids_of, words)) + last
+
+    def cut(texts: pa.Array, ids_of: Callable[[str], bytes]) -> pa.StructArray:
+        """The texts' pieces, all in one buffer of ids."""
+        found = [encode(text, ids_of) for text in texts.to_pylist()]
+        total = np.array([len(ids) // 4 for ids in found], np.int64)
+        n_pieces = -(-total // capacity)
+        ends = np.append(0, np.cumsum(n_pieces))
+        start = (np.arange(ends[-1]) - np.repeat(ends[:-1], n_pieces)) * capacity
+        length = np.minimum(np.repeat(total, n_pieces) - start, capacity)
+        ids = pa.Array.from_buffers(pa.int32(), int(total.sum()), [None, pa.py_buffer(b"".join(found))])
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), ids)
+        pieces = pa.StructArray.from_arrays([pa.array(start), pa.array(length), ids], ["start", "length", "ids"])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), pa.array(total)],
+                                          ["pieces", "doc_tokens"])
+
+    @F.arrow_udf(FOUND)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = word_ids(definition.value).__getitem__
+        for batch in batches:
+            yield pa.concat_arrays([cut(batch.slice(at, TEXTS_AT_ONCE), ids_of) for at in range(0, len(batch) or 1, TEXTS_AT_ONCE)])
 
-        def one(text: str | None) -> tuple:
-            text = text or ""
-            if "<|" not in text and "\u03a3" not in text:  # special tokens; a last sigma has a form of its own
-                lower = text.lower()
-                if unicodedata.is_normalized("NFC", lower):  # else marks could join small letters that have no such capital
-                    text = lower
-            ids = b"".join(map(ids_of, BREAK.split(text))) + last
-            step = 4 * capacity
-            cut = [np.frombuffer(ids[i:i + step], "<i4") for i in range(0, len(ids), step)]
-            return [(i * capacity, len(piece), piece) for i, piece in enumerate(cut)], len(ids) // 4
-        return one
-
-    return text_column(F.col("text"), FOUND, start)
+    return run.asNondeterministic()(F.col("text"))  # so that no later filter makes Spark compute it twice
 
 
 @dataclass
 class Patterns:
-    """Row p: the pieces of each class in a sequence of pattern p, used ``uses[p]`` times."""
+    """Row p: the pieces of each class in a sequence of pattern p, used ``uses[p]`` times.
+    ``prices`` proves how few sequences could do: no sequence holds pieces worth more
+    than 1, so all pieces' worth is the least possible number."""
 
     counts: np.ndarray
     uses: np.ndarray
+    prices: np.ndarray
 
 
 def knapsack(prices: np.ndarray, units: int) -> np.ndarray:
@@ -122,7 +157,7 @@ def fill_patterns(demand: np.ndarray, most_rounds: int = 3000) -> Patterns:
     used = np.flatnonzero(demand)
     need = demand[used].astype(float)
     if not len(used):
-        return Patterns(np.zeros((0, units), np.int64), np.zeros(0, np.int64))
+        return Patterns(np.zeros((0, units), np.int64), np.zeros(0, np.int64), np.zeros(units))
     basis = np.diag(units // (used + 1)).astype(float)  # column j: a sequence of class j alone
     inverse = np.linalg.inv(basis)
     level = inverse @ need
@@ -145,7 +180,7 @@ def fill_patterns(demand: np.ndarray, most_rounds: int = 3000) -> Patterns:
     rest = demand - uses @ counts
     more = _largest_first(rest)
     keep = uses > 0
-    return Patterns(np.vstack([counts[keep], more]), np.concatenate([uses[keep], np.ones(len(more), np.int64)]))
+    return Patterns(np.vstack([counts[keep], more]), np.concatenate([uses[keep], np.ones(len(more), np.int64)]), prices)
 
 
 def _pivot(inverse: np.ndarray, change: np.ndarray, out: int) -> np.ndarray:
