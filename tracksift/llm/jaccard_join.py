@@ -37,6 +37,9 @@ IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 PACKED = "part int, doc_id long, version int, set long, size int, shingles binary, sets binary"
 #: Documents, and how many shingles of a hash range a set shares with others.
 COUNTED = "doc_id long, version int, set long, size int, shared long"
+#: Documents whose shingles a task holds at a time, and bytes of text per hash range.
+TEXTS_AT_ONCE = 2500
+RANGE_BYTES = 16 << 20
 SHINGLES = StructType([StructField("shingles", ArrayType(LongType()))])
 
 
@@ -92,7 +95,7 @@ def pack_shingles(words: int, bounds: Bounds, parts: int):
     hash range one with the first shingles of all its distinct sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             sets, sizes, first = [], [], {}
             for text in batch.column(1):
                 found = shingles.of(text.as_py())
@@ -233,30 +236,41 @@ def links_between_groups(matrix: DataFrame, links: DataFrame, bounds: Bounds) ->
     members = matrix.select("set").distinct().join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     counted = members.join(members.groupBy("group").agg(F.count("*").alias("members")), "group")
     matrix = stored(matrix.join(counted, "set"), "groups")
+    # From a shingle on, a set shares at most ``left`` with anyone.
+    matrix = matrix.withColumn("left", F.expr("shared - place + 1"))
     unions = stored(matrix.groupBy("shingle", F.col("group").alias("other"), F.col("members").alias("other_members")).agg(
-        F.min("size").alias("least"), F.max("most").alias("reach"), F.count("*").alias("held")), "unions")
+        F.min("size").alias("least"), F.max("most").alias("reach"), F.max("left").alias("room"), F.count("*").alias("held")), "unions")
 
     fits = "least <= most AND reach >= size"
     needed = bounds.smallest_partner("size")
-    # Of the shingles that a set shares, all but needed - 1 can't miss a partner.
-    rare = matrix.where(f"place <= shared - {needed} + 1").join(unions, "shingle")
-    asked = rare.where(f"(members, group) < (other_members, other) AND {fits}").select("set", "other").distinct()
+    # The rarest shingle that a linked pair has in common leaves both enough others.
+    # How many depends on the size of the partner, so of the many copies of one text
+    # only those meet that have the same unusual shingles.
+    smallest = matrix.groupBy("shingle").agg(F.min("size").alias("lowest"))
+    enough = bounds.overlap("size", f"greatest({{0}}, {needed})")
+    rare = matrix.join(smallest, "shingle").where(f"left >= {enough.format('lowest')}").drop("lowest")
+    asked = rare.join(unions, "shingle").where(
+        f"(members, group) < (other_members, other) AND {fits} AND least(left, room) >= {enough.format('least')}")
+    asked = asked.select("set", "other").distinct()
     met = asked.join(matrix.select("set", "size", "most", "shingle"), "set").join(unions, ["shingle", "other"]).where(fits)
     pair = Window.partitionBy("set", "other")
     met = met.withColumn("common", F.count("*").over(pair)).withColumn("lowest", F.min("least").over(pair))
     needed = f"greatest({needed}, {bounds.overlap('size', 'lowest')})"
     met = met.where(f"common >= {needed}").withColumn("place", F.row_number().over(pair.orderBy("held", "shingle")))
-    opened = met.where(f"place <= common - {needed} + 1").select(F.col("set").alias("a"), "size", "most", "shingle", "other")
+    opened = met.withColumn("left", F.expr("common - place + 1")).where(f"left >= {needed}").select(
+        F.col("set").alias("a"), "size", "most", "left", "shingle", "other")
     held = matrix.select(F.col("group").alias("other"), "shingle", F.col("set").alias("b"),
                          F.col("size").alias("least"), F.col("most").alias("reach"))
-    pairs = opened.join(held, ["other", "shingle"]).where(fits).select("a", "b").distinct()
+    # Now that the partner's own size is known, fewer shingles are left to make a link.
+    pairs = opened.join(held, ["other", "shingle"]).where(f"{fits} AND left >= {bounds.overlap('size', 'least')}")
+    pairs = pairs.select("a", "b").distinct()
     return linked(pairs, matrix, bounds.percent)
 
 
 def linked_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """As ``near_duplicates``, with the hash of the text as ``version``."""
     bounds = Bounds(percent)
-    parts = max(docs.count() // 5000, 8)
+    parts = max((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES, 8)
     # The text's hash tells documents apart that share an id.
     texts = docs.select("doc_id", "text", F.hash("text").alias("version"))
     packed = texts.mapInArrow(pack_shingles(words, bounds, parts), PACKED)
