@@ -1,10 +1,10 @@
 """Bulk scoring with linear and logistic models.
 
 A model is a coefficient vector and an intercept.  Models are small, so they are
-read once on the driver and inlined into the projection: each prediction is an
-unrolled sum of ``features[j] * coef_j`` terms that whole-stage code generation
-compiles into a tight loop, with no Python in the row path.  Products and sums
-are in double precision, added left to right (j = 0, 1, ...), then the intercept.
+read once on the driver and put into the projection as array constants; a
+prediction is a fold over the products of features and coefficients, with no Python
+in the row path.  Products and sums are in double precision, added left to right
+(j = 0, 1, ...), then the intercept.
 A row is valid for a model when its feature array is not NULL and has exactly the
 model's width; invalid rows score NULL rather than failing the job.
 """
