@@ -9,9 +9,7 @@ the words; no row is decoded and no group is sorted or gathered.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracksift.context import saved
@@ -21,37 +19,30 @@ DIGITS = 4
 RANKS = ("smallest", "median", "largest")
 
 
-def both(a: Column, b: Column) -> Column:
-    return a.bitwiseAND(b)
-
-
-def having(digit: Column, place: int) -> Column:
-    """Rows of a word whose digit at ``place`` is ``digit`` (0 or 1)."""
-    return F.bitwise_not(F.col(f"s{place}").bitwiseXOR(-digit))
+def digits_at(pattern: int, low: int, high: int) -> str:
+    """Rows of a word whose digits from ``low`` to ``high - 1`` are those of ``pattern``."""
+    return " & ".join(f"s{i}" if pattern >> (i - low) & 1 else f"(~s{i})" for i in range(low, high))
 
 
 def next_digits(words: DataFrame, state: DataFrame, high: int, n_bits: int) -> DataFrame:
     """``state`` after one pass: digits from ``high - 1`` down to ``low`` are known too."""
     low = max(0, high - DIGITS)
     patterns = range(1 << (high - low))
-    known = words.join(state, words["value"].eqNullSafe(state["group"])).select("*", *[
-        reduce(both, [having(F.shiftright(rank, i).bitwiseAND(F.lit(1)), i) for i in range(high, n_bits)],
-               F.col("present")).alias(f"{rank}_rows") for rank in RANKS])
-    counts = [F.sum(F.bit_count(reduce(both, [having(F.lit(p >> (i - low) & 1).cast("long"), i) for i in range(low, high)],
-                                       F.col(f"{rank}_rows")))).alias(f"{rank}_{p}") for rank in RANKS for p in patterns]
+    known = words.join(state, words["value"].eqNullSafe(state["group"])).selectExpr("*", *[
+        " & ".join(["present", *[f"(~(s{i} ^ -(shiftright({rank}, {i}) & 1L)))" for i in range(high, n_bits)]]) + f" AS {rank}_rows"
+        for rank in RANKS])
     kept = [c for c in state.columns if c != "group"]
-    counted = known.groupBy("group").agg(*[F.first(c).alias(c) for c in kept], *counts)
+    counted = known.groupBy("group").agg(F.expr(f"first(struct({', '.join(kept)}))").alias("before"), *[
+        F.expr(f"array({', '.join(f'sum(bit_count({rank}_rows & {digits_at(p, low, high)}))' for p in patterns)})").alias(f"{rank}_counts")
+        for rank in RANKS]).select("group", "before.*", *[f"{rank}_counts" for rank in RANKS])
     found = []
     for rank in RANKS:
-        below, digits, left = F.lit(0), F.lit(None), F.lit(None)
-        for p in patterns:
-            upto = below + F.col(f"{rank}_{p}")
-            here = (F.col(f"{rank}_left") > below) & (F.col(f"{rank}_left") <= upto)
-            digits, left = F.when(here, F.lit(p)).otherwise(digits), F.when(here, F.col(f"{rank}_left") - below).otherwise(left)
-            below = upto
-        found += [(F.col(rank) + F.shiftleft(digits.cast("long"), low)).alias(rank), left.cast("long").alias(f"{rank}_left")]
-    others = [c for c in kept if c not in RANKS and c.removesuffix("_left") not in RANKS]
-    return saved(counted.select("group", *others, *found), "ranks")
+        upto = [" + ".join(f"{rank}_counts[{q}]" for q in range(p + 1)) for p in patterns]
+        reached = [f"WHEN {rank}_left > 0 AND {rank}_left <= {total} THEN" for total in upto]
+        digits = " ".join(f"{case} {p}L" for p, case in enumerate(reached))
+        passed = " ".join(f"{case} {total}" for case, total in zip(reached, ["0L", *upto]))
+        found += [f"{rank} + shiftleft(CASE {digits} END, {low}) AS {rank}", f"{rank}_left - CASE {passed} END AS {rank}_left"]
+    return saved(counted.selectExpr("group", "n_rows", "n", "total", *found), "ranks")
 
 
 def group_summary(groups: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -63,7 +54,7 @@ def group_summary(groups: DataFrame, numbers: DataFrame) -> DataFrame:
     slices = [f"s{i}" for i in range(n_bits)]
     held = groups.join(gather(numbers, n_bits).select("word_id", "present", *slices), "word_id", "left")
     words = saved(held.select("value", "bits", F.lit(offset).cast("long").alias("offset"), *[
-        F.coalesce(both(F.col(c), F.col("bits")), F.lit(0).cast("long")).alias(c) for c in ("present", *slices)]), "group-words")
+        F.expr(f"coalesce({c} & bits, 0L) AS {c}") for c in ("present", *slices)]), "group-words")
     totals = words.groupBy(F.col("value").alias("group")).agg(
         F.sum(F.bit_count("bits")).cast("long").alias("n_rows"), *word_totals(slices))
     first = {"smallest": F.least(F.lit(1), "n"), "median": F.expr("(n + 1) div 2"), "largest": F.col("n")}
