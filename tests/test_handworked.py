@@ -251,3 +251,17 @@ def test_linear_score_of_any_width(spark, width):
         total += x * c
     row = spark.createDataFrame([(features,)], "f array<float>").select(linear_score("f", LinearModel(1, tuple(coef), 0.5)))
     assert row.first()[0] == total + 0.5
+
+
+def test_wide_bundle_comes_in_small_batches(scratch):
+    from tracksift.sources.bundle import BATCH_BYTES, BundleReader
+    n, d = 5000, 784
+    x = np.arange(n * d, dtype="<f4").reshape(n, d)
+    path = os.path.join(scratch, "wide.bin")
+    with open(path, "wb") as f:
+        f.write(struct.pack("<ii", n, d) + x.tobytes() + np.arange(n, dtype="<f4").tobytes() + np.ones(d + 1, "<f4").tobytes())
+    reader = BundleReader([path], 4000)
+    batches = [b for part in reader.partitions() for b in reader.read(part)]
+    assert len(batches) > 3 and max(b.nbytes for b in batches) < 1.1 * BATCH_BYTES
+    assert np.array_equal(np.concatenate([b.column(1).flatten().to_numpy() for b in batches]).reshape(n, d), x)
+    assert np.concatenate([b.column(2).to_numpy() for b in batches]).tolist() == list(range(n))

@@ -23,6 +23,8 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, Struc
 FORMAT = "model_bundle"
 HEADER_BYTES = 8
 DEFAULT_ROWS_PER_SPLIT = 65536
+# Features and coefficients in one Arrow batch, whatever the model's width.
+BATCH_BYTES = 8 << 20
 
 SCHEMA = StructType([
     StructField("position", LongType(), False),
@@ -98,24 +100,23 @@ class BundleReader(DataSourceReader):
 
         if partition.stop <= partition.start:
             return
-        n, d, a, b = partition.n, partition.d, partition.start, partition.stop
+        n, d = partition.n, partition.d
         filesystem, inner = _open(partition.path)
         with filesystem.open_input_file(inner) as f:
-            f.seek(HEADER_BYTES + 4 * d * a)
-            x = np.frombuffer(f.read(4 * d * (b - a)), dtype="<f4").reshape(b - a, d)
-            f.seek(HEADER_BYTES + 4 * n * d + 4 * a)
-            y = np.frombuffer(f.read(4 * (b - a)), dtype="<f4")
-            f.seek(HEADER_BYTES + 4 * n * d + 4 * n)
-            tail = np.frombuffer(f.read(4 * d + 4), dtype="<f4")
-        coef, intercept = tail[:d], tail[d]
-        rows = b - a
-        offsets = pa.array(np.arange(0, rows * d + 1, d, dtype=np.int32))
-        features = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), type=pa.float32()))
-        coefs = pa.ListArray.from_arrays(offsets, pa.array(np.tile(coef, rows), type=pa.float32()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(a, b, dtype=np.int64)), features, pa.array(y, type=pa.float32()), coefs,
-             pa.array(np.full(rows, intercept, dtype=np.float32), type=pa.float32())],
-            names=["position", "features", "y", "coef", "intercept"])
+            def floats(place: int, count: int) -> np.ndarray:
+                f.seek(HEADER_BYTES + 4 * place)
+                return np.frombuffer(f.read(4 * count), dtype="<f4")
+
+            coef, intercept = floats(n * d + n, d), floats(n * d + n + d, 1)
+            step = max(1, BATCH_BYTES // (8 * max(d, 1)))
+            for a in range(partition.start, partition.stop, step):
+                rows = min(step, partition.stop - a)
+                ends = pa.array(np.arange(rows + 1, dtype=np.int32) * d)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(a, a + rows)), pa.ListArray.from_arrays(ends, pa.array(floats(a * d, rows * d))),
+                     pa.array(floats(n * d + a, rows)), pa.ListArray.from_arrays(ends, pa.array(np.tile(coef, rows))),
+                     pa.array(np.repeat(intercept, rows))],
+                    names=["position", "features", "y", "coef", "intercept"])
 
 
 class ModelBundleDataSource(DataSource):
