@@ -256,24 +256,6 @@ def test_player_game_kinematics_agrees_with_the_separate_reports(spark):
     per_game.unpersist()
 
 
-def test_a_replayed_epoch_is_written_once(spark, scratch):
-    from tracksift.sources import ingest
-    path = f"{scratch}/frames"
-    rows = spark.createDataFrame([(1, 10, "a"), (1, 10, "a"), (2, 11, "b")], "game_id long, player_id long, v string")
-    ingest.write_epoch(rows, path, 0)
-    ingest.write_epoch(rows.filter(F.col("game_id") == 1), path, 1)
-    assert ingest.stored_epoch_games(spark, path, 1) == [1]
-    ingest.write_epoch(rows, path, 1)
-    ingest.write_epoch(rows.limit(0), path, 2)
-    schema = "game_id long, player_id long, v string, epoch long"
-    stored = spark.read.schema(schema).parquet(path).select("game_id", "player_id", "v", "epoch")
-    got = sorted(tuple(r) for r in stored.collect())
-    # Repeated rows of one batch are kept; the replay of epoch 1 adds only game 2,
-    # which its first attempt had not committed.
-    assert got == [(1, 10, "a", 0), (1, 10, "a", 0), (1, 10, "a", 1), (1, 10, "a", 1),
-                   (2, 11, "b", 0), (2, 11, "b", 1)]
-
-
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
 def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
     from support import odd_dir
@@ -300,23 +282,74 @@ def test_shot_chart_is_the_same_when_attempts_are_shuffled(spark, where):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_a_retried_stream_batch_leaves_the_report_unchanged(spark, scratch):
+@pytest.fixture()
+def halves(spark):
+    """The smallest tracking table as two deliveries that share every track."""
+    from tracksift.streaming import live as L
+    rows = L.tagged_rows(spark.read.parquet(f"{sf_dir('0.001')}/moments.parquet"), None)
+    half = F.pmod(F.xxhash64("m.event_id", "m.frame_ts"), F.lit(2))
+    return rows.filter(half == 0), rows.filter(half == 1)
+
+
+def _live_distance(spark, state):
+    """The kept distance report, and the one over the whole table."""
     from tracksift.sources.tracking import read_minutes_played
     from tracksift.streaming import live as L
     d = sf_dir("0.001")
     minutes = read_minutes_played(spark, f"{d}/minutes_played.parquet")
-    rows = L.tagged_rows(spark.read.parquet(f"{d}/moments.parquet"), None)
-    half = F.pmod(F.xxhash64("m.event_id", "m.frame_ts"), F.lit(2))
-    first, second = rows.filter(half == 0), rows.filter(half == 1)
-    state = f"{scratch}/state"
-    L.apply_batch(first, 0, state, False, L.game_metres, L.PLAYER_GAME)
-    L.apply_batch(second, 1, state, False, L.game_metres, L.PLAYER_GAME)
-    L.apply_batch(second, 1, state, False, L.game_metres, L.PLAYER_GAME)
-    got = {tuple(r) for r in L.distance_report(spark, state, minutes).collect()}
-    expected = {tuple(r) for r in K.distance_per_quarter(read_moments(spark, f"{d}/moments.parquet"), minutes).collect()}
+    expected = K.distance_per_quarter(read_moments(spark, f"{d}/moments.parquet"), minutes)
+    return [{tuple(r) for r in df.collect()} for df in (L.distance_report(spark, state, minutes), expected)]
+
+
+def test_a_retried_stream_batch_leaves_the_report_unchanged(spark, scratch, halves):
+    from tracksift.streaming import live as L
+    for batch in (halves[0], halves[1], halves[1], halves[0]):
+        L.apply_batch(batch, scratch, False, L.game_metres, L.PLAYER_GAME)
+    got, expected = _live_distance(spark, scratch)
+    assert got == expected and len(got) > 0
+
+
+def test_a_half_written_game_is_completed(spark, scratch, halves):
+    from tracksift.sources import ingest
+    from tracksift.streaming import live as L
+    L.apply_batch(halves[0], scratch, False, L.game_metres, L.PLAYER_GAME)
+    # The second batch dies when it has written some of its frames and results.
+    some = halves[1].select("m.*").filter("src_row % 3 = 0")
+    ingest.write_by_game(some, f"{scratch}/{L.MOMENTS}")
+    wrong = some.select("game_id", "player_id").distinct().selectExpr("*", "true AS found", "1e9D AS metres")
+    lost = tables.write_new_version(wrong, f"{scratch}/{L.RESULTS}")
+    os.remove(f"{lost}/_SUCCESS")
+    L.apply_batch(halves[1], scratch, False, L.game_metres, L.PLAYER_GAME)
+    got, expected = _live_distance(spark, scratch)
+    assert got == expected and len(got) > 0
+
+
+def test_a_new_checkpoint_over_old_state_adds_only_new_files(spark, scratch):
+    from tracksift.streaming import live as L
+    moments = spark.read.parquet(f"{sf_dir('0.001')}/moments.parquet")
+    half = F.pmod(F.xxhash64("event_id", "frame_ts"), F.lit(2))
+    for n in (0, 1):
+        moments.filter(half == n).write.mode("append").parquet(f"{scratch}/in")
+        stream = L.moments_stream(spark, f"{scratch}/in", moments.schema)
+        L.start_distance(stream, f"{scratch}/state", f"{scratch}/checkpoint{n}").awaitTermination()
+    got, expected = _live_distance(spark, f"{scratch}/state")
     assert got == expected and len(got) > 0
 
 
+def test_a_stream_batch_reads_only_the_folders_of_its_games(spark, scratch):
+    from tracksift.sources import ingest
+    from tracksift.streaming import live as L
+    rows = L.tagged_rows(spark.read.parquet(f"{sf_dir('0.001')}/moments.parquet"), None).select("m.*")
+    for game in (1, 2, 3):
+        ingest.write_by_game(rows.withColumn("game_id", F.lit(game).cast("long")), f"{scratch}/{L.MOMENTS}")
+    units = spark.createDataFrame([(2, r.player_id) for r in rows.select("player_id").distinct().collect()],
+                                  "game_id long, player_id long")
+    frames = L.stored_frames(spark, scratch, units, L.PLAYER_GAME)
+    assert "PartitionFilters: [isnotnull(game_id" in _plan(frames) or "PartitionFilters: [(pmod(game_id" in _plan(frames)
+    assert frames.count() == rows.count()
+    assert {r[0] for r in frames.select("game_id").distinct().collect()} == {2}
+
+
 def test_a_report_job_replaces_its_last_report(spark, scratch):
     for job in (trajectory.distance_per_quarter_job, trajectory.fastest_players_job, trajectory.shot_distribution_job):
         path = f"{scratch}/{job.__name__}"

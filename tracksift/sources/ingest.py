@@ -2,9 +2,8 @@
 
 A delivery may repeat rows, re-deliver earlier batches or bring late rows.  The
 merge keeps one row per key: the batch is de-duplicated on the key and anti-joined
-with the rows already stored for the games it touches (the table is partitioned
-by ``game_id``, so only those partitions are read), and only rows that are new are
-appended.  Loading the same or an overlapping batch again appends nothing, and a
+with the rows already stored for the games it touches (see ``of_same_games``), and
+only rows that are new are appended.  Loading the same or an overlapping batch again appends nothing, and a
 job that dies half-way is completed by running it again.  No stored file is ever
 rewritten or deleted.
 """
@@ -20,6 +19,8 @@ from tracksift.sources.tracking import MOMENT_COLUMNS, PLAY_EVENT_COLUMNS, momen
 MOMENT_KEY = ["game_id", "event_id", "player_id", "frame_ts"]
 PLAY_KEY = ["game_id", "event_id"]
 PARTITION = "game_id"
+# Games whose ids leave the same remainder are read together.
+GAME_SLOTS = 1024
 
 MOMENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in MOMENT_COLUMNS])
 PLAY_SCHEMA = T.StructType([T.StructField(dst, t, True) for _, dst, t in PLAY_EVENT_COLUMNS])
@@ -39,12 +40,23 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def of_same_games(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``stored`` that can belong to a game of ``batch``: those whose game id
+    leaves a remainder by ``GAME_SLOTS`` that the batch has, too.
+
+    Only the remainders, of which there are at most ``GAME_SLOTS``, pass through the
+    driver.  They are literals in the plan, so that Spark leaves out the other
+    games' folders before it reads anything."""
+    slot = F.pmod(F.col(PARTITION), F.lit(GAME_SLOTS))
+    slots = [r[0] for r in batch.select(slot).distinct().collect() if r[0] is not None]
+    return stored.filter(slot.isin(slots))
+
+
 def merge_rows(spark: SparkSession, batch: DataFrame, path: str, key: list[str], schema: T.StructType) -> int:
     """Append the rows of ``batch`` whose key is not stored yet; returns how many."""
     clean = batch.select(*schema.names).dropDuplicates(key)
     if _exists(spark, path):
-        games = clean.select(PARTITION).distinct()
-        stored = read_keyed(spark, path, schema).join(games, PARTITION, "left_semi").select(*key)
+        stored = of_same_games(read_keyed(spark, path, schema), batch).select(*key)
         clean = clean.join(stored, key, "left_anti")
     fresh = clean.persist()
     try:
@@ -65,29 +77,6 @@ def write_by_game(df: DataFrame, path: str) -> None:
     df.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
-def stored_epoch_games(spark: SparkSession, path: str, epoch: int) -> list[int]:
-    """Games whose rows of ``epoch`` are already committed under ``path``."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{PARTITION}=*/epoch={epoch}")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return sorted(int(st.getPath().getParent().getName().split("=", 1)[1]) for st in found)
-
-
-def write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    """Append ``df`` as the rows of one stream epoch (micro-batch) to the table at
-    ``path``, partitioned by game and epoch.  Games whose rows of this epoch are
-    already committed are skipped, so a batch that is run again after a failure
-    adds nothing twice; nothing stored is read, rewritten or removed.  (Spark
-    commits a write job's partition folders only when the job succeeds.)"""
-    out = df if "epoch" in df.columns else df.withColumn("epoch", F.lit(epoch).cast("long"))
-    out = out.filter(F.col("epoch") == F.lit(epoch))
-    done = stored_epoch_games(df.sparkSession, path, epoch)
-    if done:
-        out = out.filter(~F.col(PARTITION).isin(done))
-    out.hint("rebalance", PARTITION).write.mode("append").partitionBy(PARTITION, "epoch").parquet(path)
-
-
 def merge_moments(spark: SparkSession, batch: DataFrame, path: str) -> int:
     """Merge delivered tracking frames into the table at ``path`` on
     (game_id, event_id, player_id, frame_ts)."""
@@ -101,7 +90,3 @@ def merge_play_events(spark: SparkSession, batch: DataFrame, path: str) -> int:
 
 def read_moments_table(spark: SparkSession, path: str) -> DataFrame:
     return read_keyed(spark, path, MOMENT_SCHEMA)
-
-
-def games_of(df: DataFrame) -> DataFrame:
-    return df.select(F.col(PARTITION)).distinct()

@@ -11,6 +11,8 @@ FileSystem of the session, so any Hadoop-supported store works.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 VERSION_PREFIX = "v="
 
@@ -48,6 +50,17 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version_path(path, vs[-1]))
 
 
+def read_versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of all committed versions, each with its number ``v``; none if nothing is stored."""
+    schema = StructType([*schema.fields, StructField("v", IntegerType())])
+    committed = versions(spark, path)
+    if not committed:
+        return spark.createDataFrame([], schema)
+    broken = sorted({*versions(spark, path, committed=False)} - {*committed})
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.filter(~F.col("v").isin(broken)) if broken else rows
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(versions(spark, path))
 

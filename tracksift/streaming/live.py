@@ -5,27 +5,22 @@ any order, with repeated and late rows.  The per-track results depend on the
 whole track in frame order, so a late row can change values already reported.
 The jobs therefore keep state as tables rather than as in-memory window state:
 
-1. every micro-batch's frames are appended under its epoch to a table
-   partitioned by game and epoch; a game whose rows of that epoch are already
-   committed is skipped, so a batch run again after a failure adds nothing
-   twice and the write never reads the stored frames; play-by-play, whose
+1. every micro-batch's frames are appended to a table partitioned by game, each
+   with the file and row it was delivered in.  A batch that runs again, whether
+   after a half-written attempt or under a new checkpoint, appends the same
+   deliveries again, and readers count each delivery once.  Play-by-play, whose
    entries are re-sent as copies, is merged on its key (``sources.ingest``);
 2. the results of only the *units* that the batch touched are recomputed from
-   those tables with the batch operators, and appended under the batch's epoch
-   together with a marker row per recomputed unit.  A unit is the smallest group
-   whose result the other rows cannot change: a player's game for the distance
-   report (repeated frames are removed across that player's plays), a track
-   (game, play, player) for the peak speeds, and a play for the shot chart;
-3. the report is a small aggregate over the newest epoch of every unit.
+   those tables with the batch operators and saved as the next version of the
+   results.  A unit is the smallest group whose result the other rows cannot
+   change: a player's game for distances and the per-game figures (repeated frames
+   are removed across that player's plays), a track (game, play, player) for the
+   peak speeds, and a play for the shot chart;
+3. the report is a small aggregate over the newest version of every unit.
 
 No row is dropped for lateness: a late row re-runs its unit as if it had arrived
-in order.  Structured Streaming's checkpoint records which input files are done;
-a batch replayed after a failure skips what its first attempt committed,
-repeats the same merges (which append nothing) and the same recomputation under
-the same epoch,
-so restarting from the checkpoint neither loses nor double-counts frames.  The work per batch grows
-with the units it touches (one play, or one player's game), not with the
-history of the stream or of a game.
+in order.  The work per batch grows with the games it touches, not with the
+history of the stream.
 """
 
 from __future__ import annotations
@@ -38,13 +33,12 @@ from pyspark.sql import types as T
 
 from tracksift.operators import kinematics as K
 from tracksift.operators import shots as S
-from tracksift.sources import ingest
+from tracksift.sources import ingest, tables
 from tracksift.sources.tracking import MOMENT_COLUMNS, PLAY_EVENT_COLUMNS
 
 MOMENTS = "moments"
 PLAYS = "play_events"
-DERIVED = "results"
-MARKERS = "recomputed_units"
+RESULTS = "results"
 # Units of recomputation (see above); every key is a bigint and game_id comes first.
 PLAYER_GAME = ("game_id", "player_id")
 TRACK = ("game_id", "event_id", "player_id")
@@ -78,35 +72,35 @@ def _path(state: str, name: str) -> str:
     return f"{state.rstrip('/')}/{name}"
 
 
-def marker_schema(unit: tuple[str, ...]) -> T.StructType:
-    return T.StructType([T.StructField(k, T.LongType()) for k in unit] + [T.StructField("epoch", T.LongType())])
+def latest(spark: SparkSession, state: str, unit: tuple[str, ...], values: str) -> DataFrame:
+    """The newest result of every unit that has one; ``values`` are the result's
+    columns as DDL."""
+    fields = T.StructType.fromDDL(values)
+    keys = [T.StructField(k, T.LongType()) for k in unit]
+    schema = T.StructType([*keys, T.StructField("found", T.BooleanType()), *fields])
+    rows = tables.read_versions(spark, _path(state, RESULTS), schema)
+    newest = rows.groupBy(*unit).agg(F.max(F.struct("v", "found", *fields.names)).alias("r"))
+    return newest.filter("r.found").select(*unit, *[f"r.{n}" for n in fields.names])
 
 
-def latest(spark: SparkSession, state: str, schema: T.StructType, unit: tuple[str, ...]) -> DataFrame:
-    """Rows of the newest recomputation of every unit."""
-    markers = ingest.read_keyed(spark, _path(state, MARKERS), marker_schema(unit))
-    newest = markers.groupBy(*unit).agg(F.max("epoch").alias("epoch"))
-    derived = ingest.read_keyed(spark, _path(state, DERIVED), schema)
-    return derived.join(newest, [*unit, "epoch"], "inner").dropDuplicates().drop("epoch")
+def stored_frames(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...]) -> DataFrame:
+    """All frames of ``units``, each delivery once, read from the folders of their games."""
+    frames = ingest.of_same_games(ingest.read_keyed(spark, _path(state, MOMENTS), STATE_MOMENT_SCHEMA), units)
+    return frames.join(units, list(unit), "left_semi").distinct().select(*ingest.MOMENT_SCHEMA.names)
 
 
-def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...], epoch: int,
+def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...],
                per_unit: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Recompute the touched ``units`` from the state tables: the stored rows
-    are narrowed to the touched games (the tables' partition column) and then
-    to the touched units, by semi-joins."""
+    """Save new results of the touched ``units``.  Each unit also gets a row without a
+    result, which holds if it has none any more."""
     us = units.persist()
     try:
-        games = us.select("game_id").distinct()
-        moments = (ingest.read_keyed(spark, _path(state, MOMENTS), STATE_MOMENT_SCHEMA)
-                   .join(games, "game_id", "left_semi").join(us, list(unit), "left_semi")
-                   .select(*ingest.MOMENT_SCHEMA.names))
-        plays = ingest.read_keyed(spark, _path(state, PLAYS), ingest.PLAY_SCHEMA).join(games, "game_id", "left_semi")
-        if "event_id" in unit:
-            plays = plays.join(us.select("game_id", "event_id").distinct(), ["game_id", "event_id"], "left_semi")
-        out = per_unit(moments, plays).withColumn("epoch", F.lit(epoch).cast("long"))
-        ingest.write_epoch(out, _path(state, DERIVED), epoch)
-        ingest.write_epoch(us.select(*unit), _path(state, MARKERS), epoch)
+        plays = ingest.of_same_games(ingest.read_keyed(spark, _path(state, PLAYS), ingest.PLAY_SCHEMA), us)
+        shared = [k for k in unit if k in plays.columns]
+        plays = plays.join(us.select(*shared).distinct(), shared, "left_semi")
+        found = per_unit(stored_frames(spark, state, us, unit), plays).withColumn("found", F.lit(True))
+        none = us.withColumn("found", F.lit(False))
+        tables.write_new_version(found.unionByName(none, allowMissingColumns=True), _path(state, RESULTS))
     finally:
         us.unpersist()
 
@@ -127,24 +121,24 @@ def tagged_rows(moments: DataFrame, plays: DataFrame | None) -> DataFrame:
     return out
 
 
-def apply_batch(batch: DataFrame, epoch: int, state: str, with_plays: bool,
+def apply_batch(batch: DataFrame, state: str, with_plays: bool,
                 per_unit: Callable[[DataFrame, DataFrame], DataFrame], unit: tuple[str, ...]) -> None:
     """Apply one micro-batch of the tagged stream (see ``tagged_rows``) to the state
-    under ``state``.  Running it again with the same batch and epoch, as happens
-    when a batch is retried after a failure, leaves the reports unchanged."""
+    under ``state``.  Running it again with the same batch, as happens when a batch
+    is retried after a failure, leaves the reports unchanged."""
     spark = batch.sparkSession
     rows = batch.persist()
     try:
         m = rows.filter(F.col("kind") == "m").select("m.*")
         p = rows.filter(F.col("kind") == "p").select("p.*")
-        ingest.write_epoch(m, _path(state, MOMENTS), epoch)
+        ingest.write_by_game(m, _path(state, MOMENTS))
         if with_plays:
             ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
         touched = m.select(*unit)
         if with_plays and all(k in p.columns for k in unit):
             touched = touched.unionByName(p.select(*unit))
         touched = touched.dropna().distinct()
-        _recompute(spark, state, touched, unit, epoch, per_unit)
+        _recompute(spark, state, touched, unit, per_unit)
     finally:
         rows.unpersist()
 
@@ -156,25 +150,20 @@ def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: s
     ``per_unit`` computes the results of the units (keyed by ``unit``) whose
     frames and plays it is given."""
 
-    def each_batch(batch: DataFrame, epoch: int) -> None:
-        apply_batch(batch, epoch, state, plays is not None, per_unit, unit)
+    def each_batch(batch: DataFrame, _epoch: int) -> None:
+        apply_batch(batch, state, plays is not None, per_unit, unit)
 
     writer = tagged_rows(moments, plays).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-# --- the three reports ----------------------------------------------------------
+# --- the reports ----------------------------------------------------------------
 
-DISTANCE_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("metres", T.DoubleType()),
-                                T.StructField("epoch", T.LongType()), T.StructField("game_id", T.LongType())])
-PEAKS_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("event_id", T.LongType()),
-                             T.StructField("max_speed", T.DoubleType()), T.StructField("max_acc", T.DoubleType()),
-                             T.StructField("epoch", T.LongType()), T.StructField("game_id", T.LongType())])
-RELEASE_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("msg_type", T.IntegerType()),
-                               T.StructField("release_ts", T.TimestampType()), T.StructField("x_loc", T.DoubleType()),
-                               T.StructField("y_loc", T.DoubleType()), T.StructField("epoch", T.LongType()),
-                               T.StructField("game_id", T.LongType())])
+DISTANCE = "metres double"
+PEAKS = "max_speed double, max_acc double"
+GAME_FIGURES = f"{DISTANCE}, {PEAKS}"
+RELEASE = "msg_type int, release_ts timestamp, x_loc double, y_loc double"
 
 
 def game_metres(moments: DataFrame, _plays: DataFrame) -> DataFrame:
@@ -188,6 +177,10 @@ def track_peaks(moments: DataFrame, _plays: DataFrame) -> DataFrame:
         .select("player_id", "event_id", "max_speed", "max_acc", "game_id")
 
 
+def game_figures(moments: DataFrame, _plays: DataFrame) -> DataFrame:
+    return K.player_game_kinematics(moments)
+
+
 def game_releases(moments: DataFrame, plays: DataFrame) -> DataFrame:
     return S.release_location(moments, S.shot_attempts(plays)).select("event_id", "msg_type", "release_ts", "x_loc", "y_loc", "game_id")
 
@@ -200,23 +193,31 @@ def start_fastest(moments: DataFrame, state: str, checkpoint: str, available_now
     return start(moments, None, state, checkpoint, track_peaks, TRACK, available_now)
 
 
+def start_game_figures(moments: DataFrame, state: str, checkpoint: str, available_now: bool = True):
+    return start(moments, None, state, checkpoint, game_figures, PLAYER_GAME, available_now)
+
+
 def start_shots(moments: DataFrame, plays: DataFrame, state: str, checkpoint: str, available_now: bool = True):
     return start(moments, plays, state, checkpoint, game_releases, PLAY, available_now)
 
 
 def distance_report(spark: SparkSession, state: str, minutes: DataFrame) -> DataFrame:
     """Current metres per quarter per player from the state under ``state``."""
-    totals = latest(spark, state, DISTANCE_SCHEMA, PLAYER_GAME)
+    totals = latest(spark, state, PLAYER_GAME, DISTANCE)
     rates = K.mean_rate_per_player(K.per_quarter(K.with_playing_time(totals, minutes)))
     return rates.select("player_id", F.col("rate").alias("avg_distance_per_quarter"))
 
 
 def fastest_report(spark: SparkSession, state: str) -> DataFrame:
-    peaks = latest(spark, state, PEAKS_SCHEMA, TRACK)
+    peaks = latest(spark, state, TRACK, PEAKS)
     return peaks.groupBy("player_id").agg(F.round(F.max("max_speed"), 2).alias("highest_speed"),
                                           F.round(F.max("max_acc"), 2).alias("highest_acc"))
 
 
-def shot_report(spark: SparkSession, state: str) -> DataFrame:
-    return S.sorted_grid(S.outcome_grid(latest(spark, state, RELEASE_SCHEMA, PLAY)))
+def game_figures_report(spark: SparkSession, state: str) -> DataFrame:
+    """Current metres, peak speed and peak acceleration per player and game."""
+    return latest(spark, state, PLAYER_GAME, GAME_FIGURES).select("player_id", "game_id", "metres", "max_speed", "max_acc")
+
 
+def shot_report(spark: SparkSession, state: str) -> DataFrame:
+    return S.sorted_grid(S.outcome_grid(latest(spark, state, PLAY, RELEASE)))
