@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 from support import odd_dir, sf_dir
 
 from tracksift.llm.decontaminate import (ItemAutomaton, contamination_report, cut_spans, drop_contaminated, item_words,
-                                         remove_benchmark_spans)
+                                         match_texts, remove_benchmark_spans)
 from tracksift.llm.jobs import contamination_job
 
 
@@ -64,8 +65,8 @@ def test_odd_rows(spark):
     assert contamination_report(docs.limit(0), items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == 5
     assert sorted(r.doc_id or 0 for r in drop_contaminated(docs, items).collect()) == [0, 3, 4, 4]
-    cut = remove_benchmark_spans(docs, items, least=3)
-    assert cut.columns == docs.columns
+    cut = remove_benchmark_spans(docs.withColumn("spans", F.lit("kept")), items, least=3)
+    assert cut.columns == [*docs.columns, "spans"] and {r.spans for r in cut.collect()} == {"kept"}
     assert {r.text for r in cut.collect()} == {"So:  end".replace("  ", " ! "), None, "", "four five"}
 
 
@@ -78,6 +79,21 @@ def test_blocks_of_items_find_the_same(spark):
     assert many.where(F.col("n_hit") > 0).count() > 0
 
 
+def test_each_automaton_is_built_once_for_all_texts(monkeypatch):
+    built = []
+    build = ItemAutomaton.__init__
+    monkeypatch.setattr(ItemAutomaton, "__init__", lambda self, *a: (built.append(1), build(self, *a))[1])
+    items = [(str(i), [b"w%d" % (i + k) for k in range(20)]) for i in range(0, 3000, 20)]
+    blocks = [pickle.dumps(items[i::5]) for i in range(5)]
+    texts = [" ".join(f"w{i + k}" for k in range(30)) for i in range(500)] + [None, "", "w1 " * 100_000]
+    found = list(match_texts(texts, blocks, 13))
+    assert len(built) == 5
+    monkeypatch.undo()
+    whole = ItemAutomaton(items, 13)
+    assert [(n, *whole.match(item_words(t))) for (n, _, _), t in zip(found, texts)] == found
+    assert sum(bool(names) for _, _, names in found) > 400
+
+
 def test_cut_spans():
     assert cut_spans("a b, c! d", [[1, 3]]) == "a ! d"
     assert cut_spans(None, [[0, 1]]) is None

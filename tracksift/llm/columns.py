@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,18 @@ def text_column(text: Column, schema: StructType, start: Callable[[], Callable[[
 
     ``start`` runs once per task and returns the function that maps one text (or
     None) to the struct's values; other columns of the row never leave the JVM.
+    """
+    def by_batch():
+        one = start()
+        return lambda values: map(one, values)
+
+    return batch_column(text, schema, by_batch)
+
+
+def batch_column(text: Column, schema: StructType,
+                 start: Callable[[], Callable[[list[str | None]], Iterable[tuple]]]) -> Column:
+    """Like ``text_column``, with a function that maps all texts of a batch at once.
+
     The column counts as non-deterministic only so that a later filter on it does
     not make the optimizer compute it twice.
     """
@@ -23,9 +35,9 @@ def text_column(text: Column, schema: StructType, start: Callable[[], Callable[[
 
     @F.arrow_udf(schema)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = start()
+        found = start()
         for batch in batches:
-            rows = [one(value.as_py()) for value in batch]
+            rows = list(found(batch.to_pylist()))
             values = zip(*rows) if rows else [[]] * len(kind)
             yield pa.StructArray.from_arrays(
                 [pa.array(list(v), kind.field(i).type) for i, v in enumerate(values)], fields=list(kind))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from tracksift.llm.columns import text_column, with_fields
+from tracksift.llm.columns import batch_column, text_column, with_fields
 
 # A-Z become a-z; every ASCII character that is no letter or digit becomes a space.
 FOLD = bytes(
@@ -176,6 +176,20 @@ def _blocks(items: DataFrame, item_id: str, text: str, words_per_block: int) ->
     yield pickle.dumps(block)
 
 
+def match_texts(texts: list[str | None], blocks: Iterable[bytes], window: int) -> Iterator[tuple[int, list, set[str]]]:
+    """Number of words, hit spans and found items of each text.  All texts pass one
+    block's automaton before the next one is built."""
+    found: list[tuple[int, list, set[str]]] = [(0, [], set())] * len(texts)
+    for block in blocks:
+        automaton = _automaton(block, window)
+        for i, text in enumerate(texts):
+            words = item_words(text)
+            spans, names = automaton.match(words)
+            _, earlier, known = found[i]
+            found[i] = len(words), join_spans(earlier + spans) if earlier else spans, known | names
+    return iter(found)
+
+
 def contamination(items: DataFrame, text: Column, *, item_id: str = "item_id", item_text: str = "text",
                   window: int = 13, words_per_hit: int = 20, words_per_block: int = 200_000) -> Column:
     """Struct column saying what of ``items`` occurs in ``text``.
@@ -189,24 +203,21 @@ def contamination(items: DataFrame, text: Column, *, item_id: str = "item_id", i
 
     Only the items' words travel to the tasks, in blocks of ``words_per_block``;
     a task holds the automaton of one block at a time, so a benchmark of any size
-    needs the memory of one automaton besides its own text.
+    needs the memory of one automaton besides its own text.  With several blocks,
+    each automaton is built once per batch of documents.
     """
     spark = items.sparkSession
     blocks = [spark.sparkContext.broadcast(b) for b in _blocks(items, item_id, item_text, words_per_block)]
 
     def start():
-        def one(value: str | None) -> tuple:
-            words = item_words(value)
-            spans, found = _automaton(blocks[0].value, window).match(words)
-            for block in blocks[1:]:
-                more, names = _automaton(block.value, window).match(words)
-                spans, found = join_spans(spans + more), found | names
-            n_hit = sum(e - s for s, e in spans)
-            return (len(words), n_hit, len(found), sorted(found), [list(s) for s in spans],
-                    n_hit > 0 and n_hit * words_per_hit >= len(words))
-        return one
+        def found(texts: list[str | None]) -> Iterator[tuple]:
+            for n_words, spans, names in match_texts(texts, (b.value for b in blocks), window):
+                n_hit = sum(e - s for s, e in spans)
+                yield (n_words, n_hit, len(names), sorted(names), [list(s) for s in spans],
+                       n_hit > 0 and n_hit * words_per_hit >= n_words)
+        return found
 
-    return text_column(text, FOUND, start)
+    return batch_column(text, FOUND, start)
 
 
 def join_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -248,7 +259,7 @@ def remove_benchmark_spans(docs: DataFrame, items: DataFrame, *, least: int = 13
     """``docs`` with every hit span of at least ``least`` words cut out of ``text``;
     a NULL text stays NULL and texts without such spans stay as they are."""
     schema = StructType([StructField("text", StringType())])
-    cut = text_column(F.struct("text", "spans"), schema, lambda: lambda row: (
-        cut_spans(row["text"], [s for s in row["spans"] if s[1] - s[0] >= least]),))
     spans = contamination(items, F.col("text"), **options)["spans"]
-    return docs.withColumn("spans", spans).withColumn("text", cut["text"]).select(docs.columns)
+    cut = text_column(F.struct(F.col("text").alias("text"), spans.alias("spans")), schema, lambda: lambda row: (
+        cut_spans(row["text"], [s for s in row["spans"] if s[1] - s[0] >= least]),))
+    return docs.withColumn("text", cut["text"])

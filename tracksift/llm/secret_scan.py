@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,10 @@ PAIR = re.compile(
 REFERENCE = re.compile(r"\$?([A-Za-z_][A-Za-z0-9_.-]*)", re.ASCII)
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", re.ASCII)
 
-#: How sensitive a name is that has one of these parts.
+#: An authorization header's token, in whatever text it stands; plain words have no digit.
+BEARER = re.compile(r"\b[Bb]earer[\x20\t]+(?=[A-Za-z._~+/=-]*[0-9])([A-Za-z0-9._~+/=-]{6,})", re.ASCII)
+
+#: How sensitive a name is that has a part, or two parts, ending in one of these.
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "token": 0.9, "apikey": 1.0, "privatekey": 1.0, "accesskey": 1.0, "authkey": 1.0,
@@ -64,55 +68,57 @@ SPANS = ArrayType(StructType([
 FOUND = StructType([StructField("spans", SPANS)])
 
 
+@lru_cache(maxsize=100_000)
 def sensitivity(name: str) -> float:
     """0 to 1: how likely something stored under this name is a credential."""
     parts = [p.lower() for p in PART.findall(name)]
     pairs = [a + b for a, b in zip(parts, parts[1:])]
-    return max((SENSITIVE.get(p, 0.0) for p in parts + pairs), default=0.0)
+    return max((weight for p in parts + pairs for word, weight in SENSITIVE.items() if p.endswith(word)), default=0.0)
 
 
 def strength(literal: str) -> float:
-    """0 to 1: how much a literal looks like a credential: not short, no
-    placeholder, no prose, characters varied."""
-    if len(literal) < 6 or literal.lower() in PLACEHOLDERS or any(c.isspace() for c in literal):
+    """0 to 1: how much a literal looks like a credential: not short, no placeholder,
+    characters varied.  Several words may be a passphrase, unless one of them names a
+    credential, as in a form's "enter your password"."""
+    words = literal.lower().split()
+    if len(literal) < 6 or literal.lower() in PLACEHOLDERS or len(words) > 1 and any(map(sensitivity, words)):
         return 0.0
     bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
     return min(1.0, bits / 3.0)
 
 
+def reached_levels(names: Iterable[str], sources: dict[str, list[str]]) -> dict[str, float]:
+    """For each name whose value reaches a sensitive one, the highest sensitivity that
+    it reaches.  ``sources`` has the names that each name is assigned; starting from
+    the most sensitive names, each name is visited once."""
+    levels: dict[str, float] = {}
+    for name in sorted({n for n in names if sensitivity(n)}, key=sensitivity, reverse=True):
+        ahead = [name]
+        while ahead:
+            source = ahead.pop()
+            if source not in levels:
+                levels[source] = sensitivity(name)
+                ahead += sources.get(source, ())
+    return levels
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
     """Literals that reach a sensitive name, as (start, end, score)."""
     literals: list[tuple[str, int, int]] = []
-    flows: dict[str, list[str]] = {}  # name -> names that it is assigned to
+    sources: dict[str, list[str]] = {}  # name -> names that it is assigned
     for m in PAIR.finditer(text):
         group = m.lastindex
         value = m[group]
         if group == 4 and (name := REFERENCE.fullmatch(value)):
-            flows.setdefault(name[1], []).append(m[1])
+            sources.setdefault(m[1], []).append(name[1])
             if value[0] == "$":
                 continue
         literals.append((m[1], m.start(group), m.end(group)))
-    if not literals:
-        return
-    levels: dict[str, float] = {}
-
-    def level(name: str) -> float:
-        """The highest sensitivity of the names that this one reaches."""
-        if name not in levels:
-            reached, ahead = {name}, [name]
-            while ahead:
-                for target in flows.get(ahead.pop(), ()):
-                    if target not in reached:
-                        reached.add(target)
-                        ahead.append(target)
-            levels[name] = max(map(sensitivity, reached))
-        return levels[name]
-
     assigned = {name for name, _, _ in literals}
+    levels = reached_levels(assigned | sources.keys(), sources)
     for name, start, end in literals:
-        value = text[start:end]
-        if value not in assigned:
-            yield start, end, level(name) * strength(value)
+        if name in levels and text[start:end] not in assigned:
+            yield start, end, levels[name] * strength(text[start:end])
 
 
 def scan(text: str | None, least_score: float = 0.6) -> list[tuple[str, int, int, float]]:
@@ -123,6 +129,9 @@ def scan(text: str | None, least_score: float = 0.6) -> list[tuple[str, int, int
     spans += [("access", m.start(), m.end(), 1.0) for m in ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end(), 1.0) for m in HEX.finditer(text)]
     spans += [("literal", s, e, score) for s, e, score in assigned_literals(text if assigns else "") if score >= least_score]
+    if "earer" in text:
+        known = {(s, e) for kind, s, e, _ in spans if kind == "literal"}
+        spans += [("literal", *m.span(1), 1.0) for m in BEARER.finditer(text) if m.span(1) not in known]
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -132,7 +141,7 @@ def secret_spans(text: Column, *, least_score: float = 0.6) -> Column:
 
     ``assign``, ``access`` and ``hex`` are fixed patterns; ``literal`` marks values
     that an assignment, directly or through other names, gives to a sensitive name
-    with a score of at least ``least_score``.  NULL and empty texts have none.
+    with a score of at least ``least_score``, and bearer tokens.  NULL and empty texts have none.
     """
     return text_column(text, FOUND, lambda: lambda value: (scan(value, least_score),))["spans"]
 
