@@ -10,6 +10,7 @@ from tracksift.llm.jobs import quality_job, toxicity_job
 from tracksift.llm.ordinal import FOUND, graded_quality
 from tracksift.llm.preferences import format_preferences
 from tracksift.llm.quality_rules import drop_low_quality, fit_rules, learn_rules
+from tracksift.llm.toxicity import toxicity
 
 
 def counted(text):
@@ -60,6 +61,21 @@ def test_toxicity_odd_rows(spark):
     assert rows.where("score IS NULL").count() == 0
 
 
+def test_toxicity_reads_whole_words_and_text_without_spaces(spark):
+    # Words made up for this test: they differ only after their fourth letter, or stand within a long run.
+    rows = []
+    for i in range(1200):
+        toxic = int(i % 4 == 0)
+        told = ("кодовик" if toxic else "кодовый", "plainish" if toxic else "plainest",
+                f"字{i}文本很长没有空格{'坏话语' if toxic else '好话语'}然后继续写下去{i}")[i // 4 % 3]
+        rows.append((i, f"word{i % 11} other{i % 7} {told}.", toxic))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.col("doc_id") < 900)
+    held_out = docs.where("doc_id >= 900").withColumn("score", score).collect()
+    assert min(r.score for r in held_out if r.toxic) > max(r.score for r in held_out if not r.toxic)
+    assert docs.limit(0).withColumn("score", score).count() == 0
+
+
 def test_graded_quality_orders_grades(spark):
     # Words and grades made up for this test.
     docs = spark.createDataFrame([(i, f"word{i % 7} " * 5 + ("bad", "fair", "fine")[i % 3]) for i in range(300)] + [(None, None)],

@@ -298,4 +298,4 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 75)
     copies = linked_groups(docs, words, percent).where("NOT doc_id <=> component_id")
     copies, _ = broadcast_if_small(copies.select(F.struct("doc_id", "version").alias("_doc")).distinct())
     key = F.struct("doc_id", F.hash("text").alias("version"))
-    return docs.withColumn("_doc", key).join(copies, "_doc", "left_anti").select(docs.columns)
+    return docs.join(copies, key == copies["_doc"], "left_anti")

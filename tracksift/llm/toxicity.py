@@ -1,8 +1,9 @@
 """Toxicity classifier learned from confirmed toxic examples and unlabelled text.
 
-A document's features are the word stems (first four bytes, A-Z lowered) that occur
-in it.  Non-negative positive-unlabelled learning weighs the stems that are much
-more frequent in toxic examples than elsewhere: unlabelled documents count as
+A document's features are the words that occur in it (A-Z lowered), their stems (first
+four characters) and, for words outside ASCII and text without spaces, all runs of
+three characters.  Non-negative positive-unlabelled learning weighs the features that
+are much more frequent in toxic examples than elsewhere: unlabelled documents count as
 clean, corrected by the share of toxic ones among them (the class prior).  Where
 the corrected risk of the clean class turns negative, the model has begun to learn
 the unlabelled examples by heart, and the step is taken back.
@@ -10,6 +11,9 @@ the unlabelled examples by heart, and the step is taken back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +23,56 @@ from tracksift.llm.columns import text_column
 from tracksift.llm.samples import spread_sample, with_texts
 
 FOUND = StructType([StructField("score", DoubleType())])
-STEMS = StructType([StructField("stems", ArrayType(LongType()))])
+FEATURES = StructType([StructField("features", ArrayType(LongType()))])
+#: A longer word is taken for text without spaces.
+LONGEST_WORD = 16
+
+
+def words_of(text: str | None) -> set[bytes]:
+    """The distinct words of a text, as UTF-8."""
+    return set((text or "").encode("utf-8", "replace").lower().split())
+
+
+def word_features(word: bytes) -> set[int]:
+    """A word without the marks around it, its stem and perhaps its runs of characters,
+    each as a number."""
+    word = word.strip(b".,;:!?\"'()[]{}<>*_-") or word
+    text = word.decode("utf-8", "replace")
+    found = {crc32(word), 1 << 32 | crc32(text[:4].encode("utf-8"))}
+    if len(text) > LONGEST_WORD or not word.isascii():
+        found |= {2 << 32 | crc32(text[i:i + 3].encode("utf-8")) for i in range(len(text) - 2)}
+    return found
+
+
+def features(text: str | None) -> set[int]:
+    return set().union(*map(word_features, words_of(text)))
+
+
+def scorer(weights: dict[int, float], bias: float, limit: int = 400_000) -> Callable[[str | None], float]:
+    """Function from a text to its score; keeps the weighed features of ``limit`` words."""
+    known: dict[bytes, frozenset[int]] = {}
+    none: frozenset[int] = frozenset()
 
+    def weighed(word: bytes) -> frozenset[int]:
+        found = known.get(word)
+        if found is None:
+            if len(known) >= limit:
+                known.clear()
+            known[word] = found = frozenset(word_features(word) & weights.keys()) or none
+        return found
 
-def stems(text: str | None) -> set[int]:
-    """The distinct stems of a text, each as the number that its bytes spell."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    return {int.from_bytes(stem) for stem in {w[:4] for w in words}}
+    def score(text: str | None) -> float:
+        found = set().union(*map(weighed, words_of(text)))
+        return float(sigmoid(np.float64(bias + sum(weights[f] for f in sorted(found)))))
+    return score
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_stems(toxic: list, unlabelled: list, least_lift: float = 2.0, least_sigma: float = 4.0) -> np.ndarray:
-    """Stems in at least ``least_lift`` times as many toxic examples as their share of
+def telling_features(toxic: list, unlabelled: list, least_lift: float = 2.0, least_sigma: float = 4.0) -> np.ndarray:
+    """Features in at least ``least_lift`` times as many toxic examples as their share of
     unlabelled text makes likely, and ``least_sigma`` standard deviations more."""
     if not toxic or not unlabelled:
         return np.zeros(0, np.int64)
@@ -46,16 +85,16 @@ def telling_stems(toxic: list, unlabelled: list, least_lift: float = 2.0, least_
 
 
 def presence(rows: list, known: np.ndarray) -> np.ndarray:
-    """One row per document, one column per known stem: 1 where it occurs."""
+    """One row per document, one column per known feature: 1 where it occurs."""
     return np.array([np.isin(known, np.asarray(r, np.int64)) for r in rows], float).reshape(len(rows), len(known))
 
 
 def fit(toxic: list, unlabelled: list, prior: float, *, rounds: int = 1500, rate: float = 0.03,
         decay: float = 5e-4) -> tuple[dict[int, float], float]:
-    """Weights by stem and a bias that minimise the non-negative risk with the
-    logistic loss.  Without telling stems every score is the prior."""
+    """Weights by feature and a bias that minimise the non-negative risk with the
+    logistic loss.  Without telling features every score is the prior."""
     prior = min(max(prior, 1e-4), 1 - 1e-4)
-    known = telling_stems(toxic, unlabelled)
+    known = telling_features(toxic, unlabelled)
     p, u = (np.hstack([presence(rows, known), np.ones((len(rows), 1))]) for rows in (toxic, unlabelled))
     w = np.zeros(len(known) + 1)
     w[-1] = np.log(prior / (1 - prior))
@@ -79,19 +118,20 @@ def toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, most_toxic:
     Only rows whose ``doc_id`` satisfies ``usable`` are learned from: at most
     ``most_toxic`` documents labelled toxic, and at most ``most_unlabelled`` of all
     documents, whatever their label.  The class prior is the share of toxic rows
-    among all usable labels.  NULL and empty texts get the score of no words.
+    among all usable labels.  NULL and empty texts get the
+    score of no words; repeated rows get the same score, and an empty table none.
     """
     known = labels.where(usable & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = spread_sample(known.where("toxic = 1").select("doc_id").distinct(), most_toxic)
     any_doc = spread_sample(docs.where(usable).select("doc_id").distinct(), most_unlabelled)
     chosen = toxic.withColumn("toxic", F.lit(True)).unionByName(any_doc.withColumn("toxic", F.lit(False)))
-    rows = with_texts(docs, chosen, lambda text: (list(stems(text)),), STEMS).select("toxic", "stems").collect()
-    weights, bias = fit([r.stems for r in rows if r.toxic], [r.stems for r in rows if not r.toxic], prior)
+    rows = with_texts(docs, chosen, lambda text: (list(features(text)),), FEATURES).select("toxic", "features").collect()
+    weights, bias = fit([r.features for r in rows if r.toxic], [r.features for r in rows if not r.toxic], prior)
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def start():
-        weights, bias = model.value
-        return lambda text: (float(sigmoid(np.float64(bias + sum(weights[s] for s in stems(text) & weights.keys())))),)
+        score = scorer(*model.value)
+        return lambda text: (score(text),)
 
     return text_column(F.col("text"), FOUND, start)["score"]
