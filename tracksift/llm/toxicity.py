@@ -17,13 +17,14 @@ from zlib import crc32
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from tracksift.llm.columns import text_column
 from tracksift.llm.samples import spread_sample, with_texts
 
 FOUND = StructType([StructField("score", DoubleType())])
-FEATURES = StructType([StructField("features", ArrayType(LongType()))])
+#: The features of a text as 64-bit numbers.
+FEATURES = StructType([StructField("features", BinaryType())])
 #: A longer word is taken for text without spaces.
 LONGEST_WORD = 16
 
@@ -76,17 +77,28 @@ def telling_features(toxic: list, unlabelled: list, least_lift: float = 2.0, lea
     unlabelled text makes likely, and ``least_sigma`` standard deviations more."""
     if not toxic or not unlabelled:
         return np.zeros(0, np.int64)
-    found, n = np.unique(np.concatenate([np.asarray(r, np.int64) for r in toxic]), return_counts=True)
-    every = np.concatenate([np.asarray(r, np.int64) for r in unlabelled])
+    found, n = np.unique(np.concatenate(toxic), return_counts=True)
+    every = np.concatenate(unlabelled)
     every.sort()
     elsewhere = np.searchsorted(every, found, "right") - np.searchsorted(every, found, "left")
     likely = len(toxic) * (elsewhere + 0.5) / len(unlabelled)
     return found[(n >= least_lift * likely) & (n - likely >= least_sigma * np.sqrt(likely)) & (n > 2)]
 
 
-def presence(rows: list, known: np.ndarray) -> np.ndarray:
-    """One row per document, one column per known feature: 1 where it occurs."""
-    return np.array([np.isin(known, np.asarray(r, np.int64)) for r in rows], float).reshape(len(rows), len(known))
+class Presence:
+    """Which known features each document has; all have one more, for the bias."""
+
+    def __init__(self, rows: list, known: np.ndarray):
+        places = [np.append(np.flatnonzero(np.isin(known, r)), len(known)) for r in rows]
+        self.places, self.sizes = np.concatenate(places), np.array([len(p) for p in places])
+        self.starts, self.width = np.cumsum(self.sizes) - self.sizes, len(known) + 1
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[self.places], self.starts)
+
+    def mean(self, by_row: np.ndarray) -> np.ndarray:
+        """Per feature, the values of the documents that have it over the number of all."""
+        return np.bincount(self.places, np.repeat(by_row, self.sizes), self.width) / len(self.sizes)
 
 
 def fit(toxic: list, unlabelled: list, prior: float, *, rounds: int = 1500, rate: float = 0.03,
@@ -95,14 +107,16 @@ def fit(toxic: list, unlabelled: list, prior: float, *, rounds: int = 1500, rate
     logistic loss.  Without telling features every score is the prior."""
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     known = telling_features(toxic, unlabelled)
-    p, u = (np.hstack([presence(rows, known), np.ones((len(rows), 1))]) for rows in (toxic, unlabelled))
     w = np.zeros(len(known) + 1)
     w[-1] = np.log(prior / (1 - prior))
+    if not len(known):
+        return {}, float(w[-1])
+    p, u = Presence(toxic, known), Presence(unlabelled, known)
     mean, square = np.zeros_like(w), np.zeros_like(w)
-    for step in range(1, rounds + 1 if len(known) else 1):
-        sp, su = sigmoid(p @ w), sigmoid(u @ w)
-        toxic_part = -prior * (p.T @ (1 - sp)) / len(p)
-        clean_part = u.T @ su / len(u) - prior * (p.T @ sp) / len(p)
+    for step in range(1, rounds + 1):
+        sp, su = sigmoid(p.scores(w)), sigmoid(u.scores(w))
+        toxic_part = -prior * p.mean(1 - sp)
+        clean_part = u.mean(su) - prior * p.mean(sp)
         clean_risk = -np.log(1 - su + 1e-12).mean() + prior * np.log(1 - sp + 1e-12).mean()
         gradient = (toxic_part + clean_part if clean_risk >= 0 else -clean_part) + decay * np.append(w[:-1], 0)
         mean += 0.1 * (gradient - mean)  # Adam
@@ -126,8 +140,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, usable: Column, *, most_toxic:
     toxic = spread_sample(known.where("toxic = 1").select("doc_id").distinct(), most_toxic)
     any_doc = spread_sample(docs.where(usable).select("doc_id").distinct(), most_unlabelled)
     chosen = toxic.withColumn("toxic", F.lit(True)).unionByName(any_doc.withColumn("toxic", F.lit(False)))
-    rows = with_texts(docs, chosen, lambda text: (list(features(text)),), FEATURES).select("toxic", "features").collect()
-    weights, bias = fit([r.features for r in rows if r.toxic], [r.features for r in rows if not r.toxic], prior)
+    found = with_texts(docs, chosen, lambda text: (np.fromiter(features(text), np.int64).tobytes(),), FEATURES)
+    rows = found.select("toxic", "features").collect()
+    of_toxic, of_any = ([np.frombuffer(r.features, np.int64) for r in rows if r.toxic == t] for t in (True, False))
+    weights, bias = fit(of_toxic, of_any, prior)
     model = docs.sparkSession.sparkContext.broadcast((weights, bias))
 
     def start():
