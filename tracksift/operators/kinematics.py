@@ -219,3 +219,33 @@ def player_game_kinematics(moments: DataFrame, max_speed: float = 12.0, rows: in
         round_half_up(F.max("smooth"), 2).alias("max_speed"),
         round_half_up(F.max("smooth_acc"), 2).alias("max_acc"),
     )
+
+
+def sprint_report(moments: DataFrame, least_speed: float = 6.0, max_speed: float = 12.0, least_seconds: float = 1.0,
+                  max_gap: float = 0.2) -> DataFrame:
+    """Per player and game: number of sprints, metres and seconds sprinted (0 if none).
+
+    A player's frames of a game form one track across its plays.  A sprint is a run of
+    frames at ``least_speed`` m/s or more, at most ``max_gap`` seconds apart, that lasts
+    ``least_seconds``; frames without a step or above ``max_speed`` are skipped.  One
+    exchange on (game_id, player_id) serves the copies, the windows and the totals."""
+    w = Window.partitionBy("game_id", "player_id").orderBy("at")
+    frames = cluster_by_player_game(players_only(moments)).groupBy("game_id", "player_id", F.unix_micros(ORDER).alias("at")).agg(
+        F.min_by("x_loc", "event_id").alias("x"), F.min_by("y_loc", "event_id").alias("y"))
+    gap = F.lit(round(max_gap * 1e6))
+    near = F.col("at") - F.lag("at").over(w) <= gap
+    steps = frames.withColumn("step", F.when(near, court.planar_distance("x", "y", F.lag("x").over(w), F.lag("y").over(w))))
+    pace = court.speed("step", FPS)
+    steps = steps.withColumn("fast", F.when(pace <= max_speed, pace >= least_speed))
+    before = F.last(F.when(F.col("fast").isNotNull(), F.struct("at", "fast")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1))
+    steps = steps.withColumn("before", before)
+    goes_on = F.coalesce(F.col("before.fast") & (F.col("at") - F.col("before.at") <= gap), F.lit(False))
+    run = F.when(F.col("fast"), F.count_if(F.col("fast") & ~goes_on).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = steps.withColumn("run", run).groupBy("game_id", "player_id", "run").agg(
+        (F.max("at") - F.min("at")).alias("micros"), F.sum("step").alias("feet"))
+    sprint = F.col("run").isNotNull() & (F.col("micros") >= round(least_seconds * 1e6))
+    return runs.groupBy("player_id", "game_id").agg(
+        F.count_if(sprint).alias("sprints"),
+        F.sum(F.when(sprint, court.feet_to_metres("feet")).otherwise(0.0)).alias("metres"),
+        F.sum(F.when(sprint, F.col("micros") / 1e6).otherwise(0.0)).alias("seconds"))

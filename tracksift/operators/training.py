@@ -1,4 +1,4 @@
-"""Logistic models trained over all rows, for the scoring jobs.
+"""Logistic and linear models trained over all rows, for the scoring jobs.
 
 The penalised log loss is convex with one minimum, which Newton's method finds in a
 few passes.  In a pass every task adds up the gradient and curvature of its own rows;
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracksift.operators.scoring import LinearModel
@@ -83,6 +83,67 @@ def train_logistic(rows: DataFrame, features: str, target: str, penalty: float,
     return LinearModel(model_id, tuple(model[:-1].tolist()), float(model[-1]))
 
 
+def _moment_sums(rows: DataFrame, width: int) -> dict[int, np.ndarray]:
+    """Per fold, the products of every two of a row's features, 1 and target, summed."""
+    size = width + 2
+
+    def one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            target = batch.column(1).to_numpy(zero_copy_only=False)
+            z = np.column_stack([matrix(batch.column(0), width), np.ones(batch.num_rows), target])
+            folds = batch.column(2).to_numpy(zero_copy_only=False)
+            for fold in np.unique(folds).tolist():
+                part = z[folds == fold]
+                totals[fold] = totals.get(fold, 0) + part.T @ part
+        for fold, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"place": pa.array([fold], pa.int32()), "values": [total.ravel()]})
+
+    def added(part: pa.Table) -> pa.Table:
+        return pa.table({"place": part.column("place").slice(0, 1),
+                         "values": [matrix(part.column("values").combine_chunks(), size * size).sum(axis=0)]})
+
+    sums = rows.mapInArrow(one_task, PARTS).groupBy("place").applyInArrow(added, PARTS)
+    return {r.place: np.reshape(r["values"], (size, size)) for r in sums.collect()}
+
+
+def _ridge(sums: np.ndarray, penalty: float) -> np.ndarray:
+    """Coefficients and intercept with the least mean squared error plus penalty."""
+    n = max(sums[-2, -2], 1)
+    weights = np.diag(np.append(np.full(len(sums) - 2, penalty), 0))
+    return np.linalg.lstsq(sums[:-1, :-1] / n + weights, sums[:-1, -1] / n, rcond=None)[0]
+
+
+def train_linear(rows: DataFrame, features: str, target: str, width: int, fold: Column,
+                 penalties: list[float]) -> list[tuple[float, LinearModel, float]]:
+    """Per penalty: the linear model that minimises the mean squared error over ``rows``
+    plus the penalty times the sum of squared coefficients, and its error on unseen
+    rows.  That is the mean squared error of each row by the model trained on the other
+    folds (``fold`` numbers them).
+
+    Rows without exactly ``width`` finite features and a finite target are left out.
+    One pass sums the products of each fold's columns, from which every model and
+    every error follows, so the data is read once however many penalties there are."""
+    def finite(v: Column) -> Column:
+        return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
+
+    x, y = F.col(features).cast("array<double>"), F.col(target).cast("double")
+    valid = rows.filter((F.size(x) == width) & F.forall(x, finite) & finite(y))
+    folds = _moment_sums(valid.select(x.alias("x"), y.alias("y"), fold.cast("int").alias("fold")), width)
+    if not folds:
+        raise ValueError("no rows to train on")
+    every = sum(folds.values())
+    out = []
+    for number, penalty in enumerate(penalties, 1):
+        error = 0.0
+        for part in folds.values():
+            residual = np.append(-_ridge(every - part, penalty), 1)
+            error += residual @ part @ residual
+        model = _ridge(every, penalty)
+        out.append((penalty, LinearModel(number, tuple(model[:-1].tolist()), float(model[-1])), float(error / every[-2, -2])))
+    return out
+
+
 def model_table(like: DataFrame, models: list[tuple[str, LinearModel]]) -> DataFrame:
     """Named models as the table that ``load_models`` reads."""
     rows = [(m.model_id, name, list(m.coef), m.intercept) for name, m in models]

@@ -64,6 +64,21 @@ def bundle_error_report(spark: SparkSession, bundle_path: str, report_dir: str |
     return reports.read_report(spark, path, report.schema, header=True)
 
 
+def train_linear_model_job(spark: SparkSession, data_dir: str, model_dir: str | None = None, width: int = 26,
+                           penalties: tuple[float, ...] = (0.001, 0.01, 0.1, 1.0)) -> DataFrame:
+    """Models of ``score_rows`` by penalty, one row per intercept (position 0) and
+    coefficient.  The one with the least error on unseen rows is ``chosen`` and saved
+    under ``model_dir`` as a table that the scoring jobs read."""
+    fold = F.pmod(F.col("row_id"), F.lit(5))
+    models = training.train_linear(_rows(spark, data_dir), "features", "target", width, fold, sorted(penalties))
+    best = min(models, key=lambda m: m[2])
+    table = training.model_table(_rows(spark, data_dir), [(f"penalty {best[0]}", best[1])])
+    tables.write_new_version(table, model_dir or fresh_dir(spark, "model"))
+    values = [(penalty, position, value, error, model is best[1]) for penalty, model, error in models
+              for position, value in enumerate([model.intercept, *model.coef])]
+    return spark.createDataFrame(values, "penalty double, position int, value double, cv_error double, chosen boolean")
+
+
 def one_vs_rest_probability(spark: SparkSession, train: DataFrame, rows: DataFrame, key: str, label: int, penalty: float,
                             model_dir: str | None = None) -> DataFrame:
     """Probability that each of ``rows`` (key, features) bears ``label``, by a logistic

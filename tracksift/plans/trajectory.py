@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracksift.context import fresh_dir
 from tracksift.functions import court
-from tracksift.operators import gaps
+from tracksift.operators import expected, gaps, lineups
 from tracksift.operators import kinematics as K
 from tracksift.operators import shots as S
 from tracksift.sources import reports
@@ -270,6 +270,21 @@ def pass_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.pass_network(_moments(spark, data_dir))
 
 
+def sprint_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how far and how long each player sprints in each game."""
+    return K.sprint_report(_moments(spark, data_dir))
+
+
+def lineup_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time on the floor and shots for and against, per five-player lineup."""
+    return lineups.lineup_report(_moments(spark, data_dir), _releases(spark, data_dir))
+
+
+def shots_above_expected_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shots made by each player beyond what distance and defender make likely."""
+    return expected.shots_above_expected(_moments(spark, data_dir), _releases(spark, data_dir))
+
+
 def report_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-games and attempts that the reports leave out, each with its reason."""
     return gaps.report_gaps(_moments(spark, data_dir), _events(spark, data_dir), _minutes(spark, data_dir))
