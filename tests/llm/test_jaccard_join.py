@@ -70,7 +70,6 @@ def test_made_up_families(spark):
     for percent in (75, 50):
         got = [tuple(r) for r in near_duplicates(docs, percent=percent).collect()]
         assert sorted(got, key=str) == sorted(by_all_pairs(rows, percent), key=str)
-    docs = docs.withColumn("_doc", docs.doc_id)
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     expected = by_all_pairs(rows)
