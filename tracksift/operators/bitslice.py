@@ -274,21 +274,23 @@ def load_index(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_latest(spark, path)
 
 
-def _add_constant(k: int, width: int, n_bits: int) -> list[Column]:
-    """Slice expressions of stored + k over ``width`` digits: a ripple-carry adder
-    run on all 64 rows of a word at once, masked to present rows."""
-    present = F.col("present")
-    carry: Column = _zero()
-    out = []
-    for i in range(width):
-        s = F.col(f"s{i}") if i < n_bits else _zero()
-        if (k >> i) & 1:
-            out.append(F.bitwise_not(s.bitwiseXOR(carry)).bitwiseAND(present))
-            carry = s.bitwiseOR(carry)
-        else:
-            out.append(s.bitwiseXOR(carry).bitwiseAND(present))
-            carry = s.bitwiseAND(carry)
-    return out
+def _add_constant(index: DataFrame, k: int, width: int) -> DataFrame:
+    """The index (slice, word_id, bits) of stored + k over ``width`` digits: a full adder
+    run on all 64 rows of a word at once, masked to present rows.  It folds over an array
+    of the word's slices, so the plan is as small for 60 digits as for one."""
+    words = index.groupBy("word_id").agg(F.map_from_entries(F.collect_list(F.struct("slice", "bits"))).alias("slices"))
+    present = F.coalesce(F.element_at("slices", F.lit(PRESENT)), _zero())
+    ones = F.array(*[F.lit(-((k >> i) & 1)).cast("long") for i in range(width)])
+
+    def add(done: Column, i: Column) -> Column:
+        s, c, carry = F.coalesce(F.element_at("slices", i), _zero()), F.get(ones, i), done["carry"]
+        return F.struct(s.bitwiseAND(carry).bitwiseOR(c.bitwiseAND(s.bitwiseOR(carry))).alias("carry"),
+                        F.array_append(done["digits"], s.bitwiseXOR(carry).bitwiseXOR(c).bitwiseAND(present)).alias("digits"))
+
+    start = F.struct(_zero().alias("carry"), F.array(present).alias("digits"))
+    digits = F.aggregate(F.sequence(F.lit(0), F.lit(width - 1)), start, add, lambda done: done["digits"])
+    return words.select("word_id", F.posexplode(digits).alias("at", "bits")).select(
+        (F.col("at") + F.lit(PRESENT)).alias("slice"), "word_id", "bits")
 
 
 def bitslice_append(spark: SparkSession, path: str, batch: DataFrame, row_id: str, col: str,
@@ -315,16 +317,15 @@ def bitslice_append(spark: SparkSession, path: str, batch: DataFrame, row_id: st
         old_offset, old_bits = meta
     new_offset = old_offset if b_lo is None else min(old_offset, b_lo)
     shift = old_offset - new_offset
-    width = old_bits + _bit_length(shift) + 1
-    if b_hi is not None:
-        width = max(width, _bit_length(b_hi - new_offset) + 1)
-    wide_old = gather(old, old_bits)
-    shifted = _add_constant(shift, width, old_bits)
-    old_words = wide_old.select("word_id", "present", *[e.alias(f"s{i}") for i, e in enumerate(shifted)])
-    new_words = _wide_words(cells, new_offset, width)
-    merged = old_words.unionByName(new_words).groupBy("word_id").agg(
-        F.bit_or("present").alias("present"), *[F.bit_or(f"s{i}").alias(f"s{i}") for i in range(width)])
-    long = _to_long(merged, width, new_offset)
+    width = _bit_length(b_hi - new_offset) if b_hi is not None else 1
+    if "present" in old.columns:
+        old = _to_long(old, old_bits, old_offset)
+    old_slices = old.select("slice", "word_id", "bits")
+    if shift:
+        old_slices = _add_constant(old_slices, shift, max(old_bits, _bit_length(shift)) + 1)
+    new_slices = _to_long(_wide_words(cells, new_offset, width), width, new_offset).select("slice", "word_id", "bits")
+    merged = old_slices.unionByName(new_slices).groupBy("slice", "word_id").agg(F.bit_or("bits").alias("bits"))
+    long = merged.filter(F.col("bits") != F.lit(0)).withColumn("offset", F.lit(new_offset).cast("long"))
     staged = cut_lineage(long)
     top = staged.agg(F.max("slice")).first()[0]
     n_bits = max(1, (top + 1) if top is not None and top >= 0 else 1)
