@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from support import sf_dir
 
+from tracksift import context
 from tracksift.operators import bitmap, bitslice, pq, rowset
 from tracksift.operators import kinematics as K
 from tracksift.plans import trajectory, vectors
@@ -415,3 +416,14 @@ def test_group_summary_of_odd_groups(spark):
         ("c", 1, 1, 0, 0, 0, 0), ("", 2, 1, -1, -1, -1, -1)}
     empty = df.limit(0)
     assert group_summary(bitmap.bitmap_build(empty, "row_id", "g"), bitslice.bitslice_words(empty, "row_id", "v")).count() == 0
+
+
+def test_more_frames_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(context.tasks_for, "__defaults__", (1 << 19,))
+    frames = spark.range(600_000).selectExpr(
+        "id % 300 game_id", "id % 7 player_id", "id % 5 event_id", "timestamp_micros(id) frame_ts", "rand(1) x_loc", "rand(2) y_loc", "0 team_id")
+    frames.write.parquet(f"{scratch}/one")
+    frames.unionByName(frames.withColumn("game_id", F.col("game_id") + 300)).write.parquet(f"{scratch}/two")
+    most = [K.frame_steps(spark.read.parquet(f"{scratch}/{n}")).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+            for n in ("one", "two")]
+    assert most[1] < 1.5 * most[0]
