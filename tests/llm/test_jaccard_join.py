@@ -1,8 +1,11 @@
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from support import odd_dir, sf_dir
 
+from tracksift.llm import jaccard_join
 from tracksift.llm.components import components
 from tracksift.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tracksift.llm.jobs import near_duplicates_job
@@ -87,3 +90,19 @@ def test_components(spark):
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {n: c for n, c in group.items() if n in got}
     assert {n for a, b in links if a != b for n in (a, b)} == set(got)
+
+
+def test_counting_takes_little_more_memory_than_its_shingles():
+    rng = np.random.default_rng(5)
+    hashes, sets = rng.integers(0, 1 << 62, 400_000), rng.integers(1, 9000, 400_000)
+    hashes[:1000] = hashes[1000:2000]
+    values = [[0] * 4, *[None] * 4, [h.tobytes() for h in np.split(hashes, 4)], [s.tobytes() for s in np.split(sets, 4)]]
+    batch = jaccard_join._rows(jaccard_join.PACKED_TYPES, values, 4)
+    tracemalloc.start()
+    try:
+        counted = list(jaccard_join.count_shingles(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(r.column("shared").to_numpy(zero_copy_only=False).sum() for r in counted if r.num_rows) == 2 * (sets[:1000] != sets[1000:2000]).sum()
+    assert peak < 2 * (hashes.nbytes + sets.nbytes)

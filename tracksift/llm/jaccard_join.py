@@ -136,12 +136,19 @@ def _rows(types: dict[str, pa.DataType], columns: list, n: int) -> pa.RecordBatc
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From PACKED rows sorted by part to COUNTED rows: documents as they are, and for
     each set the number of its shingles in the part that another set has too."""
-    def shared(packed: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
-        hashes = np.frombuffer(b"".join(h for h, _ in packed), np.int64)
-        sets = np.frombuffer(b"".join(s for _, s in packed), np.int64)
+    def shared(packed: list[tuple[pa.Buffer, pa.Buffer]]) -> pa.RecordBatch:
+        hashes = np.concatenate([np.frombuffer(h, np.int64) for h, _ in packed])
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        # Most hashes occur once; only the others are looked at with their sets.
+        again = hashes[1:] == hashes[:-1]
+        again = np.append(again, False) | np.append(False, again)
+        hashes, order = hashes[again], order[again]
+        sets = np.concatenate([np.frombuffer(s, np.int64) for _, s in packed])[order]
         order = np.lexsort((sets, hashes))
         hashes, sets = hashes[order], sets[order]
-        new = np.append(True, (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1]))
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1])
         hashes, sets = hashes[new], sets[new]
         _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
         holders, counts = np.unique(sets[times[place] > 1], return_counts=True)
@@ -151,13 +158,13 @@ def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         known = batch.filter(pc.is_null(batch.column(5)))
         yield _rows(COUNTED_TYPES, [*known.columns[1:5], None], known.num_rows)
-        for part, hashes, sets in zip(*(batch.column(i).to_pylist() for i in (0, 5, 6))):
+        for part, hashes, sets in zip(batch.column(0).to_pylist(), batch.column(5), batch.column(6)):
             if part != last and packed:
                 yield shared(packed)
                 packed = []
             last = part
-            if hashes is not None:
-                packed.append((hashes, sets))
+            if hashes.is_valid:
+                packed.append((hashes.as_buffer(), sets.as_buffer()))
     if packed:
         yield shared(packed)
 
