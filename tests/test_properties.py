@@ -427,3 +427,15 @@ def test_more_frames_make_more_tasks_not_larger_ones(spark, scratch, monkeypatch
     most = [K.frame_steps(spark.read.parquet(f"{scratch}/{n}")).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
             for n in ("one", "two")]
     assert most[1] < 1.5 * most[0]
+
+
+def test_a_stream_batch_is_not_kept_in_memory(spark, scratch, halves):
+    from tracksift.streaming import live as L
+    kept = []
+
+    def per_unit(frames, plays):
+        kept.append(halves[0].storageLevel.useMemory or halves[0].storageLevel.useDisk)
+        return L.game_metres(frames, plays)
+
+    L.apply_batch(halves[0], scratch, False, per_unit, L.PLAYER_GAME)
+    assert kept == [False]

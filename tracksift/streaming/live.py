@@ -125,22 +125,19 @@ def apply_batch(batch: DataFrame, state: str, with_plays: bool,
                 per_unit: Callable[[DataFrame, DataFrame], DataFrame], unit: tuple[str, ...]) -> None:
     """Apply one micro-batch of the tagged stream (see ``tagged_rows``) to the state
     under ``state``.  Running it again with the same batch, as happens when a batch
-    is retried after a failure, leaves the reports unchanged."""
+    is retried after a failure, leaves the reports unchanged.  The delivered files are
+    read again where needed: kept in memory or on disk, their rows take many times the
+    room."""
     spark = batch.sparkSession
-    rows = batch.persist()
-    try:
-        m = rows.filter(F.col("kind") == "m").select("m.*")
-        p = rows.filter(F.col("kind") == "p").select("p.*")
-        ingest.write_by_game(m, _path(state, MOMENTS))
-        if with_plays:
-            ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
-        touched = m.select(*unit)
-        if with_plays and all(k in p.columns for k in unit):
-            touched = touched.unionByName(p.select(*unit))
-        touched = touched.dropna().distinct()
-        _recompute(spark, state, touched, unit, per_unit)
-    finally:
-        rows.unpersist()
+    m = batch.filter(F.col("kind") == "m").select("m.*")
+    p = batch.filter(F.col("kind") == "p").select("p.*")
+    ingest.write_by_game(m, _path(state, MOMENTS))
+    if with_plays:
+        ingest.merge_rows(spark, p, _path(state, PLAYS), ingest.PLAY_KEY, ingest.PLAY_SCHEMA)
+    touched = m.select(*unit)
+    if with_plays and all(k in p.columns for k in unit):
+        touched = touched.unionByName(p.select(*unit))
+    _recompute(spark, state, touched.dropna().distinct(), unit, per_unit)
 
 
 def start(moments: DataFrame, plays: DataFrame | None, state: str, checkpoint: str,
