@@ -439,3 +439,12 @@ def test_a_stream_batch_is_not_kept_in_memory(spark, scratch, halves):
 
     L.apply_batch(halves[0], scratch, False, per_unit, L.PLAYER_GAME)
     assert kept == [False]
+
+
+def test_streamed_frames_are_shuffled_once(spark, scratch, halves):
+    from tracksift.streaming import live as L
+    L.apply_batch(halves[0], scratch, False, L.game_figures, L.PLAYER_GAME)
+    units = halves[0].select("m.game_id", "m.player_id").distinct()
+    units = F.broadcast(spark.createDataFrame(units.collect(), units.schema))
+    plan = _plan(L.game_figures(L.stored_frames(spark, scratch, units, L.PLAYER_GAME), None))
+    assert plan.count("Exchange hashpartitioning") == 1

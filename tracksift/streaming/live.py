@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracksift.context import tasks_for
 from tracksift.operators import kinematics as K
 from tracksift.operators import shots as S
 from tracksift.sources import ingest, tables
@@ -84,9 +85,12 @@ def latest(spark: SparkSession, state: str, unit: tuple[str, ...], values: str)
 
 
 def stored_frames(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...]) -> DataFrame:
-    """All frames of ``units``, each delivery once, read from the folders of their games."""
+    """All frames of ``units``, each delivery once, read from the folders of their games.
+    A unit's frames come to one task, where both its repeated deliveries and its results
+    are worked out: the frames are shuffled once, over more tasks the more there are."""
     frames = ingest.of_same_games(ingest.read_keyed(spark, _path(state, MOMENTS), STATE_MOMENT_SCHEMA), units)
-    return frames.join(units, list(unit), "left_semi").distinct().select(*ingest.MOMENT_SCHEMA.names)
+    touched = frames.join(units, list(unit), "left_semi")
+    return touched.repartition(tasks_for(frames, 2 << 20), *unit).distinct().select(*ingest.MOMENT_SCHEMA.names)
 
 
 def _recompute(spark: SparkSession, state: str, units: DataFrame, unit: tuple[str, ...],
@@ -163,19 +167,24 @@ GAME_FIGURES = f"{DISTANCE}, {PEAKS}"
 RELEASE = "msg_type int, release_ts timestamp, x_loc double, y_loc double"
 
 
+def _steps(moments: DataFrame) -> DataFrame:
+    """The steps of frames that ``stored_frames`` has brought together by track."""
+    return K.step_distance(K.players_only(moments))
+
+
 def game_metres(moments: DataFrame, _plays: DataFrame) -> DataFrame:
-    return K.game_distance(K.dedupe_frames(K.frame_steps(moments))).select("player_id", "metres", "game_id")
+    return K.game_distance(K.dedupe_frames(_steps(moments))).select("player_id", "metres", "game_id")
 
 
 def track_peaks(moments: DataFrame, _plays: DataFrame) -> DataFrame:
-    kin = K.smoothed_kinematics(moments)
+    kin = K.smooth_steps(_steps(moments))
     return kin.groupBy("player_id", "game_id", "event_id").agg(F.max("smooth").alias("max_speed"),
                                                                F.max("smooth_acc").alias("max_acc")) \
         .select("player_id", "event_id", "max_speed", "max_acc", "game_id")
 
 
 def game_figures(moments: DataFrame, _plays: DataFrame) -> DataFrame:
-    return K.player_game_kinematics(moments)
+    return K.game_kinematics(_steps(moments))
 
 
 def game_releases(moments: DataFrame, plays: DataFrame) -> DataFrame:
